@@ -47,7 +47,7 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     survives. Line numbers continue across files in name order; the offsets
     table has one row per file and is broadcast.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file"), F.col("value").alias("content")
     )
     lines = files.select(
