@@ -30,6 +30,7 @@ from linetally.operators.reports import (
     footer_only_report,
     numbered_report,
 )
+from linetally.operators.sketches import approx_distinct, frequent_items
 from linetally.operators.transforms import filter_min_bytes, tokenize
 from linetally.plans.sql import lines_cte, tokens_cte
 from linetally.sources.landed import input_lines, read_landed
@@ -43,6 +44,9 @@ LONG_WORD_LABEL = "no of Count : "
 AVERAGE_DIVISOR = 2
 LONG_WORD_BYTES = 4
 
+# Share of all token occurrences above which a token counts as frequent.
+FREQUENT_SHARE = 0.001
+
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean corpus lines: ``file_path``, ``byte_offset``, ``line``."""
@@ -147,6 +151,20 @@ def long_token_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_min_bytes(tokenize(corpus_lines(spark, tables_dir)), "token", LONG_WORD_BYTES)
 
 
+def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct tokens."""
+    return approx_distinct(words(corpus_lines(spark, tables_dir)), "token")
+
+
+def frequent_tokens(spark: SparkSession, tables_dir: str, share: float = FREQUENT_SHARE) -> DataFrame:
+    """Tokens making up at least ``share`` of all occurrences, with their counts.
+
+    One pass: tokens are counted with a map-side partial aggregate, the
+    total comes from the same counts, and the counts it reports are exact.
+    """
+    return frequent_items(token_counts(corpus_lines(spark, tables_dir)), share)
+
+
 # DuckDB reference SQL over the landed tables registered as views.
 
 _TOKEN_COUNTS = "SELECT token AS key, count(*)::BIGINT AS value FROM toks GROUP BY token"
@@ -189,3 +207,7 @@ SELECT file_path, byte_offset, token_no::INTEGER AS token_no, token FROM toks"""
 
 LONG_TOKEN_OCCURRENCES_SQL = f"""WITH {tokens_cte(TABLE)}
 SELECT file_path, byte_offset, token_no::INTEGER AS token_no, token FROM toks WHERE strlen(token) >= 4"""
+
+FREQUENT_TOKENS_SQL = f"""WITH {tokens_cte(TABLE)}, counts AS ({_TOKEN_COUNTS})
+SELECT key, value::DOUBLE AS estimate FROM counts
+WHERE value >= {FREQUENT_SHARE} * (SELECT sum(value) FROM counts)"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from linetally.functions import field, has_fields
 from linetally.operators.aggregates import count_by_key, distinct_key_count
 from linetally.operators.quarantine import quarantine
+from linetally.operators.sketches import approx_distinct
 from linetally.operators.reports import append_summary, details, footer, guard, numbered_report
 from linetally.plans.sql import fields_cte
 from linetally.sources.landed import input_lines, read_landed
@@ -30,9 +31,6 @@ TABLE = "review_lines"
 UNIQUE_LABEL = "Total unique reviews : "
 NO_FIELDS = "no_fields"
 
-# HyperLogLog sketch size: 2^16 buckets, a relative standard error near 0.4%.
-SKETCH_LG_K = 16
-
 
 def review_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return input_lines(read_landed(spark, tables_dir, TABLE))
@@ -88,14 +86,8 @@ def repeated_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog estimate of the distinct ids; deterministic for the same input.
-
-    Each task builds a fixed-size sketch and the sketches are merged, so memory
-    and shuffle stay constant however many ids there are.
-    """
-    ids = review_ids(review_input(spark, tables_dir))
-    sketch = F.hll_sketch_agg("review_id", SKETCH_LG_K)
-    return ids.agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
+    """HyperLogLog estimate of the distinct ids, within about 1% and deterministic."""
+    return approx_distinct(review_ids(review_input(spark, tables_dir)), "review_id")
 
 
 def review_report_round_trip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

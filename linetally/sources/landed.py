@@ -25,9 +25,14 @@ LINE_KEY = ("file_path", "byte_offset")
 BOM = "\ufeff"
 
 
+def table_file(table: str) -> str:
+    """File name of a landed table inside a folder of tables."""
+    return f"{table}.parquet"
+
+
 def landed_table(tables_dir: str, table: str) -> str:
     """Path of a landed table stored as ``<tables_dir>/<table>.parquet``."""
-    return f"{tables_dir.rstrip('/')}/{table}.parquet"
+    return f"{tables_dir.rstrip('/')}/{table_file(table)}"
 
 
 def read_landed(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
