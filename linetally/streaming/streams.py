@@ -70,6 +70,9 @@ def run_stream(
     def merge_micro_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            # Materialize every partition first: the deduplication state must be
+            # committed even when a replayed micro-batch is already in the store.
+            batch.count()
             rejects = spec.rejects(batch) if spec.rejects else None
             store.merge(spec.deltas(batch), [f"micro-batch-{batch_id:012d}"], rejects)
         finally:
