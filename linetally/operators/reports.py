@@ -4,6 +4,12 @@ A report is a DataFrame of ``section``, ``key`` and ``value``. Details sit in
 section 0 and summary rows (footers) in sections 1, 2, ... in their fixed
 order, so ``(section, key)`` is the report order even when a footer repeats a
 detail key. Keys compare as UTF-8 bytes, Spark's default string order.
+
+A report built from lines that may be malformed also carries one marker row
+in ``MALFORMED_SECTION``: NULL key, value the number of malformed lines. It is
+counted in the same aggregation as the report itself, so a strict job learns
+whether it must fail without a second pass over its input. The marker sorts
+after every other row and never reaches the output.
 """
 
 from __future__ import annotations
@@ -11,20 +17,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.session import checkpoint_dir
 
 REPORT_COLUMNS = ("section", "key", "value")
 
+# Section of the malformed-line marker; it sorts after every footer.
+MALFORMED_SECTION = 1_000_000
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
 def details(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """Grouped rows as section 0 of a report."""
+    """Grouped rows as section 0 of a report; a NULL key becomes the malformed marker."""
+    k = F.col(key)
     return df.select(
-        F.lit(0).alias("section"), F.col(key).alias("key"), F.col(value).cast("long").alias("value")
+        F.when(k.isNull(), F.lit(MALFORMED_SECTION)).otherwise(F.lit(0)).alias("section"),
+        k.alias("key"),
+        F.col(value).cast("long").alias("value"),
     )
 
 
@@ -41,13 +53,36 @@ def append_summary(detail_rows: DataFrame | None, footers: Sequence[DataFrame])
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def guard(report: DataFrame, malformed: DataFrame) -> DataFrame:
-    """``report`` if ``malformed`` is empty, else no rows: the job has failed.
+def summary_rows(one_row: DataFrame, labelled: Sequence[tuple[str, str]], malformed: str | None = None) -> DataFrame:
+    """Footer rows from columns of one aggregate row, plus the marker from ``malformed``.
 
-    The count is a scalar subquery, which Spark runs once before the report.
+    ``labelled`` pairs each footer label with the column holding its value,
+    in report order. All rows come from the same row, so one aggregation
+    answers every footer and the malformed count.
     """
-    bad = malformed.select(F.count(F.lit(1))).scalar()
-    return report.where(bad == 0)
+    rows = [
+        F.struct(F.lit(i).alias("section"), F.lit(label).alias("key"), F.col(col).cast("long").alias("value"))
+        for i, (label, col) in enumerate(labelled, start=1)
+    ]
+    if malformed is not None:
+        rows.append(
+            F.struct(
+                F.lit(MALFORMED_SECTION).alias("section"),
+                F.lit(None).cast("string").alias("key"),
+                F.col(malformed).cast("long").alias("value"),
+            )
+        )
+    return one_row.select(F.inline(F.array(*rows)))
+
+
+def is_marker(section: Column | str = "section") -> Column:
+    section = F.col(section) if isinstance(section, str) else section
+    return section == MALFORMED_SECTION
+
+
+def malformed_count(report: DataFrame) -> Column:
+    """Scalar subquery: the malformed lines counted in ``report``, 0 if it has no marker."""
+    return report.where(is_marker()).select(F.coalesce(F.sum("value"), F.lit(0))).scalar()
 
 
 def number_rows(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFrame:
@@ -66,18 +101,32 @@ def number_rows(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFr
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    rest = [c for c in df.columns]
-    return numbered.select((F.col("_offset") + local + 1).cast("long").alias(pos), *rest)
+    return numbered.select((F.col("_offset") + local + 1).cast("long").alias(pos), *df.columns)
+
 
+def numbered_report(report: DataFrame, strict: bool = False) -> DataFrame:
+    """``pos``, ``key``, ``value`` of a report, ``pos`` being the written line number.
 
-def numbered_report(report: DataFrame) -> DataFrame:
-    """``pos``, ``key``, ``value`` of a report, ``pos`` being the written line number."""
-    return number_rows(report, ["section", "key"]).select("pos", "key", "value")
+    The report is computed once, into the checkpoint that numbering needs.
+    A strict report has no rows when its marker counts malformed lines: the job
+    has failed. The check reads the small checkpoint, not the input.
+    """
+    numbered = number_rows(report, ["section", "key"])
+    rows = numbered.where(~is_marker())
+    if strict:
+        rows = rows.where(malformed_count(numbered) == 0)
+    return rows.select("pos", "key", "value")
 
 
-def footer_only_report(report: DataFrame) -> DataFrame:
-    """``numbered_report`` for a report without details, where ``pos`` is the section."""
-    return report.select(F.col("section").cast("long").alias("pos"), "key", "value")
+def footer_only_report(report: DataFrame, strict: bool = False) -> DataFrame:
+    """``numbered_report`` for a report without details, where ``pos`` is the section.
+
+    A strict report goes through the checkpoint so that the malformed check
+    does not compute the report a second time.
+    """
+    if strict:
+        return numbered_report(report, strict=True)
+    return report.where(~is_marker()).select(F.col("section").cast("long").alias("pos"), "key", "value")
 
 
 def order_by_key(report: DataFrame) -> DataFrame:

@@ -28,10 +28,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions import has_fields
+from linetally.functions import field, has_fields
 from linetally.operators.aggregates import count_by_key, count_where, last_matching
 from linetally.operators.quarantine import quarantine
-from linetally.operators.reports import append_summary, details, guard, numbered_report
+from linetally.operators.reports import append_summary, details, numbered_report
 from linetally.operators.transforms import (
     composite_key,
     contains_all,
@@ -117,6 +117,21 @@ def tags(lines: DataFrame) -> DataFrame:
     return tag_rows(movies(lines), rules())
 
 
+def tags_and_malformed(lines: DataFrame) -> DataFrame:
+    """``tag`` rows of well-formed lines, plus one NULL ``tag`` row per malformed line."""
+    line = F.col("line")
+    well_formed = has_fields(line, MIN_FIELDS)
+    parsed = lines.select(
+        well_formed.alias("ok"),
+        *[field(line, i).alias(name) for name, i in FIELDS.items()],
+    )
+    candidates = F.when(F.col("ok"), F.array(*[F.when(p, k) for p, k in rules()])).otherwise(
+        F.array(F.lit(None).cast("string"))
+    )
+    tagged = parsed.select("ok", F.explode(candidates).alias("tag"))
+    return tagged.where(F.col("tag").isNotNull() | ~F.col("ok")).select("tag")
+
+
 def tag_counts(lines: DataFrame) -> DataFrame:
     """``key`` tag and ``value`` lines carrying it."""
     return count_by_key(tags(lines), "tag")
@@ -128,11 +143,12 @@ def movie_report(lines: DataFrame) -> DataFrame:
     Details and footers come from the same counts. The hidden-key test also
     reads ``value`` so that Spark keeps it above the aggregate, where both
     branches match and reuse one shuffle; a test on the key alone would be
-    pushed below it and the counts computed twice.
+    pushed below it and the counts computed twice. Malformed lines are counted
+    under a NULL key, which becomes the report's malformed marker.
     """
-    counts = tag_counts(lines)
+    counts = tags_and_malformed(lines).groupBy(F.col("tag").alias("key")).agg(F.count(F.lit(1)).alias("value"))
     hidden = contains_all("key", HIDDEN_TERMS)
-    shown = counts.where(~hidden | (F.col("value") < 0))
+    shown = counts.where(F.col("key").isNull() | ~hidden | (F.col("value") < 0))
     summary = counts.agg(
         *[last_matching("key", "value", term).alias(f"f{i}") for i, (_, term) in enumerate(FOOTERS)]
     )
@@ -164,8 +180,7 @@ def tallies(movie_rows: DataFrame) -> DataFrame:
 
 def movie_report_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict job: no rows at all when any line is too short."""
-    lines = movie_input(spark, tables_dir)
-    return numbered_report(guard(movie_report(lines), rejects(lines)))
+    return numbered_report(movie_report(movie_input(spark, tables_dir)), strict=True)
 
 
 def movie_report_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linetally.functions import field, has_fields, int32_or_null
 from linetally.operators.aggregates import count_by_key, min_by_key
 from linetally.operators.quarantine import quarantine
-from linetally.operators.reports import details, guard, numbered_report
+from linetally.operators.reports import details, numbered_report
 from linetally.plans.sql import fields_cte, int32_ok
 from linetally.sources.landed import input_lines, read_landed
 
@@ -64,7 +64,18 @@ def rejects(lines: DataFrame) -> DataFrame:
 
 
 def min_temperature_report(lines: DataFrame) -> DataFrame:
-    return details(min_by_key(readings(lines), "year", "temperature"))
+    """Least temperature per year, and the malformed lines as the report's marker.
+
+    Malformed lines are grouped under a NULL year, so one aggregation gives
+    both the minimums and the count a strict job checks.
+    """
+    parsed = parse(lines)
+    valid = F.col("has_year") & F.col("temperature").isNotNull()
+    grouped = parsed.groupBy(F.when(valid, F.col("year")).alias("key")).agg(
+        F.min("temperature").alias("low"), F.count(F.lit(1)).alias("lines")
+    )
+    value = F.when(F.col("key").isNull(), F.col("lines")).otherwise(F.col("low"))
+    return details(grouped.select("key", value.alias("value")))
 
 
 # Queries over a folder of landed tables.
@@ -72,8 +83,7 @@ def min_temperature_report(lines: DataFrame) -> DataFrame:
 
 def min_temperature_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict job: no rows at all when any line is malformed."""
-    lines = reading_input(spark, tables_dir)
-    return numbered_report(guard(min_temperature_report(lines), rejects(lines)))
+    return numbered_report(min_temperature_report(reading_input(spark, tables_dir)), strict=True)
 
 
 def min_temperature_by_year_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from linetally.functions import field, has_fields
 from linetally.operators.aggregates import count_by_key, distinct_key_count
 from linetally.operators.quarantine import quarantine
 from linetally.operators.sketches import approx_distinct
-from linetally.operators.reports import append_summary, details, footer, guard, numbered_report
+from linetally.operators.reports import append_summary, details, footer, numbered_report
 from linetally.plans.sql import fields_cte
 from linetally.sources.landed import input_lines, read_landed
 from linetally.sources.reports import read_report_lines, write_report
@@ -47,13 +47,17 @@ def rejects(lines: DataFrame) -> DataFrame:
 
 
 def review_count_report(lines: DataFrame) -> DataFrame:
-    """Lines per id, then the number of ids.
+    """Lines per id, then the number of ids; lines without an id become the marker.
 
-    The footer counts grouped rows with ``count_if(value > 0)``: it reads the
-    same columns as the details, so both share one shuffle and one scan.
+    Lines without an id are grouped under a NULL id, so one aggregation gives
+    the details, the footer and the malformed count. The footer counts groups
+    with ``count_if(key IS NOT NULL AND value > 0)``: it reads the same columns
+    as the details, so both share one shuffle and one scan.
     """
-    counts = count_by_key(review_ids(lines), "review_id")
-    unique = counts.agg(F.count_if(F.col("value") > 0).cast("long").alias("value"))
+    line = F.col("line")
+    ids = lines.select(F.when(has_fields(line, 1), field(line, 0)).alias("key"))
+    counts = ids.groupBy("key").agg(F.count(F.lit(1)).alias("value"))
+    unique = counts.agg(F.count_if(F.col("key").isNotNull() & (F.col("value") > 0)).cast("long").alias("value"))
     return append_summary(details(counts), [footer(UNIQUE_LABEL, unique)])
 
 
@@ -62,8 +66,7 @@ def review_count_report(lines: DataFrame) -> DataFrame:
 
 def review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict job: no rows at all when any line has no id field."""
-    lines = review_input(spark, tables_dir)
-    return numbered_report(guard(review_count_report(lines), rejects(lines)))
+    return numbered_report(review_count_report(review_input(spark, tables_dir)), strict=True)
 
 
 def review_counts_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:

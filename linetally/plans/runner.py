@@ -1,11 +1,13 @@
 """Run any report job by name from an input location to an output folder.
 
 Each job reads its input as lines, skipping hidden files, and writes its
-report as ``key TAB value`` text lines, replacing earlier output. Strict jobs
-check their input first and fail, writing nothing, if any line is
-malformed. Lenient jobs write their quarantine table next to the report, in
-``<output>_rejects``. An output path that overlaps the input is refused.
-The report order is total, so a rerun after a stop writes the same output.
+report as ``key TAB value`` text lines, replacing earlier output. The report,
+with its count of malformed lines, is computed in one pass and checkpointed
+to the shared folder; a strict job with malformed lines then fails without
+writing anything. Lenient jobs write their quarantine table next to the
+report, in ``<output>_rejects``. An output path that overlaps the input is
+refused. The report order is total, so a rerun after a stop writes the same
+output.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.operators.reports import is_marker
 from linetally.plans import corpus, movies, readings, reviews, voters
-from linetally.session import scratch_path
+from linetally.session import checkpoint_dir, scratch_path
 from linetally.sources.landed import input_lines, landed_table, read_landed
 from linetally.sources.reports import write_report
 from linetally.sources.text_files import read_text_lines
@@ -91,11 +94,11 @@ def run_report(
     if overlaps(input_path, output_path) or overlaps(input_path, rejects_path):
         raise JobFailed("the output path overlaps the input path")
     lines = read_input(spark, input_path, input_format)
-    if job.strict and job.rejects is not None:
-        bad = job.rejects(lines).limit(1).count()
-        if bad:
-            raise JobFailed(f"{job_name}: the input has malformed lines; nothing was written")
-    report = job.report(lines)
+    checkpoint_dir(spark)
+    report = job.report(lines).checkpoint(eager=True)
+    malformed = report.where(is_marker()).agg(F.sum("value")).first()[0] or 0
+    if job.strict and malformed:
+        raise JobFailed(f"{job_name}: the input has {malformed} malformed lines; nothing was written")
     write_report(report, output_path)
     if job.rejects is not None and not job.strict:
         job.rejects(lines).write.mode("overwrite").parquet(rejects_path)

@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 from linetally.functions import field, has_fields
 from linetally.operators.aggregates import count_by_key, count_where
 from linetally.operators.quarantine import quarantine
-from linetally.operators.reports import (
-    append_summary,
-    footer,
-    footer_only_report,
-    guard,
-    order_by_key,
-)
+from linetally.operators.reports import footer_only_report, order_by_key, summary_rows
 from linetally.operators.transforms import filter_equals
 from linetally.plans.sql import fields_cte, lines_cte
 from linetally.sources.landed import input_lines, read_landed
@@ -53,8 +47,14 @@ def rejects(lines: DataFrame) -> DataFrame:
 
 
 def female_voter_report(lines: DataFrame) -> DataFrame:
-    count = count_where(voters(lines), F.col("gender") == FEMALE)
-    return append_summary(None, [footer(FEMALE_LABEL, count)])
+    """One footer with the ``Female`` count, and the short lines as the marker; one global aggregate."""
+    line = F.col("line")
+    well_formed = has_fields(line, MIN_FIELDS)
+    counts = lines.agg(
+        F.count_if(well_formed & (field(line, GENDER_FIELD) == FEMALE)).alias("female"),
+        F.count_if(~well_formed).alias("malformed"),
+    )
+    return summary_rows(counts, [(FEMALE_LABEL, "female")], "malformed")
 
 
 # Queries over a folder of landed tables.
@@ -62,8 +62,7 @@ def female_voter_report(lines: DataFrame) -> DataFrame:
 
 def female_voter_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict job: no rows at all when any line is too short."""
-    lines = voter_input(spark, tables_dir)
-    return footer_only_report(guard(female_voter_report(lines), rejects(lines)))
+    return footer_only_report(female_voter_report(voter_input(spark, tables_dir)), strict=True)
 
 
 def female_voter_count_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linetally.operators.reports import is_marker
+
 REPORT_ORDER = ("section", "key")
 
 # Upper bound on lines per part file, so that a file read back whole stays small.
@@ -30,11 +32,13 @@ def report_text(key: Column | str = "key", value: Column | str = "value") -> Col
 def write_report(report: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``report`` to the folder ``path`` in report order, replacing earlier output.
 
-    The rows are range-partitioned by their order, so every part file holds a
+    The malformed-line marker is not a report line and is left out. The rows
+    are range-partitioned by their order, so every part file holds a
     consecutive slice and the writing stays parallel. ``single_file`` gathers
     the sorted rows into one file and suits small reports only.
     """
-    ordered = report.orderBy(*REPORT_ORDER).select(report_text().alias("value"))
+    lines = report.where(~is_marker())
+    ordered = lines.orderBy(*REPORT_ORDER).select(report_text().alias("value"))
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.write.mode("overwrite").option("maxRecordsPerFile", MAX_LINES_PER_FILE).text(path)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.operators.reports import footer_only_report, guard, numbered_report
+from linetally.operators.reports import footer_only_report, numbered_report
 from linetally.plans import corpus, movies, readings, reviews, voters
 from linetally.sources.landed import input_lines
 from tests.conftest import landed, rows_of
@@ -71,8 +71,12 @@ def report(spark, build, text, numbered=numbered_report):
     return [(k, v) for _, k, v in rows]
 
 
-def strict(build, rejects):
-    return lambda lines: guard(build(lines), rejects(lines))
+def strict_numbered(report):
+    return numbered_report(report, strict=True)
+
+
+def strict_footers(report):
+    return footer_only_report(report, strict=True)
 
 
 def test_word_count(spark):
@@ -97,15 +101,13 @@ def test_long_word_count_counts_bytes(spark):
 def test_min_temperature(spark):
     expected = [("", 4), ("01990", 3), ("1990", -5), ("1991", 7), ("2000", 2147483647),
                 ("2001", -2147483648), ("999", 0)]
-    build = strict(readings.min_temperature_report, readings.rejects)
-    assert report(spark, build, READINGS) == expected
+    assert report(spark, readings.min_temperature_report, READINGS, strict_numbered) == expected
     assert report(spark, readings.min_temperature_report, READINGS + READING_REJECTS) == expected
 
 
 @pytest.mark.parametrize("bad", READING_REJECTS)
 def test_min_temperature_fails_on_each_malformed_line(spark, bad):
-    build = strict(readings.min_temperature_report, readings.rejects)
-    assert report(spark, build, READINGS + [bad]) == []
+    assert report(spark, readings.min_temperature_report, READINGS + [bad], strict_numbered) == []
 
 
 def test_reading_reject_reasons(spark):
@@ -115,24 +117,22 @@ def test_reading_reject_reasons(spark):
 
 
 def test_female_voter_count(spark):
-    build = strict(voters.female_voter_report, voters.rejects)
-    assert report(spark, build, VOTERS, footer_only_report) == [("Total female voters : ", 3)]
+    got = report(spark, voters.female_voter_report, VOTERS, strict_footers)
+    assert got == [("Total female voters : ", 3)]
 
 
 @pytest.mark.parametrize("bad", VOTER_REJECTS)
 def test_female_voter_count_fails_on_short_records(spark, bad):
-    build = strict(voters.female_voter_report, voters.rejects)
-    assert report(spark, build, VOTERS + [bad], footer_only_report) == []
+    assert report(spark, voters.female_voter_report, VOTERS + [bad], strict_footers) == []
     lenient = report(spark, voters.female_voter_report, VOTERS + [bad], footer_only_report)
     assert lenient == [("Total female voters : ", 3)]
 
 
 def test_review_counts(spark):
     expected = [("", 2), ("r1", 1), ("r10", 1), ("r2", 2), ("reviewID", 1), ("Total unique reviews : ", 5)]
-    build = strict(reviews.review_count_report, reviews.rejects)
-    assert report(spark, build, REVIEWS) == expected
+    assert report(spark, reviews.review_count_report, REVIEWS, strict_numbered) == expected
     assert report(spark, reviews.review_count_report, REVIEWS + REVIEW_REJECTS) == expected
-    assert report(spark, build, REVIEWS + [","]) == []
+    assert report(spark, reviews.review_count_report, REVIEWS + [","], strict_numbered) == []
 
 
 def movie_rows(spark, text):
@@ -157,11 +157,10 @@ def test_movie_report(spark):
         ("Golden Hour (1999)", 1), ("Missing", 1), ("Paper Kites (1995) : Comedy|Drama|Romance", 2),
         (FOOTERS[0], 0), (FOOTERS[1], 1), (FOOTERS[2], 2),
     ]
-    build = strict(movies.movie_report, movies.rejects)
-    assert report(spark, build, MOVIES) == expected
+    assert report(spark, movies.movie_report, MOVIES, strict_numbered) == expected
     assert report(spark, movies.movie_report, MOVIES + MOVIE_REJECTS) == expected
     for bad in MOVIE_REJECTS:
-        assert report(spark, build, MOVIES + [bad]) == []
+        assert report(spark, movies.movie_report, MOVIES + [bad], strict_numbered) == []
 
 
 def test_movie_report_titles_take_over_footers(spark):

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from linetally.operators.reports import guard
+from linetally.operators.reports import numbered_report
 from linetally.plans import corpus, movies, readings, reviews, voters
 from linetally.sources.landed import input_lines, read_landed
 
@@ -70,7 +70,11 @@ def test_filters_and_columns_reach_the_scan(spark, tables):
     assert "ReadSchema: struct<file_path:string,byte_offset:bigint,line:string>" in plan
 
 
-def test_strict_guard_reuses_the_deduplicated_lines(spark, tables):
-    ls = lines(spark, tables, movies.TABLE)
-    plan = final_plan(guard(movies.movie_report(ls), movies.rejects(ls)))
-    assert scans(plan) == 1
+def test_strict_check_reads_the_checkpoint_not_the_input(spark, tables):
+    for report in [
+        movies.movie_report(lines(spark, tables, movies.TABLE)),
+        voters.female_voter_report(lines(spark, tables, voters.TABLE)),
+        readings.min_temperature_report(lines(spark, tables, readings.TABLE)),
+    ]:
+        assert scans(final_plan(report)) == 1
+        assert scans(final_plan(numbered_report(report, strict=True))) == 0
