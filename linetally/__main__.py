@@ -1,7 +1,9 @@
 """Command line: ``python -m linetally JOB INPUT OUTPUT``.
 
 Runs one report job (see ``--list``) on a landed Parquet table, or with
-``--text`` on plain text files, and writes the report to OUTPUT. The exit
+``--text`` on plain text files, and writes the report to OUTPUT. With
+``--validate``, INPUT is a folder of landed tables and OUTPUT receives the
+lines and malformed lines of each; run it before the strict jobs. The exit
 status is 0 on success and 1 when the job fails or refuses its arguments.
 """
 
@@ -10,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from linetally.plans.runner import JOBS, JobFailed, run_report
+from linetally.plans.runner import JOBS, JobFailed, run_report, write_validation_summary
 from linetally.session import build_session
 
 
@@ -22,7 +24,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--text", action="store_true", help="read INPUT as plain text files")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: spark-submit's")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--validate", action="store_true", help="summarize the landed tables in INPUT")
     args = parser.parse_args(argv)
+    if args.validate:
+        args.job, args.input, args.output = "validate", args.job, args.input
     if args.list:
         print("\n".join(sorted(JOBS)))
         return 0
@@ -31,6 +36,11 @@ def main(argv: list[str] | None = None) -> int:
         return 1
     spark = build_session(master=args.master)
     try:
+        if args.validate:
+            summary = write_validation_summary(spark, args.input, args.output)
+            for row in summary.orderBy("table").collect():
+                print(f"{row.table}\t{row.lines}\t{row.malformed}")
+            return 0
         written = run_report(spark, args.job, args.input, args.output, "text" if args.text else "landed")
     except JobFailed as failure:
         print(f"linetally: {failure}", file=sys.stderr)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.reports import is_marker
 from linetally.plans import corpus, movies, readings, reviews, voters
+from linetally.plans.validation import validation_summary
 from linetally.session import checkpoint_dir, scratch_path
 from linetally.sources.landed import input_lines, landed_table, read_landed
 from linetally.sources.reports import write_report
@@ -105,13 +106,24 @@ def run_report(
     return spark.read.text(output_path).count()
 
 
+def write_validation_summary(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
+    """Writes the lines and malformed lines of every input table as Parquet and returns them."""
+    if overlaps(tables_dir, output_path):
+        raise JobFailed("the output path overlaps the input path")
+    validation_summary(spark, tables_dir).coalesce(1).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def run_all_reports(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Runs every job on its landed table; one status row per job.
 
-    Columns: ``job``, ``exit_code`` (0 done, 1 failed), ``lines`` written and
-    ``message``. Strict jobs fail on tables that hold malformed lines.
+    The validation summary of all inputs is written first, to
+    ``<root>/input_validation_summary``, so the malformed lines a strict job
+    will fail on are on record before it runs. Columns: ``job``,
+    ``exit_code`` (0 done, 1 failed), ``lines`` written and ``message``.
     """
     root = output_root or scratch_path(spark, "reports")
+    write_validation_summary(spark, tables_dir, f"{root}/input_validation_summary")
     rows = []
     for name, job in JOBS.items():
         try:
