@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.operators.joins import broadcast_if_small
 from linetally.session import checkpoint_dir
 
 REPORT_COLUMNS = ("section", "key", "value")
@@ -90,8 +91,9 @@ def number_rows(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFr
 
     The rows are range-partitioned and sorted, tagged with their partition and
     place in it, and checkpointed to the shared folder so both uses below see
-    the same partitioning. Per-partition counts (one row per partition) give
-    the offsets, which are broadcast.
+    the same partitioning. Per-partition counts give the offsets: one row per
+    partition, a number the driver knows without running a job, so they are
+    broadcast unless there are very many partitions.
     """
     checkpoint_dir(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
@@ -100,7 +102,8 @@ def number_rows(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFr
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    offsets = broadcast_if_small(offsets, tagged.rdd.getNumPartitions())
+    numbered = tagged.withColumn("_part", part).join(offsets, "_part")
     return numbered.select((F.col("_offset") + local + 1).cast("long").alias(pos), *df.columns)
 
 

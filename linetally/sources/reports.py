@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linetally.operators.joins import broadcast_if_small
 from linetally.operators.reports import is_marker
 
 REPORT_ORDER = ("section", "key")
@@ -49,9 +50,10 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Each part file is read whole and split at LF only, so a CR inside a key
     survives. Line numbers continue across files in name order; the offsets
-    table has one row per file and is broadcast.
+    table has one row per file and is broadcast unless there are very many.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    raw = spark.read.text(path, wholetext=True)
+    files = raw.select(
         F.input_file_name().alias("file"), F.col("value").alias("content")
     )
     lines = files.select(
@@ -65,6 +67,6 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return lines.join(F.broadcast(offsets), "file").select(
+    return lines.join(broadcast_if_small(offsets, len(raw.inputFiles())), "file").select(
         (F.col("offset") + F.col("idx") + 1).cast("long").alias("pos"), "text"
     )

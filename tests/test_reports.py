@@ -95,3 +95,14 @@ def test_runner_reads_text_files(spark, scratch):
     got = sorted(rows_of(spark.read.text(f"{scratch}/wc")))
     assert got == [("a\t2",), ("b\t1",)]
     assert spark.createDataFrame([("x",)], "v STRING").select(F.lit(1)).count() == 1
+
+
+def test_number_rows_without_broadcast_gives_the_same_positions(spark, monkeypatch):
+    import linetally.operators.reports as reports
+    from linetally.operators.joins import broadcast_if_small
+
+    keys = [f"k{(i * 31) % 997:04d}" for i in range(997)]
+    df = spark.createDataFrame([(k, 1) for k in keys], "key STRING, value BIGINT").repartition(5)
+    monkeypatch.setattr(reports, "broadcast_if_small", lambda side, rows: broadcast_if_small(side, rows, limit=0))
+    got = sorted(rows_of(reports.number_rows(df, ["key"])))
+    assert got == [(i, k, 1) for i, k in enumerate(sorted(keys), start=1)]
