@@ -43,6 +43,26 @@ def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def validation_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``table``, ``file_path``, ``lines``, ``malformed``: the summary per source file.
+
+    It points at the files whose lines the strict jobs fail on. A hot file is
+    one group, counted map-side first, so it adds one row per task to the
+    shuffle.
+    """
+    parts = [
+        input_lines(read_landed(spark, tables_dir, table))
+        .groupBy("file_path")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("lines"),
+            F.count_if(bad).cast("long").alias("malformed"),
+        )
+        .select(F.lit(table).alias("table"), "file_path", "lines", "malformed")
+        for table, bad in malformed_rules().items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def _table_sql(table: str, malformed: str) -> str:
     return f"""(WITH {fields_cte(table)}
     SELECT '{table}' AS "table", count(*)::BIGINT AS lines, count(*) FILTER (WHERE {malformed})::BIGINT AS malformed
@@ -59,3 +79,21 @@ VALIDATION_SUMMARY_SQL = "\nUNION ALL\n".join(
         _table_sql(movies.TABLE, "nf < 3"),
     ]
 )
+
+
+def _by_file_sql(table: str, malformed: str) -> str:
+    return f"""(WITH {fields_cte(table)}
+    SELECT '{table}' AS "table", file_path, count(*)::BIGINT AS lines,
+           count(*) FILTER (WHERE {malformed})::BIGINT AS malformed
+    FROM fields GROUP BY file_path)"""
+
+
+VALIDATION_BY_FILE_SQL = "\nUNION ALL\n".join(
+    [
+        _by_file_sql("corpus_lines", "false"),
+        _by_file_sql(readings.TABLE, f"nf < 2 OR NOT coalesce({int32_ok('f[2]')}, false)"),
+        _by_file_sql(voters.TABLE, "nf < 3"),
+        _by_file_sql(reviews.TABLE, "nf = 0"),
+        _by_file_sql(movies.TABLE, "nf < 3"),
+    ]
+)

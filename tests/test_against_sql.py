@@ -64,6 +64,7 @@ PAIRS = [
     (movies.documentaries_1995_lines, movies.DOCUMENTARIES_1995_LINES_SQL),
     (movies.missing_genres_lines, movies.MISSING_GENRES_LINES_SQL),
     (validation.validation_summary, validation.VALIDATION_SUMMARY_SQL),
+    (validation.validation_by_file, validation.VALIDATION_BY_FILE_SQL),
 ]
 
 INCREMENTAL_PAIRS = [
