@@ -24,7 +24,7 @@ from linetally.operators.reports import is_marker
 from linetally.plans import corpus, movies, readings, reviews, voters
 from linetally.plans.validation import validation_summary
 from linetally.session import checkpoint_dir, scratch_path
-from linetally.sources.landed import input_lines, landed_table, read_landed
+from linetally.sources.landed import input_lines, landed_table
 from linetally.sources.reports import write_report
 from linetally.sources.text_files import read_text_lines
 
@@ -137,8 +137,3 @@ def run_all_reports(spark: SparkSession, tables_dir: str, output_root: str | Non
 def report_runner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report job run end to end into a fresh folder under the shared checkpoint folder."""
     return run_all_reports(spark, tables_dir)
-
-
-def tables_of(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The five landed tables of a folder, for callers that run jobs in-process."""
-    return {job.table: read_landed(spark, tables_dir, job.table) for job in JOBS.values()}

@@ -7,8 +7,6 @@ import os
 import shutil
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
-
 from linetally.plans import corpus
 from linetally.sources.landed import input_lines
 from linetally.streaming.daily_merge import batch_name, merge_new_batches
@@ -101,4 +99,3 @@ def test_stream_replays_an_uncommitted_micro_batch(spark, scratch):
     shutil.rmtree(f"{store_path}/_checkpoint/state", ignore_errors=True)
     store = run_stream(spark, f"{source}/*", WORD_COUNTS, store_path)
     assert sorted(rows_of(store.read())) == expected
-    assert F is not None

@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
-
 from linetally.operators.reports import append_summary, details, footer, number_rows, numbered_report
 from linetally.plans.runner import JobFailed, overlaps, run_report
 from linetally.sources.reports import read_report_lines, write_report
@@ -94,7 +92,6 @@ def test_runner_reads_text_files(spark, scratch):
     assert run_report(spark, "word_count", folder, f"{scratch}/wc", input_format="text") == 2
     got = sorted(rows_of(spark.read.text(f"{scratch}/wc")))
     assert got == [("a\t2",), ("b\t1",)]
-    assert spark.createDataFrame([("x",)], "v STRING").select(F.lit(1)).count() == 1
 
 
 def test_number_rows_without_broadcast_gives_the_same_positions(spark, monkeypatch):
