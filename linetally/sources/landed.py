@@ -59,11 +59,11 @@ def input_lines(landed: DataFrame) -> DataFrame:
     """Distinct visible, non-lost lines with their text cleaned.
 
     Columns: ``file_path``, ``byte_offset``, ``line``. Copies agree in every
-    column, so grouping on all three equals grouping on the line key. The rows
-    are hash-partitioned on the line key first: copies are rare, so a map-side
-    combine would build a hash table of every row in the scan tasks and save
-    almost no shuffle. The distinct then runs after the shuffle, in parallel,
-    and the byte offset spreads even a hot file evenly.
+    column, so grouping on all three equals grouping on the line key. It runs
+    as a hash aggregate with a map-side partial step: copies that share a scan
+    task collapse before the shuffle, so even a line landed a million times
+    sends at most one row per task to the reducer that owns it. The byte
+    offset in the key spreads a hot file evenly over the reducers.
     """
     kept = landed.where(F.col("line").isNotNull() & visible_file()).select(*LINE_KEY, "line")
-    return kept.repartition(*LINE_KEY).distinct().select(*LINE_KEY, clean_line().alias("line"))
+    return kept.distinct().select(*LINE_KEY, clean_line().alias("line"))
