@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.operators.joins import broadcast_if_small
 from linetally.plans import corpus, readings, reviews, sql, voters
 from linetally.session import scratch_path
 from linetally.sources.landed import input_lines, read_landed
@@ -39,11 +40,13 @@ def batch_name(ingested_at: Column | str = "ingested_at") -> Column:
 def pending_batches(landed: DataFrame, store: KeyValueStore) -> tuple[DataFrame, list[str]]:
     """Landed rows of batches the store has not merged, and those batch names.
 
-    The names are one per landing day, a bounded list.
+    Merged batches are removed with an anti-join on the commit table (one row
+    per merged day, broadcast while small). Only the names of the new days
+    reach the driver, one per landing day.
     """
-    done = sorted(store.committed_batches())
+    done = store.commits().select(F.col("batch").alias("_batch")).distinct()
     tagged = landed.withColumn("_batch", batch_name())
-    pending = tagged.where(~F.col("_batch").isin(done)) if done else tagged
+    pending = tagged.join(broadcast_if_small(done, done.count()), "_batch", "left_anti")
     names = [r[0] for r in pending.select("_batch").distinct().collect()]
     return pending.drop("_batch"), sorted(n for n in names if n != UNDATED) + (
         [UNDATED] if UNDATED in names else []

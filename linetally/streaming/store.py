@@ -38,22 +38,23 @@ class KeyValueStore:
         self.combine = combine
         self.value_type = value_type
 
-    def _commits(self) -> DataFrame | None:
+    def commits(self) -> DataFrame:
+        """One row per merged batch: ``batch`` and the ``version`` holding it."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/commits")
         except AnalysisException:
-            return None
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def committed_batches(self) -> set[str]:
-        """Names of the merged batches; one row per batch, never per data row."""
-        commits = self._commits()
-        return set() if commits is None else {r.batch for r in commits.select("batch").distinct().collect()}
+    def committed(self, batches: Iterable[str]) -> set[str]:
+        """Which of ``batches`` are merged; the answer is no larger than the question."""
+        names = sorted(set(batches))
+        if not names:
+            return set()
+        found = self.commits().where(F.col("batch").isin(names)).select("batch").distinct().collect()
+        return {r.batch for r in found}
 
     def latest_version(self) -> int:
-        commits = self._commits()
-        if commits is None:
-            return 0
-        top = commits.agg(F.max("version")).first()[0]
+        top = self.commits().agg(F.max("version")).first()[0]
         return int(top or 0)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -75,7 +76,7 @@ class KeyValueStore:
         Returns the version now holding them. Batches already committed are
         skipped as a whole; callers pass the deltas of the new batches only.
         """
-        names = sorted(set(batches) - self.committed_batches())
+        names = sorted(set(batches) - self.committed(batches))
         if not names:
             return self.latest_version()
         version = self.latest_version() + 1

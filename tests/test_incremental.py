@@ -47,7 +47,11 @@ def test_merge_is_idempotent_and_matches_the_batch_job(spark, scratch):
     assert v2 == v1 + 1
     assert sorted(rows_of(store.read())) == expected_counts(spark, df)
     assert merge_new_batches(df, store, WORD_COUNTS) == v2
-    assert store.committed_batches() == {"2026-01-01", "2026-01-02", "undated"}
+    assert store.committed(["2026-01-01", "2026-01-02", "undated", "2026-01-03"]) == {
+        "2026-01-01",
+        "2026-01-02",
+        "undated",
+    }
 
 
 def test_a_stopped_merge_is_redone(spark, scratch):
