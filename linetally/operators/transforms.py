@@ -43,16 +43,19 @@ def extract_fields(
     min_fields: int | None = None,
     col: str = "line",
     keep: Sequence[str] = ("file_path", "byte_offset"),
+    keep_trailing: bool = False,
 ) -> DataFrame:
     """Named columns cut from the comma fields of ``col`` by position.
 
     Lines with fewer than ``min_fields`` fields (default: one more than the
-    highest position) are left out; ``quarantine`` lists them.
+    highest position) are left out; ``quarantine`` lists them. By default
+    trailing empty fields do not count, so ``1,Title,`` has two fields; with
+    ``keep_trailing`` it has three and its last field is empty.
     """
     need = max(positions.values()) + 1 if min_fields is None else min_fields
     line = F.col(col)
-    return df.where(has_fields(line, need)).select(
-        *keep, *[field(line, i).alias(name) for name, i in positions.items()]
+    return df.where(has_fields(line, need, keep_trailing)).select(
+        *keep, *[field(line, i, keep_trailing).alias(name) for name, i in positions.items()]
     )
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from linetally.functions import field, has_fields
 from linetally.operators.aggregates import count_by_key, count_where, last_matching
 from linetally.operators.quarantine import quarantine
-from linetally.operators.reports import append_summary, details, numbered_report
+from linetally.operators.reports import append_summary, details, numbered_report, summary_rows
 from linetally.operators.transforms import (
     composite_key,
     contains_all,
@@ -117,28 +117,38 @@ def tags(lines: DataFrame) -> DataFrame:
     return tag_rows(movies(lines), rules())
 
 
-def tags_and_malformed(lines: DataFrame) -> DataFrame:
-    """``tag`` rows of well-formed lines, plus one NULL ``tag`` row per malformed line."""
-    line = F.col("line")
-    well_formed = has_fields(line, MIN_FIELDS)
-    parsed = lines.select(
-        well_formed.alias("ok"),
-        *[field(line, i).alias(name) for name, i in FIELDS.items()],
-    )
-    candidates = F.when(F.col("ok"), F.array(*[F.when(p, k) for p, k in rules()])).otherwise(
+def tags_and_malformed(rows: DataFrame) -> DataFrame:
+    """``tag`` rows of movies with ``title`` and ``genres``, plus one NULL ``tag`` per malformed row.
+
+    A row is malformed when its title or genres is NULL.
+    """
+    ok = F.col("title").isNotNull() & F.col("genres").isNotNull()
+    candidates = F.when(ok, F.array(*[F.when(p, k) for p, k in rules()])).otherwise(
         F.array(F.lit(None).cast("string"))
     )
-    tagged = parsed.select("ok", F.explode(candidates).alias("tag"))
+    tagged = rows.select(ok.alias("ok"), F.explode(candidates).alias("tag"))
     return tagged.where(F.col("tag").isNotNull() | ~F.col("ok")).select("tag")
 
 
+def movie_lines_as_fields(lines: DataFrame) -> DataFrame:
+    """``title`` and ``genres`` of every line, both NULL for lines with fewer than three fields."""
+    line = F.col("line")
+    well_formed = has_fields(line, MIN_FIELDS)
+    return lines.select(*[F.when(well_formed, field(line, i)).alias(name) for name, i in FIELDS.items()])
+
+
 def tag_counts(lines: DataFrame) -> DataFrame:
     """``key`` tag and ``value`` lines carrying it."""
     return count_by_key(tags(lines), "tag")
 
 
 def movie_report(lines: DataFrame) -> DataFrame:
-    """Tag counts without hidden keys, then the three footers.
+    """``movie_fields_report`` of movie lines."""
+    return movie_fields_report(movie_lines_as_fields(lines))
+
+
+def movie_fields_report(rows: DataFrame) -> DataFrame:
+    """Tag counts without hidden keys, then the three footers, from ``title`` and ``genres`` rows.
 
     Details and footers come from the same counts. The hidden-key test also
     reads ``value`` so that Spark keeps it above the aggregate, where both
@@ -146,22 +156,13 @@ def movie_report(lines: DataFrame) -> DataFrame:
     pushed below it and the counts computed twice. Malformed lines are counted
     under a NULL key, which becomes the report's malformed marker.
     """
-    counts = tags_and_malformed(lines).groupBy(F.col("tag").alias("key")).agg(F.count(F.lit(1)).alias("value"))
+    counts = tags_and_malformed(rows).groupBy(F.col("tag").alias("key")).agg(F.count(F.lit(1)).alias("value"))
     hidden = contains_all("key", HIDDEN_TERMS)
     shown = counts.where(F.col("key").isNull() | ~hidden | (F.col("value") < 0))
     summary = counts.agg(
         *[last_matching("key", "value", term).alias(f"f{i}") for i, (_, term) in enumerate(FOOTERS)]
     )
-    footer_rows = summary.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i + 1).alias("section"), F.lit(label).alias("key"), F.col(f"f{i}").alias("value"))
-                    for i, (label, _) in enumerate(FOOTERS)
-                ]
-            )
-        )
-    )
+    footer_rows = summary_rows(summary, [(label, f"f{i}") for i, (label, _) in enumerate(FOOTERS)])
     return append_summary(details(shown), []).unionByName(footer_rows)
 
 

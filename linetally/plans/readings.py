@@ -63,21 +63,27 @@ def rejects(lines: DataFrame) -> DataFrame:
     return quarantine(parsed, reason)
 
 
-def min_temperature_report(lines: DataFrame) -> DataFrame:
-    """Least temperature per year, and the malformed lines as the report's marker.
+def yearly_minimums(rows: DataFrame, year: str = "year", temperature: str = "temperature") -> DataFrame:
+    """Report of the least temperature per year from typed rows (text, CSV or Parquet).
 
-    Malformed lines are grouped under a NULL year, so one aggregation gives
-    both the minimums and the count a strict job checks.
+    A row without a year or a temperature is malformed. Malformed rows are
+    grouped under a NULL year, so one aggregation gives both the minimums and
+    the count a strict job checks.
     """
-    parsed = parse(lines)
-    valid = F.col("has_year") & F.col("temperature").isNotNull()
-    grouped = parsed.groupBy(F.when(valid, F.col("year")).alias("key")).agg(
-        F.min("temperature").alias("low"), F.count(F.lit(1)).alias("lines")
+    valid = F.col(year).isNotNull() & F.col(temperature).isNotNull()
+    grouped = rows.groupBy(F.when(valid, F.col(year)).alias("key")).agg(
+        F.min(temperature).alias("low"), F.count(F.lit(1)).alias("lines")
     )
     value = F.when(F.col("key").isNull(), F.col("lines")).otherwise(F.col("low"))
     return details(grouped.select("key", value.alias("value")))
 
 
+def min_temperature_report(lines: DataFrame) -> DataFrame:
+    """``yearly_minimums`` of reading lines; short lines and bad integers are malformed."""
+    parsed = parse(lines)
+    return yearly_minimums(parsed.select(F.when(F.col("has_year"), F.col("year")).alias("year"), "temperature"))
+
+
 # Queries over a folder of landed tables.
 
 

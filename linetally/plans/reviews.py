@@ -46,21 +46,26 @@ def rejects(lines: DataFrame) -> DataFrame:
     return quarantine(lines, F.when(~has_fields("line", 1), F.lit(NO_FIELDS)))
 
 
-def review_count_report(lines: DataFrame) -> DataFrame:
-    """Lines per id, then the number of ids; lines without an id become the marker.
-
-    Lines without an id are grouped under a NULL id, so one aggregation gives
-    the details, the footer and the malformed count. The footer counts groups
-    with ``count_if(key IS NOT NULL AND value > 0)``: it reads the same columns
-    as the details, so both share one shuffle and one scan.
+def id_count_report(rows: DataFrame, review_id: str = "review_id") -> DataFrame:
+    """Rows per id, then the number of ids, from typed rows of any source.
+
+    Rows without an id are malformed and grouped under a NULL id, so one
+    aggregation gives the details, the footer and the malformed count. The
+    footer counts groups with ``count_if(key IS NOT NULL AND value > 0)``: it
+    reads the same columns as the details, so both share one shuffle and one
+    scan.
     """
-    line = F.col("line")
-    ids = lines.select(F.when(has_fields(line, 1), field(line, 0)).alias("key"))
-    counts = ids.groupBy("key").agg(F.count(F.lit(1)).alias("value"))
+    counts = rows.groupBy(F.col(review_id).alias("key")).agg(F.count(F.lit(1)).alias("value"))
     unique = counts.agg(F.count_if(F.col("key").isNotNull() & (F.col("value") > 0)).cast("long").alias("value"))
     return append_summary(details(counts), [footer(UNIQUE_LABEL, unique)])
 
 
+def review_count_report(lines: DataFrame) -> DataFrame:
+    """``id_count_report`` of review lines; a line of only commas has no id and is malformed."""
+    line = F.col("line")
+    return id_count_report(lines.select(F.when(has_fields(line, 1), field(line, 0)).alias("review_id")))
+
+
 # Queries over a folder of landed tables.
 
 

@@ -46,17 +46,27 @@ def rejects(lines: DataFrame) -> DataFrame:
     return quarantine(lines, F.when(~has_fields("line", MIN_FIELDS), F.lit(TOO_FEW_FIELDS)))
 
 
-def female_voter_report(lines: DataFrame) -> DataFrame:
-    """One footer with the ``Female`` count, and the short lines as the marker; one global aggregate."""
-    line = F.col("line")
-    well_formed = has_fields(line, MIN_FIELDS)
-    counts = lines.agg(
-        F.count_if(well_formed & (field(line, GENDER_FIELD) == FEMALE)).alias("female"),
-        F.count_if(~well_formed).alias("malformed"),
+def female_count_report(rows: DataFrame, gender: str = "gender") -> DataFrame:
+    """One footer with the number of rows whose gender is exactly ``Female``.
+
+    Works on typed rows from any source; a row without a gender is malformed
+    and counted for the marker in the same global aggregate.
+    """
+    g = F.col(gender)
+    counts = rows.agg(
+        F.count_if(g == FEMALE).alias("female"),
+        F.count_if(g.isNull()).alias("malformed"),
     )
     return summary_rows(counts, [(FEMALE_LABEL, "female")], "malformed")
 
 
+def female_voter_report(lines: DataFrame) -> DataFrame:
+    """``female_count_report`` of voter lines; lines with fewer than three fields are malformed."""
+    line = F.col("line")
+    gender = F.when(has_fields(line, MIN_FIELDS), field(line, GENDER_FIELD))
+    return female_count_report(lines.select(gender.alias("gender")))
+
+
 # Queries over a folder of landed tables.
 
 

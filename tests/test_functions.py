@@ -86,3 +86,23 @@ def test_null_inputs_give_null(spark):
     df = spark.createDataFrame([(None,)], "s STRING")
     r = df.select(tokens("s").alias("t"), int32_or_null("s").alias("v"), F.size(tokens("s")).alias("n")).first()
     assert r.t is None and r.v is None
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(FIELD_TEXT, min_size=1, max_size=30))
+def test_fields_keeping_trailing_empties_follow_a_plain_split(spark, lines):
+    rows = _evaluate(
+        spark,
+        lines,
+        field_count("s", keep_trailing=True).alias("n"),
+        split_fields("s", keep_trailing=True).alias("all"),
+        *[has_fields("s", k, keep_trailing=True).alias(f"h{k}") for k in range(1, 5)],
+        *[field("s", i, keep_trailing=True).alias(f"f{i}") for i in range(3)],
+    )
+    for r in rows:
+        expected = r.s.split(",")
+        assert r.n == len(expected) and list(r["all"]) == expected, r.s
+        for k in range(1, 5):
+            assert r[f"h{k}"] == (len(expected) >= k), (r.s, k)
+        for i in range(min(3, len(expected))):
+            assert r[f"f{i}"] == expected[i], (r.s, i)
