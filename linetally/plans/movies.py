@@ -6,8 +6,9 @@ unanchored. A line with fewer than three fields has no genres; the strict
 report fails on it and the lenient report quarantines it.
 
 The combined report tags every line with five independent rules in one scan
-(``tag_rows``), counts tags per key in one shuffle, and derives details and
-footers from those counts:
+(the rules of ``tag_rows``; a malformed line gets one NULL tag instead),
+counts tags per key in one shuffle, and derives details, footers and the
+malformed count from those counts:
 
 * ``title : genres`` if genres contains ``Comedy``;
 * ``Documentry`` (spelt so) if genres contains ``Documentary`` and the title ``1995``;

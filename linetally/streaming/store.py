@@ -11,7 +11,8 @@ A merge reads the latest committed version, combines it with the deltas
 then records its batches. A run stopped before the record leaves no batch
 half merged: the next run rewrites that version from scratch. A batch
 already recorded is skipped, so merging it again changes nothing. Older
-versions stay readable.
+versions stay readable. A store has one writer at a time: the daily job or
+the stream that owns it.
 """
 
 from __future__ import annotations

@@ -103,3 +103,10 @@ def test_number_rows_without_broadcast_gives_the_same_positions(spark, monkeypat
     monkeypatch.setattr(reports, "broadcast_if_small", lambda side, rows: broadcast_if_small(side, rows, limit=0))
     got = sorted(rows_of(reports.number_rows(df, ["key"])))
     assert got == [(i, k, 1) for i, k in enumerate(sorted(keys), start=1)]
+
+
+def test_an_empty_report_writes_no_lines(spark, scratch):
+    empty = spark.createDataFrame([], "section INT, key STRING, value BIGINT")
+    write_report(empty, f"{scratch}/empty")
+    assert rows_of(read_report_lines(spark, f"{scratch}/empty")) == []
+    assert rows_of(numbered_report(empty)) == []
