@@ -78,3 +78,21 @@ def test_strict_check_reads_the_checkpoint_not_the_input(spark, tables):
     ]:
         assert scans(final_plan(report)) == 1
         assert scans(final_plan(numbered_report(report, strict=True))) == 0
+
+
+def _below_first_exchange(plan: str) -> str:
+    """The part of a plan tree printed after its first hash exchange on the line key."""
+    at = plan.index("Exchange hashpartitioning(file_path")
+    return plan[at:]
+
+
+def test_copies_collapse_before_the_shuffle(spark, tables):
+    plan = final_plan(lines(spark, tables, corpus.TABLE))
+    below = _below_first_exchange(plan)
+    assert "HashAggregate(keys=[file_path" in below
+
+
+def test_quarantine_filters_run_before_the_shuffle(spark, tables):
+    plan = final_plan(readings.rejects(lines(spark, tables, readings.TABLE)))
+    below = _below_first_exchange(plan)
+    assert "RLIKE" in below.upper()
