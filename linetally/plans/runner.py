@@ -103,7 +103,7 @@ def run_report(
     write_report(report, output_path)
     if job.rejects is not None and not job.strict:
         job.rejects(lines).write.mode("overwrite").parquet(rejects_path)
-    return spark.read.text(output_path).count()
+    return report.where(~is_marker()).count()
 
 
 def write_validation_summary(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:

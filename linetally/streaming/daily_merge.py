@@ -53,14 +53,24 @@ def pending_batches(landed: DataFrame, store: KeyValueStore) -> tuple[DataFrame,
     )
 
 
-def merge_new_batches(landed: DataFrame, store: KeyValueStore, spec: Incremental) -> int:
-    """Merges all pending batches of ``landed`` into ``store``; returns the version."""
+def merge_new_batches(landed: DataFrame, store: KeyValueStore, spec: Incremental, per_batch: bool = False) -> int:
+    """Merges all pending batches of ``landed`` into ``store``; returns the version.
+
+    By default the pending batches go in as one commit, one Spark job however
+    many days are pending. With ``per_batch`` each day is merged and
+    committed on its own, in date order with the undated batch last, as a
+    daily schedule would; the stored table ends the same either way.
+    """
     pending, names = pending_batches(landed, store)
     if not names:
         return store.latest_version()
-    lines = input_lines(pending)
-    rejects = spec.rejects(lines) if spec.rejects else None
-    return store.merge(spec.deltas(lines), names, rejects)
+    groups = [[name] for name in names] if per_batch else [names]
+    for group in groups:
+        rows = pending.where(batch_name().isin(group)) if per_batch else pending
+        lines = input_lines(rows)
+        rejects = spec.rejects(lines) if spec.rejects else None
+        store.merge(spec.deltas(lines), group, rejects)
+    return store.latest_version()
 
 
 def run_merge(spark: SparkSession, tables_dir: str, spec: Incremental, store_path: str | None = None) -> DataFrame:

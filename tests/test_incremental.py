@@ -103,3 +103,14 @@ def test_stream_replays_an_uncommitted_micro_batch(spark, scratch):
     shutil.rmtree(f"{store_path}/_checkpoint/state", ignore_errors=True)
     store = run_stream(spark, f"{source}/*", WORD_COUNTS, store_path)
     assert sorted(rows_of(store.read())) == expected
+
+
+def test_day_by_day_merges_end_in_the_same_table(spark, scratch):
+    df = spark.createDataFrame(text_rows(), LANDED_SCHEMA)
+    daily = KeyValueStore(spark, f"{scratch}/daily", "sum")
+    assert merge_new_batches(df, daily, WORD_COUNTS, per_batch=True) == 3
+    at_once = KeyValueStore(spark, f"{scratch}/at-once", "sum")
+    assert merge_new_batches(df, at_once, WORD_COUNTS) == 1
+    assert sorted(rows_of(daily.read())) == sorted(rows_of(at_once.read())) == expected_counts(spark, df)
+    versions = {r.batch: r.version for r in daily.commits().collect()}
+    assert versions == {"2026-01-01": 1, "2026-01-02": 2, "undated": 3}
