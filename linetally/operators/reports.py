@@ -81,22 +81,21 @@ def is_marker(section: Column | str = "section") -> Column:
     return section == MALFORMED_SECTION
 
 
-def malformed_count(report: DataFrame) -> Column:
-    """Scalar subquery: the malformed lines counted in ``report``, 0 if it has no marker."""
-    return report.where(is_marker()).select(F.coalesce(F.sum("value"), F.lit(0))).scalar()
+def malformed_count(report: DataFrame) -> int:
+    """The malformed lines counted in a materialized ``report``; 0 if it has no marker.
 
+    One aggregate row comes back to the driver.
+    """
+    return int(report.where(is_marker()).agg(F.sum("value")).first()[0] or 0)
 
-def number_rows(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFrame:
-    """Adds the 1-based position of each row in ``order``, without one big partition.
 
-    The rows are range-partitioned and sorted, tagged with their partition and
-    place in it, and checkpointed to the shared folder so both uses below see
-    the same partitioning. Per-partition counts give the offsets: one row per
-    partition, a number the driver knows without running a job, so they are
-    broadcast unless there are very many partitions.
-    """
+def _sorted_checkpoint(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, tagged with ``_row_id`` and checkpointed."""
     checkpoint_dir(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def _positions(tagged: DataFrame, columns: Sequence[str], pos: str) -> DataFrame:
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)
     local = F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -104,7 +103,19 @@ def number_rows(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFr
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     offsets = broadcast_if_small(offsets, tagged.rdd.getNumPartitions())
     numbered = tagged.withColumn("_part", part).join(offsets, "_part")
-    return numbered.select((F.col("_offset") + local + 1).cast("long").alias(pos), *df.columns)
+    return numbered.select((F.col("_offset") + local + 1).cast("long").alias(pos), *columns)
+
+
+def number_rows(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFrame:
+    """Adds the 1-based position of each row in ``order``, without one big partition.
+
+    The rows are range-partitioned and sorted, tagged with their partition and
+    place in it, and checkpointed to the shared folder so both uses below see
+    the same partitioning. Per-partition counts give the offsets: one row per
+    partition, a number the driver knows without running a job, so they are
+    broadcast unless there are very many partitions.
+    """
+    return _positions(_sorted_checkpoint(df, order), df.columns, pos)
 
 
 def numbered_report(report: DataFrame, strict: bool = False) -> DataFrame:
@@ -112,12 +123,13 @@ def numbered_report(report: DataFrame, strict: bool = False) -> DataFrame:
 
     The report is computed once, into the checkpoint that numbering needs.
     A strict report has no rows when its marker counts malformed lines: the job
-    has failed. The check reads the small checkpoint, not the input.
+    has failed. That count is read from the checkpoint, not the input, and a
+    failed report is an empty relation that runs nothing more.
     """
-    numbered = number_rows(report, ["section", "key"])
-    rows = numbered.where(~is_marker())
-    if strict:
-        rows = rows.where(malformed_count(numbered) == 0)
+    tagged = _sorted_checkpoint(report, ["section", "key"])
+    rows = _positions(tagged, report.columns, "pos").where(~is_marker())
+    if strict and malformed_count(tagged):
+        rows = rows.where(F.lit(False))
     return rows.select("pos", "key", "value")
 
 

@@ -20,7 +20,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators.reports import is_marker
+from linetally.operators.reports import is_marker, malformed_count
 from linetally.plans import corpus, movies, readings, reviews, voters
 from linetally.plans.validation import validation_summary
 from linetally.session import checkpoint_dir, scratch_path
@@ -97,7 +97,7 @@ def run_report(
     lines = read_input(spark, input_path, input_format)
     checkpoint_dir(spark)
     report = job.report(lines).checkpoint(eager=True)
-    malformed = report.where(is_marker()).agg(F.sum("value")).first()[0] or 0
+    malformed = malformed_count(report)
     if job.strict and malformed:
         raise JobFailed(f"{job_name}: the input has {malformed} malformed lines; nothing was written")
     write_report(report, output_path)
