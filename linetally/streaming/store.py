@@ -46,17 +46,22 @@ class KeyValueStore:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def committed(self, batches: Iterable[str]) -> set[str]:
-        """Which of ``batches`` are merged; the answer is no larger than the question."""
+    def _state(self, batches: Iterable[str]) -> tuple[int, set[str]]:
+        """The latest version and which of ``batches`` are merged, from one read of the commits.
+
+        The set is no larger than ``batches``.
+        """
         names = sorted(set(batches))
-        if not names:
-            return set()
-        found = self.commits().where(F.col("batch").isin(names)).select("batch").distinct().collect()
-        return {r.batch for r in found}
+        found = F.when(F.col("batch").isin(names), F.col("batch")) if names else F.lit(None).cast("string")
+        row = self.commits().agg(F.max("version").alias("v"), F.collect_set(found).alias("done")).first()
+        return int(row.v or 0), set(row.done)
+
+    def committed(self, batches: Iterable[str]) -> set[str]:
+        """Which of ``batches`` are merged."""
+        return self._state(batches)[1]
 
     def latest_version(self) -> int:
-        top = self.commits().agg(F.max("version")).first()[0]
-        return int(top or 0)
+        return self._state([])[0]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (default: the latest commit); empty before the first."""
@@ -77,12 +82,13 @@ class KeyValueStore:
         Returns the version now holding them. Batches already committed are
         skipped as a whole; callers pass the deltas of the new batches only.
         """
-        names = sorted(set(batches) - self.committed(batches))
+        latest, done = self._state(batches)
+        names = sorted(set(batches) - done)
         if not names:
-            return self.latest_version()
-        version = self.latest_version() + 1
+            return latest
+        version = latest + 1
         combined = (
-            self.read()
+            self.read(latest)
             .unionByName(deltas.select("key", F.col("value").cast(self.value_type).alias("value")))
             .groupBy("key")
             .agg(COMBINERS[self.combine]("value").cast(self.value_type).alias("value"))
