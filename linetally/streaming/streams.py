@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linetally.plans import movies, sql, voters
 from linetally.session import scratch_path
@@ -52,19 +53,14 @@ def line_stream(
     )
 
 
-def run_stream(
+def _writer(
     spark: SparkSession,
     source: str,
     spec: Incremental,
     store_path: str,
-    max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
-) -> KeyValueStore:
-    """Processes every row available in ``source`` and returns the updated store.
-
-    Runs with the available-now trigger; a scheduler calling it again picks up
-    where the checkpoint left off.
-    """
+    max_files_per_trigger: int | None,
+    file_glob: str | None,
+) -> tuple[KeyValueStore, DataStreamWriter]:
     store = KeyValueStore(spark, store_path, spec.combine, spec.value_type)
 
     def merge_micro_batch(batch: DataFrame, batch_id: int) -> None:
@@ -78,17 +74,50 @@ def run_stream(
         finally:
             batch.unpersist()
 
-    query = (
+    writer = (
         line_stream(spark, source, max_files_per_trigger, file_glob)
         .writeStream.foreachBatch(merge_micro_batch)
         .option("checkpointLocation", f"{store_path.rstrip('/')}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    return store, writer
+
+
+def run_stream(
+    spark: SparkSession,
+    source: str,
+    spec: Incremental,
+    store_path: str,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
+) -> KeyValueStore:
+    """Processes every row available in ``source`` and returns the updated store.
+
+    Runs with the available-now trigger; a scheduler calling it again picks up
+    where the checkpoint left off.
+    """
+    store, writer = _writer(spark, source, spec, store_path, max_files_per_trigger, file_glob)
+    writer.trigger(availableNow=True).start().awaitTermination()
     return store
 
 
+def start_stream(
+    spark: SparkSession,
+    source: str,
+    spec: Incremental,
+    store_path: str,
+    processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
+) -> tuple[StreamingQuery, KeyValueStore]:
+    """Starts a long-running stream that merges new files every ``processing_time``.
+
+    Returns the running query, to stop or await, and the store it keeps
+    current; ``store.read()`` is the table as of the last merged micro-batch.
+    """
+    store, writer = _writer(spark, source, spec, store_path, max_files_per_trigger, file_glob)
+    return writer.trigger(processingTime=processing_time).start(), store
+
+
 def _stream_table(spark: SparkSession, tables_dir: str, spec: Incremental) -> DataFrame:
     store = run_stream(
         spark,

@@ -12,7 +12,7 @@ from linetally.sources.landed import input_lines
 from linetally.streaming.daily_merge import batch_name, merge_new_batches
 from linetally.streaming.incremental import MIN_TEMPERATURES, WORD_COUNTS
 from linetally.streaming.store import KeyValueStore
-from linetally.streaming.streams import run_stream
+from linetally.streaming.streams import run_stream, start_stream
 from tests.conftest import LANDED_SCHEMA, landed_rows, rows_of
 
 DAY1 = datetime(2026, 1, 1, 23, 59, 59, tzinfo=timezone.utc)
@@ -114,3 +114,19 @@ def test_day_by_day_merges_end_in_the_same_table(spark, scratch):
     assert sorted(rows_of(daily.read())) == sorted(rows_of(at_once.read())) == expected_counts(spark, df)
     versions = {r.batch: r.version for r in daily.commits().collect()}
     assert versions == {"2026-01-01": 1, "2026-01-02": 2, "undated": 3}
+
+
+def test_a_running_stream_keeps_the_table_current(spark, scratch):
+    source = f"{scratch}/landing"
+    rows = text_rows()
+    spark.createDataFrame(rows[:2], LANDED_SCHEMA).coalesce(1).write.parquet(f"{source}/batch1")
+    query, store = start_stream(spark, f"{source}/*", WORD_COUNTS, f"{scratch}/store", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert sorted(rows_of(store.read())) == [("a", 1), ("b", 2), ("c", 1)]
+        spark.createDataFrame(rows[2:], LANDED_SCHEMA).coalesce(1).write.parquet(f"{source}/batch2")
+        query.processAllAvailable()
+        everything = spark.createDataFrame(rows, LANDED_SCHEMA)
+        assert sorted(rows_of(store.read())) == expected_counts(spark, everything)
+    finally:
+        query.stop()
