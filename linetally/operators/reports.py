@@ -89,8 +89,12 @@ def malformed_count(report: DataFrame) -> int:
     return int(report.where(is_marker()).agg(F.sum("value")).first()[0] or 0)
 
 
-def _sorted_checkpoint(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``df`` range-partitioned and sorted by ``order``, tagged with ``_row_id`` and checkpointed."""
+def sorted_checkpoint(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, tagged with ``_row_id`` and checkpointed.
+
+    Each partition of the result is a consecutive slice of the order, and the
+    partitions follow each other in it.
+    """
     checkpoint_dir(df.sparkSession)
     return df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
 
@@ -115,7 +119,7 @@ def number_rows(df: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFr
     partition, a number the driver knows without running a job, so they are
     broadcast unless there are very many partitions.
     """
-    return _positions(_sorted_checkpoint(df, order), df.columns, pos)
+    return _positions(sorted_checkpoint(df, order), df.columns, pos)
 
 
 def numbered_report(report: DataFrame, strict: bool = False) -> DataFrame:
@@ -126,7 +130,7 @@ def numbered_report(report: DataFrame, strict: bool = False) -> DataFrame:
     has failed. That count is read from the checkpoint, not the input, and a
     failed report is an empty relation that runs nothing more.
     """
-    tagged = _sorted_checkpoint(report, ["section", "key"])
+    tagged = sorted_checkpoint(report, ["section", "key"])
     rows = _positions(tagged, report.columns, "pos").where(~is_marker())
     if strict and malformed_count(tagged):
         rows = rows.where(F.lit(False))

@@ -20,12 +20,12 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators.reports import is_marker, malformed_count
+from linetally.operators.reports import is_marker, malformed_count, sorted_checkpoint
 from linetally.plans import corpus, movies, readings, reviews, voters
 from linetally.plans.validation import validation_summary
 from linetally.session import checkpoint_dir, scratch_path
 from linetally.sources.landed import input_lines, landed_table
-from linetally.sources.reports import write_report
+from linetally.sources.reports import REPORT_ORDER, write_report
 from linetally.sources.text_files import read_text_lines
 
 
@@ -96,11 +96,11 @@ def run_report(
         raise JobFailed("the output path overlaps the input path")
     lines = read_input(spark, input_path, input_format)
     checkpoint_dir(spark)
-    report = job.report(lines).checkpoint(eager=True)
+    report = sorted_checkpoint(job.report(lines), REPORT_ORDER)
     malformed = malformed_count(report)
     if job.strict and malformed:
         raise JobFailed(f"{job_name}: the input has {malformed} malformed lines; nothing was written")
-    write_report(report, output_path)
+    write_report(report, output_path, presorted=True)
     if job.rejects is not None and not job.strict:
         job.rejects(lines).write.mode("overwrite").parquet(rejects_path)
     return report.where(~is_marker()).count()

@@ -30,16 +30,18 @@ def report_text(key: Column | str = "key", value: Column | str = "value") -> Col
     return F.when(key.isNull() | value.isNull(), F.raise_error(F.lit("report rows may not be NULL"))).otherwise(text)
 
 
-def write_report(report: DataFrame, path: str, single_file: bool = False) -> None:
+def write_report(report: DataFrame, path: str, single_file: bool = False, presorted: bool = False) -> None:
     """Write ``report`` to the folder ``path`` in report order, replacing earlier output.
 
     The malformed-line marker is not a report line and is left out. The rows
     are range-partitioned by their order, so every part file holds a
-    consecutive slice and the writing stays parallel. ``single_file`` gathers
-    the sorted rows into one file and suits small reports only.
+    consecutive slice and the writing stays parallel. ``presorted`` says the
+    report already is in that shape (``sorted_checkpoint``), so it is written
+    partition by partition without sorting again. ``single_file`` gathers the
+    sorted rows into one file and suits small reports only.
     """
     lines = report.where(~is_marker())
-    ordered = lines.orderBy(*REPORT_ORDER).select(report_text().alias("value"))
+    ordered = (lines if presorted else lines.orderBy(*REPORT_ORDER)).select(report_text().alias("value"))
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.write.mode("overwrite").option("maxRecordsPerFile", MAX_LINES_PER_FILE).text(path)

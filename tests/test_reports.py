@@ -110,3 +110,22 @@ def test_an_empty_report_writes_no_lines(spark, scratch):
     write_report(empty, f"{scratch}/empty")
     assert rows_of(read_report_lines(spark, f"{scratch}/empty")) == []
     assert rows_of(numbered_report(empty)) == []
+
+
+def test_runner_output_is_in_byte_order_across_part_files(spark, data_dir, scratch):
+    out = f"{scratch}/wc"
+    table = f"{data_dir}/sf0.001/corpus_lines.parquet"
+    # Keep every range partition so that the report spans several part files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = run_report(spark, "word_count_with_average", table, out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = [n for n in sorted(os.listdir(out)) if n.startswith("part-")]
+    assert len(parts) > 1
+    text = b"".join(open(f"{out}/{n}", "rb").read() for n in parts).decode("utf-8")
+    lines = text.split("\n")[:-1]
+    assert len(lines) == written
+    keys = [line.rsplit("\t", 1)[0].encode("utf-8") for line in lines[:-1]]
+    assert keys == sorted(keys)
+    assert lines[-1].startswith("Average\t")
