@@ -18,15 +18,14 @@ from dataclasses import dataclass
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linetally.operators.reports import is_marker, malformed_count, sorted_checkpoint
 from linetally.plans import corpus, movies, readings, reviews, voters
 from linetally.plans.validation import validation_summary
-from linetally.session import checkpoint_dir, scratch_path
-from linetally.sources.landed import input_lines, landed_table
+from linetally.session import scratch_path
+from linetally.sources.landed import landed_table
+from linetally.sources.lines import INPUT_FORMATS, read_lines
 from linetally.sources.reports import REPORT_ORDER, write_report
-from linetally.sources.text_files import read_text_lines
 
 
 class JobFailed(RuntimeError):
@@ -73,17 +72,6 @@ def overlaps(a: str, b: str) -> bool:
     return pa == pb or pa.startswith(pb.rstrip("/") + "/") or pb.startswith(pa.rstrip("/") + "/")
 
 
-def read_input(spark: SparkSession, path: str, input_format: str) -> DataFrame:
-    """Clean lines from a landed Parquet table or from plain text files."""
-    if input_format == "landed":
-        return input_lines(spark.read.parquet(path))
-    if input_format == "text":
-        return read_text_lines(spark, path).select(
-            "file_path", F.lit(None).cast("long").alias("byte_offset"), "line"
-        )
-    raise JobFailed(f"unknown input format {input_format!r}")
-
-
 def run_report(
     spark: SparkSession, job_name: str, input_path: str, output_path: str, input_format: str = "landed"
 ) -> int:
@@ -94,8 +82,9 @@ def run_report(
     rejects_path = f"{output_path.rstrip('/')}_rejects"
     if overlaps(input_path, output_path) or overlaps(input_path, rejects_path):
         raise JobFailed("the output path overlaps the input path")
-    lines = read_input(spark, input_path, input_format)
-    checkpoint_dir(spark)
+    if input_format not in INPUT_FORMATS:
+        raise JobFailed(f"unknown input format {input_format!r}")
+    lines = read_lines(spark, input_path, input_format)
     report = sorted_checkpoint(job.report(lines), REPORT_ORDER)
     malformed = malformed_count(report)
     if job.strict and malformed:

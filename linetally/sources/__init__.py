@@ -9,6 +9,7 @@ from linetally.sources.landed import (
     read_landed,
     visible_file,
 )
+from linetally.sources.lines import read_lines
 from linetally.sources.reports import read_report_lines, report_text, write_report
 from linetally.sources.text_files import read_text_lines
 
@@ -19,6 +20,7 @@ __all__ = [
     "input_lines",
     "landed_table",
     "read_landed",
+    "read_lines",
     "read_report_lines",
     "read_text_lines",
     "report_text",
