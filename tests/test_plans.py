@@ -96,3 +96,9 @@ def test_quarantine_filters_run_before_the_shuffle(spark, tables):
     plan = final_plan(readings.rejects(lines(spark, tables, readings.TABLE)))
     below = _below_first_exchange(plan)
     assert "RLIKE" in below.upper()
+
+
+def test_token_counts_combine_before_their_shuffle(spark, tables):
+    plan = final_plan(corpus.token_counts(lines(spark, tables, corpus.TABLE)))
+    below = plan[plan.index("Exchange hashpartitioning(token") :]
+    assert "partial_count" in below.split("Exchange hashpartitioning(file_path")[0]
