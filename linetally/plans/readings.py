@@ -100,6 +100,16 @@ def reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects(reading_input(spark, tables_dir))
 
 
+def reading_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed reading lines per file and reason, to find the stations that write bad data.
+
+    The quarantine filter runs before the deduplication shuffle, so only
+    rejects are shuffled; counts are combined map-side per file.
+    """
+    bad = rejects(reading_input(spark, tables_dir))
+    return bad.groupBy("file_path", "reason").agg(F.count(F.lit(1)).cast("long").alias("lines"))
+
+
 def reading_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings per year text, to show how the readings spread over years."""
     return count_by_key(readings(reading_input(spark, tables_dir)), "year")
@@ -150,3 +160,8 @@ SELECT year AS key, min(t::INTEGER)::INTEGER AS value FROM parsed WHERE ok GROUP
 TYPED_TEMPERATURES_SQL = f"""WITH {_PARSED}
 SELECT file_path, byte_offset, year, CASE WHEN ok THEN t::INTEGER END AS temperature
 FROM parsed WHERE nf >= 2"""
+
+READING_REJECTS_BY_REASON_SQL = f"""WITH {_PARSED}
+SELECT file_path, CASE WHEN nf < 2 THEN '{TOO_FEW_FIELDS}' ELSE '{BAD_INTEGER}' END AS reason,
+       count(*)::BIGINT AS lines
+FROM parsed WHERE NOT ok GROUP BY ALL"""

@@ -29,6 +29,7 @@ PAIRS = [
     (readings.min_temperature_by_year_lenient, readings.MIN_TEMPERATURE_LENIENT_SQL),
     (readings.reading_rejects, readings.READING_REJECTS_SQL),
     (readings.reading_counts_by_year, readings.READING_COUNTS_SQL),
+    (readings.reading_rejects_by_reason, readings.READING_REJECTS_BY_REASON_SQL),
     (readings.min_temperature_table, readings.MIN_TEMPERATURE_TABLE_SQL),
     (voters.female_voter_count, voters.FEMALE_STRICT_SQL),
     (voters.female_voter_count_lenient, voters.FEMALE_LENIENT_SQL),
