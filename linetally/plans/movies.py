@@ -67,6 +67,9 @@ FOOTERS = (
 # A key containing all of these is left out of the details.
 HIDDEN_TERMS = ("Documentary", "Missing", "Drama_Romance")
 
+# A title's year: four digits in parentheses at its end, spaces after them allowed.
+TITLE_YEAR_REGEX = r"\((\d{4})\)\s*$"
+
 
 def movie_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return input_lines(read_landed(spark, tables_dir, TABLE))
@@ -257,6 +260,20 @@ def movie_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags(movie_input(spark, tables_dir))
 
 
+def movie_tags_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag counts per title year, to see which years feed the report's tallies.
+
+    ``year`` is the title's trailing ``(YYYY)``, or empty when the title has
+    none. Counts combine map-side, so a hot year or tag adds one row per task.
+    """
+    rows = movies(movie_input(spark, tables_dir))
+    year = F.regexp_extract(F.col("title"), TITLE_YEAR_REGEX, 1).alias("year")
+    tagged = rows.select(year, F.explode(F.array(*[F.when(p, k) for p, k in rules()])).alias("tag"))
+    return tagged.where(F.col("tag").isNotNull()).groupBy("year", "tag").agg(
+        F.count(F.lit(1)).cast("long").alias("value")
+    )
+
+
 def movie_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``title : genres`` for every well-formed line."""
     rows = composite_key(movies(movie_input(spark, tables_dir)), ["title", "genres"], KEY_SEPARATOR)
@@ -354,3 +371,10 @@ SELECT file_path, byte_offset, title, genres FROM movies
 WHERE contains(genres, 'Documentary') AND contains(title, '1995')"""
 
 MISSING_GENRES_LINES_SQL = f"WITH {_MOVIES} SELECT file_path, byte_offset, title FROM movies WHERE genres = ''"
+
+MOVIE_TAGS_BY_YEAR_SQL = f"""WITH {_TAGS}, years AS (
+    SELECT file_path, byte_offset, coalesce(regexp_extract(title, '\\((\\d{{4}})\\)\\s*$', 1), '') AS year
+    FROM movies
+)
+SELECT y.year, t.tag, count(*)::BIGINT AS value
+FROM tags t JOIN years y USING (file_path, byte_offset) GROUP BY y.year, t.tag"""

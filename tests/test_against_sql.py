@@ -61,6 +61,7 @@ PAIRS = [
     (movies.visible_tag_counts, movies.VISIBLE_TAG_COUNTS_SQL),
     (movies.missing_footer_value, movies.MISSING_FOOTER_SQL),
     (movies.movie_tags, movies.MOVIE_TAGS_SQL),
+    (movies.movie_tags_by_year, movies.MOVIE_TAGS_BY_YEAR_SQL),
     (movies.movie_keys, movies.MOVIE_KEYS_SQL),
     (movies.documentaries_1995_lines, movies.DOCUMENTARIES_1995_LINES_SQL),
     (movies.missing_genres_lines, movies.MISSING_GENRES_LINES_SQL),
