@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: spark-submit's")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--validate", action="store_true", help="summarize the landed tables in INPUT")
+    parser.add_argument("--single-file", action="store_true", help="write the report as one file")
     args = parser.parse_args(argv)
     if args.validate:
         args.job, args.input, args.output = "validate", args.job, args.input
@@ -41,7 +42,8 @@ def main(argv: list[str] | None = None) -> int:
             for row in summary.orderBy("table").collect():
                 print(f"{row.table}\t{row.lines}\t{row.malformed}")
             return 0
-        written = run_report(spark, args.job, args.input, args.output, "text" if args.text else "landed")
+        input_format = "text" if args.text else "landed"
+        written = run_report(spark, args.job, args.input, args.output, input_format, args.single_file)
     except JobFailed as failure:
         print(f"linetally: {failure}", file=sys.stderr)
         return 1

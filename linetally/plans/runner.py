@@ -73,9 +73,17 @@ def overlaps(a: str, b: str) -> bool:
 
 
 def run_report(
-    spark: SparkSession, job_name: str, input_path: str, output_path: str, input_format: str = "landed"
+    spark: SparkSession,
+    job_name: str,
+    input_path: str,
+    output_path: str,
+    input_format: str = "landed",
+    single_file: bool = False,
 ) -> int:
-    """Runs one job; returns the number of report lines written or raises ``JobFailed``."""
+    """Runs one job; returns the number of report lines written or raises ``JobFailed``.
+
+    ``single_file`` writes the report as one part file, for small reports.
+    """
     job = JOBS.get(job_name)
     if job is None:
         raise JobFailed(f"unknown job {job_name!r}; choose one of {', '.join(sorted(JOBS))}")
@@ -89,7 +97,7 @@ def run_report(
     malformed = malformed_count(report)
     if job.strict and malformed:
         raise JobFailed(f"{job_name}: the input has {malformed} malformed lines; nothing was written")
-    write_report(report, output_path, presorted=True)
+    write_report(report, output_path, single_file=single_file, presorted=True)
     if job.rejects is not None and not job.strict:
         job.rejects(lines).write.mode("overwrite").parquet(rejects_path)
     return report.where(~is_marker()).count()

@@ -129,3 +129,18 @@ def test_runner_output_is_in_byte_order_across_part_files(spark, data_dir, scrat
     keys = [line.rsplit("\t", 1)[0].encode("utf-8") for line in lines[:-1]]
     assert keys == sorted(keys)
     assert lines[-1].startswith("Average\t")
+
+
+def test_runner_can_write_one_file(spark, data_dir, scratch):
+    out = f"{scratch}/one"
+    table = f"{data_dir}/sf0.001/corpus_lines.parquet"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = run_report(spark, "word_count", table, out, single_file=True)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = [n for n in os.listdir(out) if n.startswith("part-")]
+    assert len(parts) == 1
+    lines = open(f"{out}/{parts[0]}", encoding="utf-8").read().split("\n")[:-1]
+    keys = [line.rsplit("\t", 1)[0].encode("utf-8") for line in lines]
+    assert len(lines) == written and keys == sorted(keys)
