@@ -20,10 +20,10 @@ from linetally.functions import field, has_fields
 from linetally.operators.aggregates import count_by_key, distinct_key_count
 from linetally.operators.quarantine import quarantine
 from linetally.operators.sketches import approx_distinct
-from linetally.operators.reports import append_summary, details, footer, numbered_report
+from linetally.operators.reports import append_summary, details, footer, numbered_report, sorted_checkpoint
 from linetally.plans.sql import fields_cte
 from linetally.sources.landed import input_lines, read_landed
-from linetally.sources.reports import read_report_lines, write_report
+from linetally.sources.reports import REPORT_ORDER, read_report_lines, write_report
 from linetally.session import scratch_path
 
 TABLE = "review_lines"
@@ -104,7 +104,8 @@ def review_report_round_trip(spark: SparkSession, tables_dir: str, output: str |
     ``output`` defaults to a new folder under the shared checkpoint folder.
     """
     target = output or scratch_path(spark, "review-report")
-    write_report(review_count_report(review_input(spark, tables_dir)), target)
+    report = sorted_checkpoint(review_count_report(review_input(spark, tables_dir)), REPORT_ORDER)
+    write_report(report, target, presorted=True)
     return read_report_lines(spark, target)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from linetally.operators.reports import append_summary, details, footer, number_rows, numbered_report
 from linetally.plans.runner import JobFailed, overlaps, run_report
 from linetally.sources.reports import read_report_lines, write_report
@@ -144,3 +146,16 @@ def test_runner_can_write_one_file(spark, data_dir, scratch):
     lines = open(f"{out}/{parts[0]}", encoding="utf-8").read().split("\n")[:-1]
     keys = [line.rsplit("\t", 1)[0].encode("utf-8") for line in lines]
     assert len(lines) == written and keys == sorted(keys)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 3), st.text(alphabet="ab\u00e9Z9", max_size=3)), max_size=60),
+    st.integers(1, 9),
+)
+def test_number_rows_follows_a_sort_of_the_rows(spark, rows, partitions):
+    df = spark.createDataFrame(rows, "section INT, key STRING").repartition(partitions)
+    got = sorted(rows_of(number_rows(df, ["section", "key"])))
+    ordered = sorted(rows, key=lambda r: (r[0], r[1].encode("utf-8")))
+    assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
+    assert [(s, k) for _, s, k in got] == ordered
