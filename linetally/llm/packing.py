@@ -30,6 +30,8 @@ GROUPS = 24
 SMALL_SHARE = 8
 LANES = 64
 CACHED_WORDS = 1_000_000
+WORDS_AT_ONCE = 500
+TEXTS_AT_ONCE = 500
 VOCABULARY_FILE = "word_bpe_49k.json"
 PIECES = "id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
 Run = tuple[int, int, int, int, int]
@@ -49,25 +51,46 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        found = spaced(text).split(" ")
-        new = set(found).difference(self.known)
-        if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {}
-                new = set(found)
-            self._learn([(word, *_parts(word)) for word in new])
-        return b"".join(map(self.known.__getitem__, found))
-
-    def _learn(self, new: list[tuple[str, str, str]]) -> None:
-        parts = list({part for _, *both in new for part in both}.difference(self.known))
-        coded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False) if parts else ()
-        for part, found in zip(parts, coded):
+        tokens = self.tokenizer.get_vocab()
+        self.word_end = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        self.word_end[[k for token, k in tokens.items() if token.endswith("</w>")]] = True
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        found = [spaced(text).split(" ") for text in texts]
+        distinct = set().union(*found)
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        self._learn(distinct.difference(self.known))
+        return (b"".join(map(self.known.__getitem__, words)) for words in found)
+
+    def _learn(self, new: set[str]) -> None:
+        composed = [word for word in new if not (word.isalpha() and word.islower())]
+        parts = new.difference(composed).union(*map(_parts, composed)).difference(self.known)
+        letters = [part for part in parts if part.isalpha()]
+        together = [letters[at:at + WORDS_AT_ONCE] for at in range(0, len(letters), WORDS_AT_ONCE)]
+        joined = self.tokenizer.encode_batch_fast([" ".join(words) for words in together], add_special_tokens=False)
+        for words, coded in zip(together, joined):
+            parts.difference_update(self._learn_letters(words, coded.ids))
+        others = list(parts)
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, stem, mark in new:
+        for word in composed:
+            stem, mark = _parts(word)
             self.known[word] = self.known[stem] + self.known[mark]
 
+    def _learn_letters(self, parts: list[str], found: list[int]) -> list[str]:
+        """Cuts the ids of words encoded as one text after each word's last token.
+
+        Returns the words learnt: all, or none if the tokenizer sees other word ends.
+        """
+        ids = np.array(found, dtype="<u4")
+        ends = (4 * np.flatnonzero(self.word_end[ids]) + 4).tolist()
+        if len(ends) != len(parts):
+            return []
+        coded = ids.tobytes()
+        self.known.update((part, coded[start:end]) for part, start, end in zip(parts, [0, *ends], ends))
+        return parts
+
 
 def _parts(word: str) -> tuple[str, str]:
     """A word as stem and final mark, if the tokenizer splits it there, with plain letters in lower case."""
@@ -81,11 +104,14 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_json: str, capacity: in
     end = np.array([END_TOKEN], dtype="<u4").tobytes()
     for batch in batches:
         rows = []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = encoder.encode(text.as_py() or "") + end
-            for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[at:at + 4 * capacity]
-                rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part)))
+        for first in range(0, len(batch), TEXTS_AT_ONCE):
+            part = batch.slice(first, TEXTS_AT_ONCE)
+            texts = [text or "" for text in part.column(1).to_pylist()]
+            for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
+                ids += end
+                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
+                    piece = ids[at:at + 4 * capacity]
+                    rows.append((doc, k, at // 4, len(piece) // 4, zlib.crc32(piece)))
         kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
