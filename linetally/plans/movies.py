@@ -104,6 +104,10 @@ def is_missing(genres: Column) -> Column:
     return genres == ""
 
 
+# What the five rules look for, in their order.
+RULE_NAMES = ("comedy", "documentary in 1995", "gold", "drama and romance", "missing genres")
+
+
 def rules() -> list[tuple[Column, Column]]:
     """The five (predicate, key) rules of the report, in their order."""
     title, genres = F.col("title"), F.col("genres")
@@ -261,14 +265,15 @@ def movie_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_tags_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tag counts per title year, to see which years feed the report's tallies.
+    """How many lines meet each of the report's five rules per title year, to see which years feed its tallies.
 
     ``year`` is the title's trailing ``(YYYY)``, or empty when the title has
-    none. Counts combine map-side, so a hot year or tag adds one row per task.
+    none. Counts combine map-side, so a hot year adds one row per task.
     """
     rows = movies(movie_input(spark, tables_dir))
     year = F.regexp_extract(F.col("title"), TITLE_YEAR_REGEX, 1).alias("year")
-    tagged = rows.select(year, F.explode(F.array(*[F.when(p, k) for p, k in rules()])).alias("tag"))
+    met = [F.when(rule, F.lit(name)) for name, (rule, _) in zip(RULE_NAMES, rules(), strict=True)]
+    tagged = rows.select(year, F.explode(F.array(*met)).alias("tag"))
     return tagged.where(F.col("tag").isNotNull()).groupBy("year", "tag").agg(
         F.count(F.lit(1)).cast("long").alias("value")
     )
@@ -372,9 +377,13 @@ WHERE contains(genres, 'Documentary') AND contains(title, '1995')"""
 
 MISSING_GENRES_LINES_SQL = f"WITH {_MOVIES} SELECT file_path, byte_offset, title FROM movies WHERE genres = ''"
 
-MOVIE_TAGS_BY_YEAR_SQL = f"""WITH {_TAGS}, years AS (
-    SELECT file_path, byte_offset, coalesce(regexp_extract(title, '\\((\\d{{4}})\\)\\s*$', 1), '') AS year
+MOVIE_TAGS_BY_YEAR_SQL = f"""WITH {_MOVIES}, met AS (
+    SELECT coalesce(regexp_extract(title, '\\((\\d{{4}})\\)\\s*$', 1), '') AS year, unnest([
+        CASE WHEN contains(genres, 'Comedy') THEN 'comedy' END,
+        CASE WHEN contains(genres, 'Documentary') AND contains(title, '1995') THEN 'documentary in 1995' END,
+        CASE WHEN contains(title, 'Gold') THEN 'gold' END,
+        CASE WHEN contains(genres, 'Drama|Romance') THEN 'drama and romance' END,
+        CASE WHEN genres = '' THEN 'missing genres' END]) AS tag
     FROM movies
 )
-SELECT y.year, t.tag, count(*)::BIGINT AS value
-FROM tags t JOIN years y USING (file_path, byte_offset) GROUP BY y.year, t.tag"""
+SELECT year, tag, count(*)::BIGINT AS value FROM met WHERE tag IS NOT NULL GROUP BY year, tag"""

@@ -22,7 +22,7 @@ from linetally.operators.quarantine import quarantine
 from linetally.operators.sketches import approx_distinct
 from linetally.operators.reports import append_summary, details, footer, numbered_report, sorted_checkpoint
 from linetally.plans.sql import fields_cte
-from linetally.sources.landed import input_lines, read_landed
+from linetally.sources.landed import input_lines, landed_table, read_landed
 from linetally.sources.reports import REPORT_ORDER, read_report_lines, write_report
 from linetally.session import scratch_path
 
@@ -32,8 +32,8 @@ UNIQUE_LABEL = "Total unique reviews : "
 NO_FIELDS = "no_fields"
 
 
-def review_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return input_lines(read_landed(spark, tables_dir, TABLE))
+def review_input(spark: SparkSession, tables_dir: str, fields: int | None = None) -> DataFrame:
+    return input_lines(read_landed(spark, tables_dir, TABLE), fields)
 
 
 def review_ids(lines: DataFrame) -> DataFrame:
@@ -71,11 +71,11 @@ def review_count_report(lines: DataFrame) -> DataFrame:
 
 def review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict job: no rows at all when any line has no id field."""
-    return numbered_report(review_count_report(review_input(spark, tables_dir)), strict=True)
+    return numbered_report(review_count_report(review_input(spark, tables_dir, fields=1)), strict=True)
 
 
 def review_counts_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return numbered_report(review_count_report(review_input(spark, tables_dir)))
+    return numbered_report(review_count_report(review_input(spark, tables_dir, fields=1)))
 
 
 def review_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,18 +84,18 @@ def review_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact number of distinct ids."""
-    return distinct_key_count(review_ids(review_input(spark, tables_dir)), "review_id")
+    return distinct_key_count(review_ids(review_input(spark, tables_dir, fields=1)), "review_id")
 
 
 def repeated_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids on two or more lines, with their line counts."""
-    counts = count_by_key(review_ids(review_input(spark, tables_dir)), "review_id")
+    counts = count_by_key(review_ids(review_input(spark, tables_dir, fields=1)), "review_id")
     return counts.where(F.col("value") >= 2)
 
 
 def approx_distinct_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of the distinct ids, within about 1% and deterministic."""
-    return approx_distinct(review_ids(review_input(spark, tables_dir)), "review_id")
+    return approx_distinct(review_ids(review_input(spark, tables_dir, fields=1)), "review_id")
 
 
 def review_report_round_trip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -104,8 +104,8 @@ def review_report_round_trip(spark: SparkSession, tables_dir: str, output: str |
     ``output`` defaults to a new folder under the shared checkpoint folder.
     """
     target = output or scratch_path(spark, "review-report")
-    report = sorted_checkpoint(review_count_report(review_input(spark, tables_dir)), REPORT_ORDER)
-    write_report(report, target, presorted=True)
+    report = sorted_checkpoint(review_count_report(review_input(spark, tables_dir, fields=1)), REPORT_ORDER)
+    write_report(report, target, presorted=True, inputs=[landed_table(tables_dir, TABLE)])
     return read_report_lines(spark, target)
 
 

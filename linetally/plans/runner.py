@@ -3,8 +3,8 @@
 Each job reads its input as lines, skipping hidden files, and writes its
 report as ``key TAB value`` text lines, replacing earlier output. The report,
 with its count of malformed lines, is computed in one pass and checkpointed
-to the shared folder; a strict job with malformed lines then fails without
-writing anything. Lenient jobs write their quarantine table next to the
+to the shared folder; a strict job with malformed lines then fails and leaves an
+empty output folder. Lenient jobs write their quarantine table next to the
 report, in ``<output>_rejects``. An output path that overlaps the input is
 refused. The report order is total, so a rerun after a stop writes the same
 output.
@@ -12,10 +12,8 @@ output.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +23,7 @@ from linetally.plans.validation import validation_summary
 from linetally.session import scratch_path
 from linetally.sources.landed import landed_table
 from linetally.sources.lines import INPUT_FORMATS, read_lines
+from linetally.sources.paths import overlaps
 from linetally.sources.reports import REPORT_ORDER, write_report
 
 
@@ -57,19 +56,9 @@ JOBS: dict[str, ReportJob] = {
 }
 
 
-def _normalized(path: str) -> tuple[str, str]:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return "file", os.path.realpath(parsed.path if parsed.scheme else path)
-    return f"{parsed.scheme}://{parsed.netloc}", os.path.normpath(parsed.path)
-
-
-def overlaps(a: str, b: str) -> bool:
-    """True when one path is the other or lies inside it."""
-    (fs_a, pa), (fs_b, pb) = _normalized(a), _normalized(b)
-    if fs_a != fs_b:
-        return False
-    return pa == pb or pa.startswith(pb.rstrip("/") + "/") or pb.startswith(pa.rstrip("/") + "/")
+def _clear(spark: SparkSession, output_path: str) -> None:
+    """Leaves no line of an earlier report in the output folder, where it could be taken for this run's."""
+    spark.createDataFrame([], "value STRING").write.mode("overwrite").text(output_path)
 
 
 def run_report(
@@ -88,7 +77,7 @@ def run_report(
     if job is None:
         raise JobFailed(f"unknown job {job_name!r}; choose one of {', '.join(sorted(JOBS))}")
     rejects_path = f"{output_path.rstrip('/')}_rejects"
-    if overlaps(input_path, output_path) or overlaps(input_path, rejects_path):
+    if overlaps(spark, input_path, output_path) or overlaps(spark, input_path, rejects_path):
         raise JobFailed("the output path overlaps the input path")
     if input_format not in INPUT_FORMATS:
         raise JobFailed(f"unknown input format {input_format!r}")
@@ -96,8 +85,9 @@ def run_report(
     report = sorted_checkpoint(job.report(lines), REPORT_ORDER)
     malformed = malformed_count(report)
     if job.strict and malformed:
-        raise JobFailed(f"{job_name}: the input has {malformed} malformed lines; nothing was written")
-    write_report(report, output_path, single_file=single_file, presorted=True)
+        _clear(spark, output_path)
+        raise JobFailed(f"{job_name}: the input has {malformed} malformed lines; no report was written")
+    write_report(report, output_path, single_file=single_file, presorted=True, inputs=[input_path])
     if job.rejects is not None and not job.strict:
         job.rejects(lines).write.mode("overwrite").parquet(rejects_path)
     return report.where(~is_marker()).count()
@@ -105,7 +95,7 @@ def run_report(
 
 def write_validation_summary(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
     """Writes the lines and malformed lines of every input table as Parquet and returns them."""
-    if overlaps(tables_dir, output_path):
+    if overlaps(spark, tables_dir, output_path):
         raise JobFailed("the output path overlaps the input path")
     validation_summary(spark, tables_dir).coalesce(1).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)

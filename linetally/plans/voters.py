@@ -30,8 +30,8 @@ FEMALE_LABEL = "Total female voters : "
 TOO_FEW_FIELDS = "too_few_fields"
 
 
-def voter_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return input_lines(read_landed(spark, tables_dir, TABLE))
+def voter_input(spark: SparkSession, tables_dir: str, fields: int | None = None) -> DataFrame:
+    return input_lines(read_landed(spark, tables_dir, TABLE), fields)
 
 
 def voters(lines: DataFrame) -> DataFrame:
@@ -72,11 +72,11 @@ def female_voter_report(lines: DataFrame) -> DataFrame:
 
 def female_voter_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict job: no rows at all when any line is too short."""
-    return footer_only_report(female_voter_report(voter_input(spark, tables_dir)), strict=True)
+    return footer_only_report(female_voter_report(voter_input(spark, tables_dir, fields=MIN_FIELDS)), strict=True)
 
 
 def female_voter_count_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return footer_only_report(female_voter_report(voter_input(spark, tables_dir)))
+    return footer_only_report(female_voter_report(voter_input(spark, tables_dir, fields=MIN_FIELDS)))
 
 
 def voter_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,12 +85,12 @@ def voter_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per exact gender text, including those the female count discards."""
-    return count_by_key(voters(voter_input(spark, tables_dir)), "gender")
+    return count_by_key(voters(voter_input(spark, tables_dir, fields=MIN_FIELDS)), "gender")
 
 
 def male_voter_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose gender is exactly ``Male``."""
-    return count_where(voters(voter_input(spark, tables_dir)), F.col("gender") == MALE)
+    return count_where(voters(voter_input(spark, tables_dir, fields=MIN_FIELDS)), F.col("gender") == MALE)
 
 
 def gender_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,7 +55,17 @@ def clean_line(line: Column | str = "line", byte_offset: Column | str = "byte_of
     return F.when(no_bom.endswith("\r"), F.substr(no_bom, F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
-def input_lines(landed: DataFrame) -> DataFrame:
+def leading_fields(line: Column, fields: int) -> Column:
+    """The line's first comma-separated fields, with one more in place of all others that aren't empty.
+
+    Its first ``fields`` fields, and whether it has that many, are those of the whole line.
+    """
+    kept = F.substring_index(line, ",", fields)
+    rest = F.rtrim(F.substr(line, F.length(kept) + 1), F.lit(","))
+    return F.when(rest == "", F.substr(line, F.lit(1), F.length(kept) + 1)).otherwise(F.concat(kept, F.lit(",+")))
+
+
+def input_lines(landed: DataFrame, fields: int | None = None) -> DataFrame:
     """Distinct visible, non-lost lines with their text cleaned.
 
     Columns: ``file_path``, ``byte_offset``, ``line``. Copies agree in every
@@ -63,7 +73,9 @@ def input_lines(landed: DataFrame) -> DataFrame:
     as a hash aggregate with a map-side partial step: copies that share a scan
     task collapse before the shuffle, so even a line landed a million times
     sends at most one row per task to the reducer that owns it. The byte
-    offset in the key spreads a hot file evenly over the reducers.
+    offset in the key spreads a hot file evenly over the reducers. Jobs that need only the first
+    ``fields`` fields ask for them, so that long lines stay out of the shuffle.
     """
-    kept = landed.where(F.col("line").isNotNull() & visible_file()).select(*LINE_KEY, "line")
-    return kept.distinct().select(*LINE_KEY, clean_line().alias("line"))
+    kept = landed.where(F.col("line").isNotNull() & visible_file())
+    line = clean_line() if fields is None else leading_fields(clean_line(), fields)
+    return kept.select(*LINE_KEY, line.alias("line")).distinct()

@@ -1,23 +1,22 @@
 """Keep stored tables current by merging each day's newly landed lines.
 
 Landed rows are batched by the UTC date of ``ingested_at``; rows without a
-landing time form one last batch named ``undated``. A run merges every batch
-not yet recorded in the store, in one Spark job: the pending rows are
-selected, each line is kept once, the deltas are aggregated and combined with
-the stored table, and all their batch names are recorded with the new
-version. Copies of a landed line agree in every column, ``ingested_at``
-included, so they always fall in the same batch and count once overall.
+landing time form one last batch named ``undated``. A batch is pending while more rows
+of it have landed than its last merge saw. Of pending batches only the lines that no earlier
+merge counted are merged, so rows that land late on a merged date count, and a line
+counts once however many batches have a copy of it.
 """
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators.joins import broadcast_if_small
 from linetally.plans import corpus, readings, reviews, sql, voters
 from linetally.session import scratch_path
-from linetally.sources.landed import input_lines, read_landed
+from linetally.sources.landed import LINE_KEY, input_lines, read_landed
 from linetally.streaming.incremental import (
     FEMALE_VOTERS,
     MIN_TEMPERATURES,
@@ -37,39 +36,43 @@ def batch_name(ingested_at: Column | str = "ingested_at") -> Column:
     return F.coalesce(day.cast("string"), F.lit(UNDATED))
 
 
-def pending_batches(landed: DataFrame, store: KeyValueStore) -> tuple[DataFrame, list[str]]:
-    """Landed rows of batches the store has not merged, and those batch names.
+def pending_batches(landed: DataFrame, store: KeyValueStore) -> dict[str, int]:
+    """Landed rows of each batch that has grown since its last merge, in date order with ``undated`` last.
 
-    Merged batches are removed with an anti-join on the commit table (one row
-    per merged day, broadcast while small). Only the names of the new days
-    reach the driver, one per landing day.
+    Reads only ``ingested_at``; one row per landing day reaches the driver.
     """
-    done = store.commits().select(F.col("batch").alias("_batch")).distinct()
-    tagged = landed.withColumn("_batch", batch_name())
-    pending = tagged.join(broadcast_if_small(done, done.count()), "_batch", "left_anti")
-    names = [r[0] for r in pending.select("_batch").distinct().collect()]
-    return pending.drop("_batch"), sorted(n for n in names if n != UNDATED) + (
-        [UNDATED] if UNDATED in names else []
-    )
+    seen = {r.batch: r.rows for r in store.commits().groupBy("batch").agg(F.max("landed").alias("rows")).collect()}
+    now = landed.groupBy(batch_name().alias("batch")).agg(F.count("*").alias("rows")).collect()
+    grown = {r.batch: r.rows for r in now if r.rows != seen.get(r.batch)}
+    return {name: grown[name] for name in sorted(grown, key=lambda name: (name == UNDATED, name))}
+
+
+def rows_of_batches(landed: DataFrame, names: list[str]) -> DataFrame:
+    """Rows of the named batches, by a range of landing times that the Parquet scan can use."""
+    time, days = F.col("ingested_at"), [date.fromisoformat(name) for name in names if name != UNDATED]
+    inside = time.isNull() if UNDATED in names else F.lit(False)
+    if days:
+        first = datetime(days[0].year, days[0].month, days[0].day, tzinfo=timezone.utc)
+        end = datetime(days[-1].year, days[-1].month, days[-1].day, tzinfo=timezone.utc) + timedelta(days=1)
+        inside = inside | ((time >= F.lit(first)) & (time < F.lit(end)))
+    return landed.where(inside).where(batch_name().isin(names))
 
 
 def merge_new_batches(landed: DataFrame, store: KeyValueStore, spec: Incremental, per_batch: bool = False) -> int:
     """Merges all pending batches of ``landed`` into ``store``; returns the version.
 
-    By default the pending batches go in as one commit, one Spark job however
-    many days are pending. With ``per_batch`` each day is merged and
-    committed on its own, in date order with the undated batch last, as a
-    daily schedule would; the stored table ends the same either way.
+    A catch-up merges in date order in up to three commits: all days but the last, the last
+    day, and the undated rows. With ``per_batch`` each day is a commit of its own; the stored
+    table ends the same either way.
     """
-    pending, names = pending_batches(landed, store)
-    if not names:
-        return store.latest_version()
-    groups = [[name] for name in names] if per_batch else [names]
-    for group in groups:
-        rows = pending.where(batch_name().isin(group)) if per_batch else pending
-        lines = input_lines(rows)
-        rejects = spec.rejects(lines) if spec.rejects else None
-        store.merge(spec.deltas(lines), group, rejects)
+    grown = pending_batches(landed, store)
+    days = [name for name in grown if name != UNDATED]
+    groups = [[day] for day in days] if per_batch else [days[:-1], days[-1:]]
+    for group in [*groups, [name for name in grown if name == UNDATED]]:
+        if group:
+            lines = input_lines(rows_of_batches(landed, group)).join(store.merged_lines(), list(LINE_KEY), "left_anti")
+            rejects = spec.rejects(lines) if spec.rejects else None
+            store.merge(spec.deltas(lines), group, rejects, lines, {name: grown[name] for name in group})
     return store.latest_version()
 
 

@@ -2,13 +2,17 @@
 
 Layout under the table folder:
 
-* ``data/version=<v>/``: the full table after commit ``v`` (Parquet);
+* ``data/version=<v>/``: what commit ``v`` added, or the full table at every
+  ``COMPACT_EVERY``-th commit (Parquet);
+* ``lines/version=<v>/``: keys of the lines that commit ``v`` counted, if the
+  caller gives them;
 * ``rejects/version=<v>/``: lines the merge of commit ``v`` set aside;
-* ``commits/``: one row per merged batch with the version that holds it.
+* ``commits/``: one row per merged batch with the version that holds it and the
+  number of rows that had landed.
 
-A merge reads the latest committed version, combines it with the deltas
-(``sum`` or ``min`` per key, one shuffle), writes the next version and only
-then records its batches. A run stopped before the record leaves no batch
+A merge writes its deltas as the next version and only then records its batches;
+reading combines the versions since the last full one (``sum`` or ``min`` per
+key, one shuffle). A run stopped before the record leaves no batch
 half merged: the next run rewrites that version from scratch. A batch
 already recorded is skipped, so merging it again changes nothing. Older
 versions stay readable. A store has one writer at a time: the daily job or
@@ -25,7 +29,12 @@ from pyspark.sql import functions as F
 
 COMBINERS = {"sum": F.sum, "min": F.min}
 
-COMMIT_SCHEMA = "batch STRING, version INT"
+COMMIT_SCHEMA = "batch STRING, version INT, landed BIGINT"
+
+LINE_SCHEMA = "file_path STRING, byte_offset BIGINT"
+
+# Every so many commits the full table is written anew, so that reading stays cheap.
+COMPACT_EVERY = 20
 
 
 class KeyValueStore:
@@ -43,7 +52,9 @@ class KeyValueStore:
         """One row per merged batch: ``batch`` and the ``version`` holding it."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/commits")
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _state(self, batches: Iterable[str]) -> tuple[int, set[str]]:
@@ -68,34 +79,57 @@ class KeyValueStore:
         v = self.latest_version() if version is None else version
         if v == 0:
             return self.spark.createDataFrame([], f"key STRING, value {self.value_type}")
-        return self.spark.read.parquet(f"{self.path}/data/version={v}").select("key", "value")
+        full = max(v - v % COMPACT_EVERY, 1)
+        parts = self.spark.read.parquet(*(f"{self.path}/data/version={n}" for n in range(full, v + 1)))
+        return self._combined(parts.select("key", "value")) if v > full else parts.select("key", "value")
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(COMBINERS[self.combine]("value").cast(self.value_type).alias("value"))
+
+    def merged_lines(self) -> DataFrame:
+        """``file_path`` and ``byte_offset`` of the lines that committed merges have counted."""
+        versions = [r[0] for r in self.commits().where("landed IS NOT NULL").select("version").distinct().collect()]
+        if not versions:
+            return self.spark.createDataFrame([], LINE_SCHEMA)
+        return self.spark.read.schema(LINE_SCHEMA).parquet(*(f"{self.path}/lines/version={v}" for v in sorted(versions)))
 
     def rejects(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.path}/rejects")
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def merge(self, deltas: DataFrame, batches: Iterable[str], rejects: DataFrame | None = None) -> int:
+    def merge(
+        self,
+        deltas: DataFrame,
+        batches: Iterable[str],
+        rejects: DataFrame | None = None,
+        lines: DataFrame | None = None,
+        landed: dict[str, int] | None = None,
+    ) -> int:
         """Merges ``deltas`` (``key``, ``value``) for ``batches`` not merged yet.
 
         Returns the version now holding them. Batches already committed are
         skipped as a whole; callers pass the deltas of the new batches only.
+        With ``lines``, the keys of the lines behind the deltas, and ``landed``, the rows
+        of each batch, a batch may grow: it is merged again, and callers leave
+        out the lines that ``merged_lines`` has.
         """
         latest, done = self._state(batches)
-        names = sorted(set(batches) - done)
+        names = sorted(set(batches) - (set() if landed else done))
         if not names:
             return latest
         version = latest + 1
-        combined = (
-            self.read(latest)
-            .unionByName(deltas.select("key", F.col("value").cast(self.value_type).alias("value")))
-            .groupBy("key")
-            .agg(COMBINERS[self.combine]("value").cast(self.value_type).alias("value"))
-        )
-        combined.write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
+        added = deltas.select("key", F.col("value").cast(self.value_type).alias("value"))
+        if version % COMPACT_EVERY == 0:
+            added = self._combined(self.read(latest).unionByName(added))
+        added.write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
+        if lines is not None:
+            lines.select("file_path", "byte_offset").write.mode("overwrite").parquet(f"{self.path}/lines/version={version}")
         if rejects is not None:
             rejects.write.mode("overwrite").parquet(f"{self.path}/rejects/version={version}")
-        record = self.spark.createDataFrame([(name, version) for name in names], COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(name, version, (landed or {}).get(name)) for name in names], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.path}/commits")
         return version

@@ -7,11 +7,13 @@ import os
 import shutil
 from datetime import datetime, timezone
 
+import pytest
+
 from linetally.plans import corpus
 from linetally.sources.landed import input_lines
 from linetally.streaming.daily_merge import batch_name, merge_new_batches
 from linetally.streaming.incremental import MIN_TEMPERATURES, WORD_COUNTS
-from linetally.streaming.store import KeyValueStore
+from linetally.streaming.store import COMPACT_EVERY, KeyValueStore
 from linetally.streaming.streams import run_stream, start_stream
 from tests.conftest import LANDED_SCHEMA, landed_rows, rows_of
 
@@ -44,7 +46,7 @@ def test_merge_is_idempotent_and_matches_the_batch_job(spark, scratch):
     v1 = merge_new_batches(first_day, store, WORD_COUNTS)
     assert sorted(rows_of(store.read())) == [("a", 1), ("b", 2), ("c", 1)]
     v2 = merge_new_batches(df, store, WORD_COUNTS)
-    assert v2 == v1 + 1
+    assert v2 == v1 + 2  # the second day, then the undated rows
     assert sorted(rows_of(store.read())) == expected_counts(spark, df)
     assert merge_new_batches(df, store, WORD_COUNTS) == v2
     assert store.committed(["2026-01-01", "2026-01-02", "undated", "2026-01-03"]) == {
@@ -54,6 +56,37 @@ def test_merge_is_idempotent_and_matches_the_batch_job(spark, scratch):
     }
 
 
+@pytest.mark.parametrize("spec,lines,late,expected", [
+    (WORD_COUNTS, ["a", "b"], ["a", "later"], [("a", 3), ("b", 1), ("later", 2)]),
+    (MIN_TEMPERATURES, ["1990,5", "1991,3"], ["1990,-2", "1992,8"], [("1990", -2), ("1991", 3), ("1992", 8)]),
+])
+def test_rows_that_land_late_on_a_merged_date_count(spark, scratch, spec, lines, late, expected):
+    store = KeyValueStore(spark, f"{scratch}/store", spec.combine)
+    rows = landed_rows(lines, "d/one.txt", DAY1)
+    merge_new_batches(spark.createDataFrame(rows, LANDED_SCHEMA), store, spec)
+    rows += landed_rows(late, "d/late.txt", DAY1) + landed_rows(late, "d/undated.txt", None)
+    rows.append((*rows[0][:3], DAY2))  # a copy of a merged line in another batch
+    df = spark.createDataFrame(rows, LANDED_SCHEMA)
+    version = merge_new_batches(df, store, spec)
+    assert sorted(rows_of(store.read())) == expected
+    assert merge_new_batches(df, store, spec) == version
+    rows += landed_rows(late[:1], "d/undated-too.txt", None)
+    merge_new_batches(spark.createDataFrame(rows, LANDED_SCHEMA), store, spec)
+    grown = [(k, v + (spec is WORD_COUNTS and k == late[0])) for k, v in expected]
+    assert sorted(rows_of(store.read())) == grown
+
+
+def test_compaction_keeps_the_table(spark, scratch):
+    store = KeyValueStore(spark, f"{scratch}/store", "sum")
+    for day in range(COMPACT_EVERY + 2):
+        store.merge(spark.createDataFrame([("a", 1), (f"k{day}", 1)], "key STRING, value BIGINT").coalesce(1), [f"day {day}"])
+        if day == COMPACT_EVERY - 2:  # a compaction stopped before it was recorded
+            spark.createDataFrame([("zzz", 9)], "key STRING, value BIGINT").write.parquet(f"{scratch}/store/data/version={day + 2}")
+    table = dict(rows_of(store.read()))
+    assert table.pop("a") == COMPACT_EVERY + 2
+    assert table == {f"k{day}": 1 for day in range(COMPACT_EVERY + 2)}
+
+
 def test_a_stopped_merge_is_redone(spark, scratch):
     df = spark.createDataFrame(text_rows(), LANDED_SCHEMA)
     store = KeyValueStore(spark, f"{scratch}/store", "sum")
@@ -110,7 +143,7 @@ def test_day_by_day_merges_end_in_the_same_table(spark, scratch):
     daily = KeyValueStore(spark, f"{scratch}/daily", "sum")
     assert merge_new_batches(df, daily, WORD_COUNTS, per_batch=True) == 3
     at_once = KeyValueStore(spark, f"{scratch}/at-once", "sum")
-    assert merge_new_batches(df, at_once, WORD_COUNTS) == 1
+    assert merge_new_batches(df, at_once, WORD_COUNTS) == 3
     assert sorted(rows_of(daily.read())) == sorted(rows_of(at_once.read())) == expected_counts(spark, df)
     versions = {r.batch: r.version for r in daily.commits().collect()}
     assert versions == {"2026-01-01": 1, "2026-01-02": 2, "undated": 3}

@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from linetally.operators.reports import append_summary, details, footer, number_rows, numbered_report
-from linetally.plans.runner import JobFailed, overlaps, run_report
+from linetally.plans.reviews import review_report_round_trip
+from linetally.plans.runner import JobFailed, run_report
+from linetally.sources.paths import overlaps
 from linetally.sources.reports import read_report_lines, write_report
 from tests.conftest import LANDED_SCHEMA, landed_rows, rows_of
 
@@ -49,13 +51,22 @@ def test_write_report_rejects_null_keys(spark, scratch):
         write_report(bad, f"{scratch}/bad")
 
 
-def test_overlap_detection():
-    assert overlaps("/data/in", "/data/in")
-    assert overlaps("/data/in", "/data/in/out")
-    assert overlaps("/data/in/x.parquet", "/data/in")
-    assert overlaps("file:///data/in", "/data/in/out")
-    assert not overlaps("/data/in", "/data/input")
-    assert not overlaps("hdfs://nn/data/in", "/data/in")
+def test_overlap_detection(spark, scratch):
+    os.makedirs(f"{scratch}/in/old")
+    for source, output in [
+        ("in", "in"), ("in", "in/out"), ("in/x.parquet", "in"), ("in/*", "in/old"), ("i*", "in/new"), ("in/*", "in/new"),
+    ]:
+        assert overlaps(spark, f"{scratch}/{source}", f"{scratch}/{output}")
+        assert overlaps(spark, f"file://{scratch}/{source}", f"{scratch}/{output}")
+    assert not overlaps(spark, f"{scratch}/in", f"{scratch}/input")
+
+
+def test_review_round_trip_refuses_its_input(spark, scratch):
+    path = f"{scratch}/review_lines.parquet"
+    spark.createDataFrame(landed_rows(["R1,I1,5,fine"], "reviews/a.csv"), LANDED_SCHEMA).write.parquet(path)
+    with pytest.raises(ValueError):
+        review_report_round_trip(spark, scratch, path)
+    assert spark.read.parquet(path).count() == 1
 
 
 def _table(spark, folder, lines):
@@ -75,7 +86,10 @@ def test_runner_writes_replaces_and_refuses(spark, scratch):
     bad = _table(spark, f"{scratch}/bad", ["1,Gold Rush (1995),"])
     with pytest.raises(JobFailed):
         run_report(spark, "movie_report", bad, f"{scratch}/never")
-    assert not os.path.exists(f"{scratch}/never")
+    assert read_report_lines(spark, f"{scratch}/never").count() == 0
+    with pytest.raises(JobFailed):
+        run_report(spark, "movie_report", bad, out)
+    assert read_report_lines(spark, out).count() == 0  # the earlier report is gone
     assert run_report(spark, "movie_report_lenient", bad, f"{scratch}/lenient") == 3
     assert spark.read.parquet(f"{scratch}/lenient_rejects").count() == 1
     with pytest.raises(JobFailed):
