@@ -1,8 +1,9 @@
 """Removes passages that repeat earlier text, found by winnowing over line hashes.
 
 A stretch begins at each line and ends where it holds ``LEAST_WORDS`` words. Of every
-``WINDOW`` stretches in a row the one with the smallest hash is a fingerprint, and so is every
-stretch of a single line. Equal fingerprints give the positions at which a text repeats an earlier one; the
+``window`` stretches in a row the one with the smallest hash is a fingerprint, and so is every
+stretch of a single line. A repeated run of just ``LEAST_WORDS`` words holds one stretch, so only a window of
+one surely finds it; wider ones save memory where longer runs are all that matters. Equal fingerprints give the positions at which a text repeats an earlier one; the
 match is extended line by line in both directions, and the later copy's lines go.
 
 Everything is DataFrame functions; beyond the text itself only hashes and positions move.
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from linetally.llm.tables import read_table, settled
 
 LEAST_WORDS = 50
-WINDOW = 3
+WINDOW = 1
 
 # Lines with a word: place in the text, hash without surrounding blanks, and words.
 LINES = r"""filter(transform(split(text, '\n'), (line, at) ->
-    struct(at, xxhash64(trim(' \t\r\f', line)) AS code, size(filter(split(line, '[ \t\r\f\x0B]+'), w -> w != '')) AS words)),
+    struct(at, xxhash64(trim(' \t\r\u000B\u000C', line)) AS code, size(filter(split(line, '[ \t\r\u000B\u000C]+'), w -> w != '')) AS words)),
     x -> x.words > 0)"""
 # The stretch of each line: hash, number of the first line, lines; NULL where the text ends too early.
 STRETCHES = """filter(transform(lines, (x, k) -> aggregate(slice(lines, k + 1, {least}),
@@ -37,7 +38,7 @@ def repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Earlier means a smaller id, or further up in the same text. Each removed line has an equal
     line before it, so the first copy of a passage always stays. A line of ``least_words`` words is always
-    found; a run of shorter lines surely if ``window`` stretches fit into it.
+    found; a run of shorter lines surely if ``window`` stretches begin and end in it.
     """
     lines = settled(
         df.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())

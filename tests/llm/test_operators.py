@@ -90,7 +90,39 @@ def test_line_dedup_keeps_the_first_copy(spark):
     run = "\n".join(" ".join(prose(k, 12)) for k in range(20, 30))
     rows = [(1, f"start\n{passage}\nend"), (2, f"{short}\n{passage}"), (3, f"{passage}\n{short}\n{passage}"), (4, f"x\n{run}"), (5, f"{run}\ny")]
     got = dict(line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).select("doc_id", "text").collect())
-    assert got == {1: rows[0][1], 2: short, 3: short, 4: rows[3][1], 5: "y"}
+    assert got == {1: rows[0][1], 2: short, 3: "", 4: rows[3][1], 5: "y"}
+
+
+def test_line_dedup_finds_every_repeated_stretch(spark):
+    """Removed lines cover each stretch that occurs earlier, and lie in runs of 50 words that occur earlier."""
+    rng = np.random.default_rng(3)
+    lines = [" ".join(prose(100 + k, int(rng.integers(1, 30)))) for k in range(12)]
+    texts = [[] for _ in range(60)]
+    for text in texts:
+        for _ in range(int(rng.integers(1, 5))):
+            first = int(rng.integers(0, 12))
+            text += lines[first:first + int(rng.integers(1, 8))]
+    places = [(n, k) for n, text in enumerate(texts) for k in range(len(text))]
+
+    def shared(a: tuple[int, int], b: tuple[int, int]) -> int:
+        (m, j), (n, k) = a, b
+        same = 0
+        while j + same < len(texts[m]) and k + same < len(texts[n]) and texts[m][j + same] == texts[n][k + same]:
+            same += 1
+        return same
+
+    surely, possibly = set(), set()
+    for a in places:
+        for b in places:
+            if a < b and (same := shared(a, b)):
+                n, k = b
+                upto = np.cumsum([len(line.split()) for line in texts[n][k:k + same]])
+                if upto[-1] >= 50:
+                    surely |= {(n, k + i) for i in range(int(np.searchsorted(upto, 50)) + 1)}
+                    possibly |= {(n, k + i) for i in range(same)}
+    df = spark.createDataFrame([(n, "\n".join(text)) for n, text in enumerate(texts)], "doc_id BIGINT, text STRING")
+    removed = {(row.id, k) for row in line_dedup.repeated_lines(df).collect() for k in row.places}
+    assert surely and surely <= removed <= possibly
 
 
 def test_line_dedup_on_odd_rows(odd, empty):
