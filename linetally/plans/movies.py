@@ -249,6 +249,24 @@ def genre_string_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_key(movies(movie_input(spark, tables_dir)), "genres")
 
 
+def genre_pairs(movie_rows: DataFrame) -> DataFrame:
+    """Lines that carry both of two genres, in whatever order they are listed.
+
+    Lines with the same genres are counted first, so pairs are made once per set of genres.
+    """
+    listed = F.array_distinct(F.filter(F.split("genres", r"\|"), lambda genre: genre != ""))
+    sets = movie_rows.groupBy(F.array_sort(listed).alias("listed")).agg(F.count("*").alias("movies"))
+    firsts = sets.select("listed", "movies", F.posexplode("listed").alias("at", "genre_a"))
+    after = F.slice("listed", F.col("at") + 2, F.size("listed"))
+    pairs = firsts.select("genre_a", F.explode(after).alias("genre_b"), "movies")
+    return pairs.groupBy("genre_a", "genre_b").agg(F.sum("movies").alias("movies"))
+
+
+def genre_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of the catalogue carry both of any two genres."""
+    return genre_pairs(movies(movie_input(spark, tables_dir)))
+
+
 def visible_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag counts without keys containing all three tally words."""
     return exclude_contains_all(tag_counts(movie_input(spark, tables_dir)), "key", HIDDEN_TERMS)
@@ -363,6 +381,12 @@ SELECT title AS key, count(*)::BIGINT AS value FROM movies GROUP BY title HAVING
 
 GENRE_STRING_COUNTS_SQL = f"WITH {_MOVIES} SELECT genres AS key, count(*)::BIGINT AS value FROM movies GROUP BY genres"
 
+GENRE_PAIR_COUNTS_SQL = f"""WITH {_MOVIES}, listed AS (
+    SELECT DISTINCT file_path, byte_offset, unnest(string_split(genres, '|')) AS genre FROM movies
+)
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*)::BIGINT AS movies
+FROM listed a JOIN listed b USING (file_path, byte_offset) WHERE a.genre != '' AND a.genre < b.genre GROUP BY ALL"""
+
 VISIBLE_TAG_COUNTS_SQL = f"WITH {_TAGS} SELECT key, value FROM counts WHERE NOT {_HIDDEN}"
 
 MISSING_FOOTER_SQL = f"WITH {_TAGS} SELECT {_footer_sql('Missing')} AS value"

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from linetally.plans import corpus, movies, readings, reviews, validation, voters
+from linetally.plans import corpus, movies, readings, reviews, search_index, validation, voters
 from linetally.sources.landed import TABLES
 from linetally.streaming import daily_merge, streams
 
@@ -58,6 +58,8 @@ PAIRS = [
     (movies.movie_tally_summary, movies.MOVIE_TALLY_SUMMARY_SQL),
     (movies.title_listing_counts, movies.TITLE_LISTING_COUNTS_SQL),
     (movies.genre_string_counts, movies.GENRE_STRING_COUNTS_SQL),
+    (movies.genre_pair_counts, movies.GENRE_PAIR_COUNTS_SQL),
+    (search_index.corpus_search_index, search_index.SEARCH_INDEX_SQL),
     (movies.visible_tag_counts, movies.VISIBLE_TAG_COUNTS_SQL),
     (movies.missing_footer_value, movies.MISSING_FOOTER_SQL),
     (movies.movie_tags, movies.MOVIE_TAGS_SQL),

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from linetally.plans import movies, reviews, voters
+import math
+
+import pytest
+
+from linetally.plans import movies, reviews, search_index, voters
 from tests.conftest import landed_rows, rows_of, write_tables
 
 # Movie, voter and review lines made up for these tests.
@@ -28,3 +32,21 @@ def test_counts_need_only_leading_fields(spark, scratch):
     assert sorted(rows_of(reviews.repeated_review_ids(spark, scratch))) == [("", 2), ("R1", 2)]
     plan = voters.gender_counts(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
     assert "substring_index" in plan[plan.rindex("Aggregate"):]
+
+
+def test_genre_pairs_ignore_order_and_repeats(spark, scratch):
+    lines = ["1,A,Drama|Mystery|Romance", "2,B,Romance|Drama", "3,C,|Drama||Drama|", "4,D,drama|Drama", "5,E"]
+    write_tables(spark, scratch, {"movie_lines": landed_rows(lines, "movies/a.csv")})
+    assert sorted(rows_of(movies.genre_pair_counts(spark, scratch))) == [
+        ("Drama", "Mystery", 1), ("Drama", "Romance", 2), ("Drama", "drama", 1), ("Mystery", "Romance", 1)]
+
+
+def test_search_index_weights_and_search(spark, scratch):
+    rows = landed_rows(["cat dog", "cat cat"], "corpus/a.txt") + landed_rows(["cat"], "corpus/b.txt") + landed_rows([" "], "corpus/c.txt")
+    write_tables(spark, scratch, {"corpus_lines": rows})
+    entries = search_index.corpus_search_index(spark, scratch)
+    assert sorted(rows_of(entries)) == [
+        ("cat", "corpus/a.txt", 3, 2, 0.0), ("cat", "corpus/b.txt", 1, 2, 0.0),
+        ("dog", "corpus/a.txt", 1, 1, pytest.approx(math.log(2) / 4))]
+    search_index.write_index(entries, f"{scratch}/index")
+    assert [row.file_path for row in search_index.search(spark, f"{scratch}/index", "dog").collect()] == ["corpus/a.txt"]
