@@ -1,90 +1,111 @@
-"""Removes passages that repeat earlier text, found by winnowing over line hashes.
+"""Removes passages that repeat earlier text, wherever in a line they begin or end.
 
-A stretch begins at each line and ends where it holds ``LEAST_WORDS`` words. Of every
-``window`` stretches in a row the one with the smallest hash is a fingerprint, and so is every
-stretch of a single line. A repeated run of just ``LEAST_WORDS`` words holds one stretch, so only a window of
-one surely finds it; wider ones save memory where longer runs are all that matters. Equal fingerprints give the positions at which a text repeats an earlier one; the
-match is extended line by line in both directions, and the later copy's lines go.
+A passage repeats if ``LEAST_WORDS`` words in a row occur earlier; blanks and line breaks between
+them don't matter. Comparing every window of so many words would move all of the text's positions, so
+winnowing comes first: of every few positions in a row the one whose word has the smallest hash is
+marked, and equal windows have equal marks. Only windows around marks that occur more than once are
+hashed and compared, each with all others, so every repeated window is found.
 
 Everything is DataFrame functions; beyond the text itself only hashes and positions move.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.tables import read_table, settled
 
 LEAST_WORDS = 50
-WINDOW = 1
 
-# Lines with a word: place in the text, hash without surrounding blanks, and words.
-LINES = r"""filter(transform(split(text, '\n'), (line, at) ->
-    struct(at, xxhash64(trim(' \t\r\u000B\u000C', line)) AS code, size(filter(split(line, '[ \t\r\u000B\u000C]+'), w -> w != '')) AS words)),
-    x -> x.words > 0)"""
-# The stretch of each line: hash, number of the first line, lines; NULL where the text ends too early.
-STRETCHES = """filter(transform(lines, (x, k) -> aggregate(slice(lines, k + 1, {least}),
-    struct(0L AS code, k AS k, 0 AS words, 0 AS size),
-    (a, y) -> if(a.words >= {least}, a, struct(xxhash64(a.code, y.code) AS code, a.k AS k, a.words + y.words AS words, a.size + 1 AS size)),
-    a -> if(a.words >= {least}, struct(a.code AS code, a.k AS k, a.size AS size), NULL))), s -> s IS NOT NULL)"""
-FINGERPRINTS = """array_union(filter(stretches, s -> s.size = 1), if(size(stretches) = 0, stretches,
-    transform(sequence(1, greatest(size(stretches) - {window} + 1, 1)), j -> array_min(slice(stretches, j, {window})))))"""
+BLANKS = r" \t\r\n\u000B\u000C"
+HASHES = rf"transform(split(trim(BOTH '{BLANKS}' FROM text), '[{BLANKS}]+'), w -> xxhash64(w))"
+# Positions of the words with the smallest hashes, about one in six.
+LOW = "filter(if(size(hashes) < {least}, array(), sequence(0, size(hashes) - {words})), k -> get(hashes, k) < -6148914691236517205L)"
+# The nearest of three such words before and after with a smaller hash; of equal ones the first counts as smaller.
+BEFORE = " ".join(f"WHEN get(hashes, get(low, i - {n})) <= get(hashes, k) THEN get(low, i - {n})" for n in (1, 2, 3))
+AFTER = " ".join(f"WHEN get(hashes, get(low, i + {n})) < get(hashes, k) THEN get(low, i + {n})" for n in (1, 2, 3))
+# Drops words that are the smallest of no {span} positions in a row; where so many hold none, marks them all.
+MARKS = f"""concat(
+    filter(low, (k, i) -> coalesce(CASE {AFTER} END - CASE {BEFORE} END > {{span}}, true)),
+    flatten(transform(filter(transform(array_append(low, size(hashes) - {{words}} + 1), (k, i) -> struct(coalesce(get(low, i - 1), -1) AS after, k)),
+        x -> x.k - x.after > {{span}}), x -> sequence(x.after + 1, x.k - 1))))"""
+# Words from a mark on, or from a window's start on.
+CODE = "xxhash64(slice(hashes, k + 1, {words}))"
+# Pieces of a text, each a word and the blanks after it; blanks before the first word are a piece too, and lead is 1.
+PIECES = rf"split(text, '(?<=[{BLANKS}])(?=[^{BLANKS}])')"
+LEAD = rf"int(text RLIKE '^[{BLANKS}]')"
+# Text between the removed passages. A line keeps the words around a passage; a line left without words goes.
+KEPT = rf"""concat(
+    array_join(transform(transform(passages, (x, i) -> struct(
+            array_join(slice(pieces, if(i = 0, 1, lead + get(passages, i - 1).end + 1), x.first - if(i = 0, -lead, get(passages, i - 1).end)), '') AS before,
+            slice(pieces, lead + x.first + 1, x.end - x.first) AS gone,
+            lead + x.end = size(pieces) AS ends)),
+        x -> CASE
+            WHEN x.ends THEN concat(trim(TRAILING '{BLANKS}' FROM x.before), regexp_extract(element_at(x.gone, -1), '[{BLANKS}]*\\z', 0))
+            WHEN trim(TRAILING ' \t\r\u000B\u000C' FROM x.before) RLIKE '(^|\n)\\z' OR NOT exists(x.gone, w -> contains(w, '\n')) THEN x.before
+            ELSE concat(trim(TRAILING '{BLANKS}' FROM x.before), '\n') END), ''),
+    array_join(slice(pieces, lead + element_at(passages, -1).end + 1, size(pieces)), ''))"""
 
 
-def repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   least_words: int = LEAST_WORDS, window: int = WINDOW) -> DataFrame:
-    """Lines to remove: ``id`` and ``places``, the numbers of its lines (from 0) that repeat earlier text.
+def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                      least_words: int = LEAST_WORDS) -> DataFrame:
+    """Passages to remove: ``id`` and ``passages``, in order, each from word ``first`` up to before word ``end``.
 
-    Earlier means a smaller id, or further up in the same text. Each removed line has an equal
-    line before it, so the first copy of a passage always stays. A line of ``least_words`` words is always
-    found; a run of shorter lines surely if ``window`` stretches begin and end in it.
+    They hold exactly the words of all windows of ``least_words`` words that occur earlier, which means
+    in a text with a smaller id or further up in the same one. So the first copy of a passage always stays.
     """
-    lines = settled(
-        df.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
-        .select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-        .select("id", F.expr(LINES).alias("lines")).where("size(lines) > 0"))
+    span = max(least_words * 7 // 10, 1)  # positions of which one is marked
+    mark_words = least_words - span + 1
+    texts = df.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    hashed = texts.select("id", F.expr(HASHES).alias("hashes"))
+    sizes = {"least": least_words, "span": span, "words": mark_words}
     marks = (
-        lines.withColumn("stretches", F.expr(STRETCHES.format(least=least_words)))
-        .select("id", F.explode(F.expr(FINGERPRINTS.format(window=window))).alias("mark"))
-        .select("id", "mark.code", "mark.k")
+        hashed.select("id", "hashes", F.expr(LOW.format(**sizes)).alias("low"))
+        .select("id", F.explode_outer(F.expr(f"transform({MARKS.format(**sizes)}, k -> struct(k, {CODE.format(**sizes)} AS code))")).alias("mark"))
     )
-    firsts = marks.groupBy("code").agg(F.min(F.struct("id", "k")).alias("first"), F.max(F.struct("id", "k")).alias("last"))
-    matches = (
-        marks.join(firsts.where("first != last").select("code", "first"), "code")
-        .where("struct(id, k) != first")
-        .select("id", F.col("first.id").alias("from_id"), (F.col("k") - F.col("first.k")).alias("shift")).distinct()
+    marks = settled(marks.where("mark IS NOT NULL").select("id", "mark.k", "mark.code"))
+    repeated = marks.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
+    near_marks = marks.join(repeated, "code").groupBy("id").agg(F.sort_array(F.collect_set("k")).alias("marks"))
+    starts = (
+        f"array_distinct(flatten(transform(marks, k -> sequence(greatest(k - {span - 1}, 0), least(k, size(hashes) - {least_words})))))")
+    windows = (
+        texts.join(near_marks, "id").select("id", "marks", F.expr(HASHES).alias("hashes"))
+        .select("id", F.expr(f"sort_array(transform({starts}, k -> struct({CODE.format(words=least_words)} AS code, k)))").alias("windows"))
+        .select("id", F.explode_outer(F.expr(
+            "transform(windows, (x, i) -> struct(x.code, x.k, coalesce(x.code = get(windows, i - 1).code, false) AS again))")).alias("window"))
     )
-    rows = lines.select("id", F.posexplode("lines").alias("k", "line")).select("id", "k", "line.at", "line.code", "line.words")
-    sources = rows.select(F.col("id").alias("from_id"), F.col("k").alias("from_k"), F.col("code").alias("from_code"))
-    equal = (
-        rows.join(matches, "id").withColumn("from_k", F.col("k") - F.col("shift"))
-        .join(sources, ["from_id", "from_k"]).where("code = from_code")
-    )
-    diagonal = Window.partitionBy("id", "from_id", "shift")
-    runs = equal.withColumn("run", F.col("k") - F.row_number().over(diagonal.orderBy("k")))
-    held = F.sum("words").over(Window.partitionBy("id", "from_id", "shift", "run"))
-    return runs.withColumn("held", held).where(F.col("held") >= least_words).groupBy("id").agg(F.collect_set("at").alias("places"))
+    windows = settled(windows.where("window IS NOT NULL").select("id", "window.*"))
+    # Further copies within a text are known by now, so texts compare just the first.
+    firsts = windows.where("NOT again").groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    later = windows.where("NOT again").join(firsts.select("code", "first"), "code").where("id > first").select("id", "k")
+    later = later.union(windows.where("again").select("id", "k"))
+    edges = (
+        f"zip_with(filter(starts, (x, k) -> k = 0 OR x - get(starts, k - 1) > {least_words}),"
+        f" filter(starts, (x, k) -> k = size(starts) - 1 OR get(starts, k + 1) - x > {least_words}),"
+        f" (first, last) -> struct(first, last + {least_words} AS end))")
+    return later.groupBy("id").agg(F.sort_array(F.collect_set("k")).alias("starts")).select("id", F.expr(edges).alias("passages"))
 
 
 def without_repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", **limits: int) -> DataFrame:
-    """The rows with their text rid of repeated passages, and ``n_removed``, the number of lines removed.
+    """The rows with their text rid of repeated passages, and ``n_removed``, the number of words removed.
 
     All columns stay; an earlier column ``n_removed`` is replaced. NULL and empty texts and rows without an id are
     left alone. Rows that share an id must be equal and are treated alike. A very long text is one row throughout.
     """
-    found = repeated_lines(df, id_column, text_column, **limits)
-    found = found.select(F.struct("id", "places").alias("found"))
+    found = repeated_passages(df, id_column, text_column, **limits).withColumnRenamed("id", "found_id")
     rows = df.select(F.struct("*").alias("row"))
-    places = F.col("found.places")
-    kept = F.array_join(F.filter(F.split(F.col(f"row.{text_column}"), "\n"), lambda line, at: ~F.array_contains(places, at)), "\n")
-    text = F.when(places.isNull(), F.col(f"row.{text_column}")).otherwise(kept)
-    joined = rows.join(found, F.col(f"row.{id_column}") == F.col("found.id"), "left")
+    joined = rows.join(found, F.col(f"row.{id_column}") == F.col("found_id"), "left").select(
+        "row", "passages", F.col(f"row.{text_column}").alias("text"))
+    cut = joined.select("*", F.expr(f"if(passages IS NULL, NULL, {PIECES})").alias("pieces"), F.expr(LEAD).alias("lead"))
+    text = F.expr(f"if(passages IS NULL, text, {KEPT})")
     columns = [(text if c == text_column else F.col("row").getField(c)).alias(c) for c in df.columns if c != "n_removed"]
-    return joined.select(*columns, F.coalesce(F.size("found.places"), F.lit(0)).cast("long").alias("n_removed"))
+    removed = F.expr("coalesce(aggregate(passages, 0L, (n, x) -> n + x.end - x.first), 0L)")
+    return cut.select(*columns, removed.alias("n_removed"))
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without passages of 50 words or more that an earlier document or line holds."""
+    """All documents without passages of 50 words or more that occur earlier."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(documents)

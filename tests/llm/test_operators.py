@@ -121,14 +121,55 @@ def test_line_dedup_finds_every_repeated_stretch(spark):
                     surely |= {(n, k + i) for i in range(int(np.searchsorted(upto, 50)) + 1)}
                     possibly |= {(n, k + i) for i in range(same)}
     df = spark.createDataFrame([(n, "\n".join(text)) for n, text in enumerate(texts)], "doc_id BIGINT, text STRING")
-    removed = {(row.id, k) for row in line_dedup.repeated_lines(df).collect() for k in row.places}
+    words = {row.id: {w for p in row.passages for w in range(p.first, p.end)} for row in line_dedup.repeated_passages(df).collect()}
+    removed = set()
+    for n, k in places:
+        first = sum(len(line.split()) for line in texts[n][:k])
+        if set(range(first, first + len(texts[n][k].split()))) <= words.get(n, set()):
+            removed.add((n, k))
     assert surely and surely <= removed <= possibly
 
 
+def test_line_dedup_removes_all_repeated_windows(spark):
+    """Exactly the words of windows that occur earlier go, wherever lines break and whichever copy is the first."""
+    rng = random.Random(4)
+    sources = [prose(300 + k, 200) for k in range(4)] + [["same"] * 90, prose(310, 200, vocabulary=2)]
+    texts = []
+    for _ in range(80):
+        words = []
+        for _ in range(rng.randrange(1, 5)):
+            source, first = rng.choice(sources), rng.randrange(0, 150)
+            words += source[first:first + rng.choice([20, 49, 50, 51, 70, 120])] + prose(rng.randrange(10**6), rng.randrange(3))
+        texts.append(words)
+    seen, expected = set(), {}
+    for n, words in enumerate(texts):
+        for k in range(len(words) - 49):
+            window = tuple(words[k:k + 50])
+            if window in seen:
+                expected.setdefault(n, set()).update(range(k, k + 50))
+            seen.add(window)
+    df = spark.createDataFrame(
+        [(n, "".join(w + rng.choice([" ", " ", "  ", "\n", "\t"]) for w in words)) for n, words in enumerate(texts)], "doc_id BIGINT, text STRING")
+    found = {r.id: {w for p in r.passages for w in range(p.first, p.end)} for r in line_dedup.repeated_passages(df).collect()}
+    assert found == expected
+    for row in line_dedup.without_repeated_lines(df).collect():
+        gone = expected.get(row.doc_id, set())
+        assert row.text.split() == [w for k, w in enumerate(texts[row.doc_id]) if k not in gone] and row.n_removed == len(gone)
+
+
+def test_line_dedup_cuts_passages_out_of_lines(spark):
+    p = " ".join(prose(7, 60))
+    broken = p.replace(" ", "\n", 30)
+    texts = [p, f"a1 {p} b1\nc", f"a2\n{p} b2", f"a3 {p}\nb3", f" a4\n\n{p}\nb4\n", f"a5 {broken} b5", f"a6\n{p}\n", f"\n{p}\nb7 {p} c7"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = [r.text for r in line_dedup.without_repeated_lines(df).orderBy("doc_id").collect()]
+    assert found == [p, "a1 b1\nc", "a2\nb2", "a3\nb3", " a4\n\nb4\n", "a5\nb5", "a6\n", "\nb7 c7"]
+
+
 def test_line_dedup_on_odd_rows(odd, empty):
     found = line_dedup.without_repeated_lines(odd)
     assert found.count() == odd.count() and found.columns == [*odd.columns, "n_removed"]
-    assert found.where("n_removed > 0").count() == 0
+    assert [(r.doc_id, r.text, r.n_removed) for r in found.where("n_removed > 0").collect()] == [(9, "end", 30_000)]
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
