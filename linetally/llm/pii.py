@@ -45,9 +45,6 @@ PATTERN = re.compile(
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d))"
     rf"|(?P<name>\b(?:(?:{'|'.join(TITLES)})\.? {NAME}(?: {NAME})?|(?:{'|'.join(n for x in GIVEN_NAMES for n in x)}) {NAME}))"
 )
-HINT = re.compile(r"\d|@")
-NAME_HINT = re.compile(rf"\b(?:{'|'.join([*TITLES, *(n for x in GIVEN_NAMES for n in x)])})\b")
-
 HEX = ("0123456789abcdef",)
 
 
@@ -136,7 +133,7 @@ def _replaced(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.Reco
         out, counts = [], []
         for text in batch.column(1).to_pylist():
             n = 0
-            if text and (HINT.search(text) or NAME_HINT.search(text)):
+            if text:
                 text, n = PATTERN.subn(lambda m: surrogate(m.lastgroup, m[0], key), text)
             out.append(text)
             counts.append(n)

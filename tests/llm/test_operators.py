@@ -201,6 +201,13 @@ def test_surrogates_are_consistent_and_distinct(spark, odd):
     assert pii.replace_entities(odd, "key").where("n_replaced > 0").count() == 0
 
 
+def test_secrets_of_letters_only_are_replaced(spark):
+    # Made up for this test.
+    df = spark.createDataFrame([(1, "password=correcthorse")], "doc_id BIGINT, text STRING")
+    row = pii.replace_entities(df, "key").first()
+    assert row.n_replaced == 1 and row.text.startswith("password=") and "correcthorse" not in row.text
+
+
 def test_quality_measures_equal_brute_force(odd):
     for row in quality.quality_scores(odd.select("doc_id", "text"), quality.train([], [])).join(odd.distinct(), "doc_id").collect():
         words = WORD.findall(row.text or "")
