@@ -37,14 +37,30 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme"
 
 WORD = r"[^\W\d_]"
 NAME = rf"{WORD}[^\W\d_]+"
+# Words before a credential; bare ones are common in prose, so only an equals sign or a quote makes them one.
+PASSWORD = "[Pp](?:ass(?:word|wd|phrase)|wd|ASS(?:WORD|WD|PHRASE)|WD)"
+KEY = "[AaSsPp](?:pi|PI|ccess|CCESS|ecret|ECRET|rivate|RIVATE|uth|UTH)[ _-]?(?:[Kk]ey|KEY|[Tt]oken|TOKEN)"
+BARE = "[KkTtSs](?:ey|EY|oken|OKEN|ecret|ECRET)"
+VALUE = r"""[^\s"'`<>,;&]{%d,}[^\s"'`<>,;&.:!?)\]}]"""
+# A group is named after the kind of entity, with a form after an underscore where a kind has several. What stands before the
+# group stays. Alternatives begin with what rules out most places, since all texts are searched.
 PATTERN = re.compile(
-    r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})"
-    r"|(?P<secret>(?:(?<=password=)|(?<=token = \")|(?<=key=))[\w/+-]{8,}|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b)"
-    r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d))"
-    r"|(?P<card>(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-]))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d))"
-    rf"|(?P<name>\b(?:(?:{'|'.join(TITLES)})\.? {NAME}(?: {NAME})?|(?:{'|'.join(n for x in GIVEN_NAMES for n in x)}) {NAME}))"
+    r"(?P<email>(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})"
+    rf"""|{PASSWORD}["']?\s{{0,3}}[:=]\s{{0,3}}(?:"(?P<secret_double>[^"\n]{{4,}})"|'(?P<secret_single>[^'\n]{{4,}})'|(?P<secret_password>{VALUE % 3}))"""
+    rf"""|{KEY}["']?\s{{0,3}}[:=]\s{{0,3}}["']?(?P<secret_key>{VALUE % 7})"""
+    rf"""|{BARE}["']?\s{{0,3}}(?:=\s{{0,3}}["']?|:\s{{0,3}}["'])(?P<secret_bare>{VALUE % 7})"""
+    r"|(?=\d)(?:(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d))"
+    r"|(?P<card>(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])))"
+    r"|(?<!\w)(?:[Bb](?:earer|EARER)\s{1,3}(?P<secret_bearer>(?=[\w.~+/-]*[\d_~+/])[\w.~+/-]{7,}[\w~+/-]=*)"
+    r"|(?P<secret>A(?:KIA|SIA)[0-9A-Z]{16}\b)"
+    r"|[A-Z]{2}(?P<iban>\d{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)\b"
+    r"|(?P<ip_long>(?<!:)(?=[A-Fa-f:]*\d)(?:(?:[\dA-Fa-f]{1,4}:){7}[\dA-Fa-f]{1,4}|(?=[\dA-Fa-f:]*::)(?:[\dA-Fa-f]{0,4}:){2,7}[\dA-Fa-f]{1,4})(?![\w:]))"
+    r"|(?P<phone>(?<!\+)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d))"
+    r"|(?P<phone_abroad>(?<!\+)(?:\+|00)[1-9](?:[ ()./-]{0,3}\d){6,14}(?!\d))"
+    r"|(?P<phone_national>(?<![.,+/-])(?!\d{1,2}[./-]\d{1,2}[./-]\d{4}\b)\(?0[1-9](?:[ ()./-]{0,2}\d){7,9}(?!\d))"
+    rf"|(?P<name>(?:{'|'.join(TITLES)})\.? {NAME}(?: {NAME})?|(?:{'|'.join(n for x in GIVEN_NAMES for n in x)}) {NAME}))"
 )
+
 HEX = ("0123456789abcdef",)
 
 
@@ -88,6 +104,8 @@ def _card(text: str, key: bytes) -> str:
 
 
 def _ip(text: str, key: bytes) -> str:
+    if ":" in text:
+        return permute(text, key, "ip", HEX)
     parts = [int(x) for x in text.split(".")]
     if max(parts) > 255:
         return permute(text, key, "ip")
@@ -123,18 +141,28 @@ def _name(text: str, key: bytes) -> str:
 
 @lru_cache(maxsize=100_000)
 def surrogate(kind: str, text: str, key: bytes) -> str:
-    """The invented entity that stands for ``text``; kinds are the group names of ``PATTERN``."""
+    """The invented entity that stands for ``text``; kinds are those of ``PATTERN``."""
     special = {"card": _card, "ip": _ip, "email": _email, "secret": _secret, "name": _name}.get(kind)
     return special(text, key) if special else permute(text, key, kind)
 
 
+def _found(match: re.Match) -> tuple[str, str]:
+    """Kind and text of the entity in a match."""
+    return match.lastgroup.split("_")[0], match[match.lastgroup]
+
+
+def _with_surrogate(match: re.Match, key: bytes) -> str:
+    start, end = (x - match.start() for x in match.span(match.lastgroup))
+    return match[0][:start] + surrogate(*_found(match), key) + match[0][end:]
+
+
 def _replaced(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out, counts = [], []
         for text in batch.column(1).to_pylist():
             n = 0
             if text:
-                text, n = PATTERN.subn(lambda m: surrogate(m.lastgroup, m[0], key), text)
+                text, n = PATTERN.subn(lambda m: _with_surrogate(m, key), text)
             out.append(text)
             counts.append(n)
         yield pa.RecordBatch.from_arrays(
@@ -157,7 +185,7 @@ def replace_entities(
 
 def _entities(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = {(m.lastgroup, m[0]) for text in batch.column(0).to_pylist() if text for m in PATTERN.finditer(text)}
+        found = {_found(m) for text in batch.column(0).to_pylist() if text for m in PATTERN.finditer(text)}
         rows = [(kind, text, surrogate(kind, text, key)) for kind, text in sorted(found)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[k] for r in rows], pa.string()) for k in range(3)], names=["kind", "entity", "surrogate"])

@@ -208,6 +208,24 @@ def test_secrets_of_letters_only_are_replaced(spark):
     assert row.n_replaced == 1 and row.text.startswith("password=") and "correcthorse" not in row.text
 
 
+def test_entities_in_their_usual_forms_are_replaced(spark):
+    # Personal data and credentials made up for this test.
+    found = {
+        'token="abcdefgh12345678"': "abcdefgh12345678", "password: hunter2.": "hunter2", "PASSWORD = 'two words'": "two words",
+        '{"api_key": "q1w2e3r4t5"}': "q1w2e3r4t5", "Authorization: Bearer abc.def-123456": "abc.def-123456",
+        "call 06 12 34 56 78 now": "06 12 34 56 78", "call +49 30 1234567.": "+49 30 1234567", "(030) 12345678": "(030) 12345678",
+        "IBAN DE89 3704 0044 0532 0130 00 OK": "89 3704 0044 0532 0130 00", "GB29NWBK60161331926819": "29NWBK60161331926819",
+        "from 2001:db8::8a2e:370:7334 to": "2001:db8::8a2e:370:7334", "fe80:0:0:0:1:2:3:4": "fe80:0:0:0:1:2:3:4",
+    }
+    plain = ["on 01.02.2024 10:30", "at 12:30:45", "std::cout", "The key: understanding", "bearer understanding", "Version 2.0.1", "pages 100-200"]
+    df = spark.createDataFrame(list(enumerate([*found, *plain])), "doc_id BIGINT, text STRING")
+    rows = pii.replace_entities(df, "key").orderBy("doc_id").collect()
+    for row, (text, entity) in zip(rows, found.items()):
+        before, after = text.split(entity)
+        assert row.n_replaced == 1 and entity not in row.text and row.text.startswith(before) and row.text.endswith(after), text
+    assert [r.text for r in rows[len(found):]] == plain
+
+
 def test_quality_measures_equal_brute_force(odd):
     for row in quality.quality_scores(odd.select("doc_id", "text"), quality.train([], [])).join(odd.distinct(), "doc_id").collect():
         words = WORD.findall(row.text or "")
