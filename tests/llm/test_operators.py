@@ -166,6 +166,13 @@ def test_line_dedup_cuts_passages_out_of_lines(spark):
     assert found == [p, "a1 b1\nc", "a2\nb2", "a3\nb3", " a4\n\nb4\n", "a5\nb5", "a6\n", "\nb7 c7"]
 
 
+def test_line_dedup_follows_a_later_copy(spark):
+    """The end of a repeated passage goes too if only a later copy than the first continues with it."""
+    passage, end = " ".join(prose(8, 60)), " ".join(prose(9, 10))
+    df = spark.createDataFrame([(1, f"{passage}\nother"), (2, f"{passage}\n{end}"), (3, f"{passage}\n{end}")], "doc_id BIGINT, text STRING")
+    assert [r.text for r in line_dedup.without_repeated_lines(df).orderBy("doc_id").collect()] == [f"{passage}\nother", end, ""]
+
+
 def test_line_dedup_on_odd_rows(odd, empty):
     found = line_dedup.without_repeated_lines(odd)
     assert found.count() == odd.count() and found.columns == [*odd.columns, "n_removed"]
