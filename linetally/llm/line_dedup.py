@@ -3,8 +3,10 @@
 A passage repeats if ``LEAST_WORDS`` words in a row occur earlier; blanks and line breaks between
 them don't matter. Comparing every window of so many words would move all of the text's positions, so
 winnowing comes first: of every few positions in a row the one whose word has the smallest hash is
-marked, and equal windows have equal marks. Only windows around marks that occur more than once are
-hashed and compared, each with all others, so every repeated window is found.
+marked, and equal windows have equal marks. A mark carries one hash of its own words and one of all words that
+a window around it can hold. Where the latter occurred before, all windows around the mark repeat. Single
+windows are hashed and compared only around marks whose surroundings are new but whose own words are not, which is where
+repeated runs begin and end. So every repeated window is found.
 
 Everything is DataFrame functions; beyond the text itself only hashes and positions move.
 """
@@ -15,13 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.tables import read_table, settled
+from linetally.operators.joins import broadcast_if_small
 
 LEAST_WORDS = 50
 
 BLANKS = r" \t\r\n\u000B\u000C"
-HASHES = rf"transform(split(trim(BOTH '{BLANKS}' FROM text), '[{BLANKS}]+'), w -> xxhash64(w))"
-# Positions of the words with the smallest hashes, about one in six.
-LOW = "filter(if(size(hashes) < {least}, array(), sequence(0, size(hashes) - {words})), k -> get(hashes, k) < -6148914691236517205L)"
+# The text with spaces for all blanks, and its words; most texts have no blanks in a row, so that none need leaving out.
+SPACED = r"if(text RLIKE '[\t\r\u000B\u000C]', translate(text, '\t\r\n\u000B\u000C', '     '), replace(text, '\n', ' '))"
+WORDS = "if(contains(spaced, '  ') OR startswith(spaced, ' ') OR endswith(spaced, ' '), array_remove(split(spaced, ' '), ''), split(spaced, ' '))"
+# Short words are common ones, which would mark too many places; their hashes are never low.
+HASHES = f"transform({WORDS}, w -> if(octet_length(w) < 5, abs(xxhash64(w) div 2), xxhash64(w)))"
+# Positions of the words with low hashes, one in three of the longer words.
+LOW = "filter(if(size(hashes) < {least}, array(), sequence(0, size(hashes) - {words})), k -> get(hashes, k) < -3074457345618258603L)"
 # The nearest of three such words before and after with a smaller hash; of equal ones the first counts as smaller.
 BEFORE = " ".join(f"WHEN get(hashes, get(low, i - {n})) <= get(hashes, k) THEN get(low, i - {n})" for n in (1, 2, 3))
 AFTER = " ".join(f"WHEN get(hashes, get(low, i + {n})) < get(hashes, k) THEN get(low, i + {n})" for n in (1, 2, 3))
@@ -32,6 +39,9 @@ MARKS = f"""concat(
         x -> x.k - x.after > {{span}}), x -> sequence(x.after + 1, x.k - 1))))"""
 # Words from a mark on, or from a window's start on.
 CODE = "xxhash64(slice(hashes, k + 1, {words}))"
+# First and last start of the windows around a mark, and all words that these windows hold.
+FIRST, LAST = "greatest(k - {span} + 1, 0)", "least(k, size(hashes) - {least})"
+AROUND = f"xxhash64(slice(hashes, {FIRST} + 1, {LAST} + {{least}} - {FIRST}), k - {FIRST})"
 # Pieces of a text, each a word and the blanks after it; blanks before the first word are a piece too, and lead is 1.
 PIECES = rf"split(text, '(?<=[{BLANKS}])(?=[^{BLANKS}])')"
 LEAD = rf"int(text RLIKE '^[{BLANKS}]')"
@@ -56,22 +66,28 @@ def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str
     in a text with a smaller id or further up in the same one. So the first copy of a passage always stays.
     """
     span = max(least_words * 7 // 10, 1)  # positions of which one is marked
-    mark_words = least_words - span + 1
+    sizes = {"least": least_words, "span": span, "words": least_words - span + 1}
     texts = df.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    hashed = texts.select("id", F.expr(HASHES).alias("hashes"))
-    sizes = {"least": least_words, "span": span, "words": mark_words}
-    marks = (
-        hashed.select("id", "hashes", F.expr(LOW.format(**sizes)).alias("low"))
-        .select("id", F.explode_outer(F.expr(f"transform({MARKS.format(**sizes)}, k -> struct(k, {CODE.format(**sizes)} AS code))")).alias("mark"))
-    )
-    marks = settled(marks.where("mark IS NOT NULL").select("id", "mark.k", "mark.code"))
-    repeated = marks.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
-    near_marks = marks.join(repeated, "code").groupBy("id").agg(F.sort_array(F.collect_set("k")).alias("marks"))
-    starts = (
-        f"array_distinct(flatten(transform(marks, k -> sequence(greatest(k - {span - 1}, 0), least(k, size(hashes) - {least_words})))))")
+
+    def hashed(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select("id", *columns, F.expr(SPACED).alias("spaced")).select("id", *columns, F.expr(HASHES).alias("hashes"))
+
+    mark = f"struct(k, {LAST} AS last, {CODE} AS code, {AROUND} AS around)".format(**sizes)
+    marks = hashed(texts).select("id", "hashes", F.expr(LOW.format(**sizes)).alias("low")).select(
+        "id", F.explode_outer(F.expr(f"transform({MARKS.format(**sizes)}, k -> {mark})")).alias("mark"))
+    marks = settled(marks.where("mark IS NOT NULL").select("id", "mark.*"))
+    codes = marks.groupBy("code").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varied"))
+    marks = settled(marks.join(codes.where("n > 1").select("code", "varied"), "code"))
+    groups = marks.groupBy("code", "around", "varied").agg(F.min(F.struct("id", "k")).alias("first"), F.count("*").alias("n"))
+    again = marks.join(groups.where("n > 1").select("code", "around", "first"), ["code", "around"]).where("struct(id, k) > first")
+    again = again.select("id", F.expr(FIRST.format(**sizes)).alias("k"), "last")
+
+    # Surroundings that are new: their windows are compared one by one.
+    new = settled(groups.where("varied").groupBy("first.id").agg(F.sort_array(F.collect_set("first.k")).alias("marks")))
+    starts = f"array_distinct(flatten(transform(marks, k -> sequence({FIRST}, {LAST}))))".format(**sizes)
     windows = (
-        texts.join(near_marks, "id").select("id", "marks", F.expr(HASHES).alias("hashes"))
+        hashed(texts.join(broadcast_if_small(new, new.count()), "id"), "marks")
         .select("id", F.expr(f"sort_array(transform({starts}, k -> struct({CODE.format(words=least_words)} AS code, k)))").alias("windows"))
         .select("id", F.explode_outer(F.expr(
             "transform(windows, (x, i) -> struct(x.code, x.k, coalesce(x.code = get(windows, i - 1).code, false) AS again))")).alias("window"))
@@ -80,12 +96,15 @@ def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str
     # Further copies within a text are known by now, so texts compare just the first.
     firsts = windows.where("NOT again").groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     later = windows.where("NOT again").join(firsts.select("code", "first"), "code").where("id > first").select("id", "k")
-    later = later.union(windows.where("again").select("id", "k"))
+    later = later.union(windows.where("again").select("id", "k")).select("id", "k", F.col("k").alias("last"))
+
     edges = (
         f"zip_with(filter(starts, (x, k) -> k = 0 OR x - get(starts, k - 1) > {least_words}),"
         f" filter(starts, (x, k) -> k = size(starts) - 1 OR get(starts, k + 1) - x > {least_words}),"
         f" (first, last) -> struct(first, last + {least_words} AS end))")
-    return later.groupBy("id").agg(F.sort_array(F.collect_set("k")).alias("starts")).select("id", F.expr(edges).alias("passages"))
+    repeated = later.union(again).groupBy("id").agg(F.collect_set(F.struct("k", "last")).alias("runs"))
+    return repeated.select("id", F.expr("array_sort(array_distinct(flatten(transform(runs, x -> sequence(x.k, x.last)))))").alias("starts")).select(
+        "id", F.expr(edges).alias("passages"))
 
 
 def without_repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", **limits: int) -> DataFrame:
@@ -94,9 +113,9 @@ def without_repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column
     All columns stay; an earlier column ``n_removed`` is replaced. NULL and empty texts and rows without an id are
     left alone. Rows that share an id must be equal and are treated alike. A very long text is one row throughout.
     """
-    found = repeated_passages(df, id_column, text_column, **limits).withColumnRenamed("id", "found_id")
+    found = settled(repeated_passages(df, id_column, text_column, **limits).withColumnRenamed("id", "found_id"))
     rows = df.select(F.struct("*").alias("row"))
-    joined = rows.join(found, F.col(f"row.{id_column}") == F.col("found_id"), "left").select(
+    joined = rows.join(broadcast_if_small(found, found.count()), F.col(f"row.{id_column}") == F.col("found_id"), "left").select(
         "row", "passages", F.col(f"row.{text_column}").alias("text"))
     cut = joined.select("*", F.expr(f"if(passages IS NULL, NULL, {PIECES})").alias("pieces"), F.expr(LEAD).alias("lead"))
     text = F.expr(f"if(passages IS NULL, text, {KEPT})")
