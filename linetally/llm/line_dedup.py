@@ -27,16 +27,18 @@ SPACED = r"if(text RLIKE '[\t\r\u000B\u000C]', translate(text, '\t\r\n\u000B\u00
 WORDS = "if(contains(spaced, '  ') OR startswith(spaced, ' ') OR endswith(spaced, ' '), array_remove(split(spaced, ' '), ''), split(spaced, ' '))"
 # Short words are common ones, which would mark too many places; their hashes are never low.
 HASHES = f"transform({WORDS}, w -> if(octet_length(w) < 5, abs(xxhash64(w) div 2), xxhash64(w)))"
-# Positions of the words with low hashes, one in three of the longer words.
+# Positions of the words with low hashes, one in three of the longer words, and all positions between where more than {span} in a row hold none.
 LOW = "filter(if(size(hashes) < {least}, array(), sequence(0, size(hashes) - {words})), k -> get(hashes, k) < -3074457345618258603L)"
-# The nearest of three such words before and after with a smaller hash; of equal ones the first counts as smaller.
-BEFORE = " ".join(f"WHEN get(hashes, get(low, i - {n})) <= get(hashes, k) THEN get(low, i - {n})" for n in (1, 2, 3))
-AFTER = " ".join(f"WHEN get(hashes, get(low, i + {n})) < get(hashes, k) THEN get(low, i + {n})" for n in (1, 2, 3))
-# Drops words that are the smallest of no {span} positions in a row; where so many hold none, marks them all.
-MARKS = f"""concat(
-    filter(low, (k, i) -> coalesce(CASE {AFTER} END - CASE {BEFORE} END > {{span}}, true)),
-    flatten(transform(filter(transform(array_append(low, size(hashes) - {{words}} + 1), (k, i) -> struct(coalesce(get(low, i - 1), -1) AS after, k)),
-        x -> x.k - x.after > {{span}}), x -> sequence(x.after + 1, x.k - 1))))"""
+GAPS = """filter(transform(array_append(low, size(hashes) - {words} + 1), (k, i) -> struct(coalesce(get(low, i - 1), -1) AS after, k)), x -> x.k - x.after > {span})"""
+FILLED = "if(size(gaps) = 0, low, sort_array(concat(low, flatten(transform(gaps, x -> sequence(x.after + 1, x.k - 1))))))"
+# Low words first; then upper half of the hash of three words, so that a common word doesn't always win; then position; as one number.
+RANKED = """transform(low, k -> (xxhash64(slice(hashes, k + 1, least({words}, 3))) & 9223372032559808512L) | k
+    | if(get(hashes, k) < -3074457345618258603L, -9223372036854775807L - 1, 0L))"""
+PLACE = "({} & 4294967295L)"
+# Drops words that are the smallest of no {span} positions in a row, as both neighbours that are left are smaller and near.
+SMALLEST = f"""filter(low, (x, i) -> NOT coalesce(
+    get(low, i - 1) < x AND get(low, i + 1) < x AND {PLACE.format('get(low, i + 1)')} - {PLACE.format('get(low, i - 1)')} <= {{span}}, false))"""
+ROUNDS = 4  # further ones would drop few
 # Words from a mark on, or from a window's start on.
 CODE = "xxhash64(slice(hashes, k + 1, {words}))"
 # First and last start of the windows around a mark, and all words that these windows hold.
@@ -73,13 +75,23 @@ def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str
     def hashed(rows: DataFrame, *columns: str) -> DataFrame:
         return rows.select("id", *columns, F.expr(SPACED).alias("spaced")).select("id", *columns, F.expr(HASHES).alias("hashes"))
 
-    mark = f"struct(k, {LAST} AS last, {CODE} AS code, {AROUND} AS around)".format(**sizes)
-    marks = hashed(texts).select("id", "hashes", F.expr(LOW.format(**sizes)).alias("low")).select(
-        "id", F.explode_outer(F.expr(f"transform({MARKS.format(**sizes)}, k -> {mark})")).alias("mark"))
-    marks = settled(marks.where("mark IS NOT NULL").select("id", "mark.*"))
+    mark = f"struct(k, i, {LAST} AS last, {CODE} AS code, {AROUND} AS around)".format(**sizes)
+    marks = hashed(texts).select("id", "hashes", F.expr(LOW.format(**sizes)).alias("low"))
+    marks = marks.select("*", F.expr(GAPS.format(**sizes)).alias("gaps"))
+    for step in (FILLED, RANKED, *[SMALLEST] * ROUNDS):
+        marks = marks.select("id", "hashes", F.expr(step.format(**sizes)).alias("low"))
+    marks = marks.select("id", F.expr(f"transform(transform(low, x -> int({PLACE.format('x')})), (k, i) -> {mark})").alias("marks"))
+    # Within a run of one word, marks follow each other and are alike. The first stands for them all.
+    marks = marks.select("id", F.expr(
+        "filter(marks, (x, i) -> NOT coalesce(get(marks, i - 1).k = x.k - 1 AND get(marks, i - 1).around = x.around, false))").alias("heads"), F.size("marks").alias("n"))
+    marks = marks.select("id", F.explode_outer(F.expr("transform(heads, (x, i) -> struct(x, coalesce(get(heads, i + 1).i, n) - x.i - 1 AS more))")).alias("mark"))
+    marks = settled(marks.where("mark IS NOT NULL").select("id", "mark.x.k", "mark.x.last", "mark.x.code", "mark.x.around", "mark.more"))
+    runs = marks.where("more > 0").selectExpr("id", f"{FIRST.format(**sizes)} + 1 AS k", "last + more AS last")
+    # Aggregates are settled before they are joined, so that Spark can split the rows of a frequent passage.
     codes = marks.groupBy("code").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varied"))
-    marks = settled(marks.join(codes.where("n > 1").select("code", "varied"), "code"))
-    groups = marks.groupBy("code", "around", "varied").agg(F.min(F.struct("id", "k")).alias("first"), F.count("*").alias("n"))
+    codes = settled(codes.where("n > 1").select("code", "varied"))
+    marks = settled(marks.drop("more").join(broadcast_if_small(codes, codes.count()), "code"))
+    groups = settled(marks.groupBy("code", "around", "varied").agg(F.min(F.struct("id", "k")).alias("first"), F.count("*").alias("n")))
     again = marks.join(groups.where("n > 1").select("code", "around", "first"), ["code", "around"]).where("struct(id, k) > first")
     again = again.select("id", F.expr(FIRST.format(**sizes)).alias("k"), "last")
 
@@ -94,15 +106,16 @@ def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str
     )
     windows = settled(windows.where("window IS NOT NULL").select("id", "window.*"))
     # Further copies within a text are known by now, so texts compare just the first.
-    firsts = windows.where("NOT again").groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = windows.where("NOT again").join(firsts.select("code", "first"), "code").where("id > first").select("id", "k")
+    firsts = windows.where("NOT again").groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    firsts = settled(firsts.where("first < last").select("code", "first"))
+    later = windows.where("NOT again").join(broadcast_if_small(firsts, firsts.count()), "code").where("id > first").select("id", "k")
     later = later.union(windows.where("again").select("id", "k")).select("id", "k", F.col("k").alias("last"))
 
     edges = (
         f"zip_with(filter(starts, (x, k) -> k = 0 OR x - get(starts, k - 1) > {least_words}),"
         f" filter(starts, (x, k) -> k = size(starts) - 1 OR get(starts, k + 1) - x > {least_words}),"
         f" (first, last) -> struct(first, last + {least_words} AS end))")
-    repeated = later.union(again).groupBy("id").agg(F.collect_set(F.struct("k", "last")).alias("runs"))
+    repeated = later.union(again).union(runs).groupBy("id").agg(F.collect_set(F.struct("k", "last")).alias("runs"))
     return repeated.select("id", F.expr("array_sort(array_distinct(flatten(transform(runs, x -> sequence(x.k, x.last)))))").alias("starts")).select(
         "id", F.expr(edges).alias("passages"))
 
