@@ -25,15 +25,14 @@ BLANKS = r" \t\r\n\u000B\u000C"
 # The text with spaces for all blanks, and its words; most texts have no blanks in a row, so that none need leaving out.
 SPACED = r"if(text RLIKE '[\t\r\u000B\u000C]', translate(text, '\t\r\n\u000B\u000C', '     '), replace(text, '\n', ' '))"
 WORDS = "if(contains(spaced, '  ') OR startswith(spaced, ' ') OR endswith(spaced, ' '), array_remove(split(spaced, ' '), ''), split(spaced, ' '))"
-# Short words are common ones, which would mark too many places; their hashes are never low.
-HASHES = f"transform({WORDS}, w -> if(octet_length(w) < 5, abs(xxhash64(w) div 2), xxhash64(w)))"
-# Positions of the words with low hashes, one in three of the longer words, and all positions between where more than {span} in a row hold none.
-LOW = "filter(if(size(hashes) < {least}, array(), sequence(0, size(hashes) - {words})), k -> get(hashes, k) < -3074457345618258603L)"
+HASHES = f"transform({WORDS}, w -> xxhash64(w))"
+# Positions of the words with low hashes, one in six, and all positions between where more than {span} in a row hold none.
+LOW = "filter(if(size(hashes) < {least}, array(), sequence(0, size(hashes) - {words})), k -> get(hashes, k) < -6148914691236517205L)"
 GAPS = """filter(transform(array_append(low, size(hashes) - {words} + 1), (k, i) -> struct(coalesce(get(low, i - 1), -1) AS after, k)), x -> x.k - x.after > {span})"""
 FILLED = "if(size(gaps) = 0, low, sort_array(concat(low, flatten(transform(gaps, x -> sequence(x.after + 1, x.k - 1))))))"
 # Low words first; then upper half of the hash of three words, so that a common word doesn't always win; then position; as one number.
 RANKED = """transform(low, k -> (xxhash64(slice(hashes, k + 1, least({words}, 3))) & 9223372032559808512L) | k
-    | if(get(hashes, k) < -3074457345618258603L, -9223372036854775807L - 1, 0L))"""
+    | if(get(hashes, k) < -6148914691236517205L, -9223372036854775807L - 1, 0L))"""
 PLACE = "({} & 4294967295L)"
 # Drops words that are the smallest of no {span} positions in a row, as both neighbours that are left are smaller and near.
 SMALLEST = f"""filter(low, (x, i) -> NOT coalesce(
@@ -90,7 +89,7 @@ def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str
     # Aggregates are settled before they are joined, so that Spark can split the rows of a frequent passage.
     codes = marks.groupBy("code").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varied"))
     codes = settled(codes.where("n > 1").select("code", "varied"))
-    marks = settled(marks.drop("more").join(broadcast_if_small(codes, codes.count()), "code"))
+    marks = settled(marks.drop("more").join(codes, "code"))
     groups = settled(marks.groupBy("code", "around", "varied").agg(F.min(F.struct("id", "k")).alias("first"), F.count("*").alias("n")))
     again = marks.join(groups.where("n > 1").select("code", "around", "first"), ["code", "around"]).where("struct(id, k) > first")
     again = again.select("id", F.expr(FIRST.format(**sizes)).alias("k"), "last")
@@ -108,7 +107,7 @@ def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str
     # Further copies within a text are known by now, so texts compare just the first.
     firsts = windows.where("NOT again").groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     firsts = settled(firsts.where("first < last").select("code", "first"))
-    later = windows.where("NOT again").join(broadcast_if_small(firsts, firsts.count()), "code").where("id > first").select("id", "k")
+    later = windows.where("NOT again").join(firsts, "code").where("id > first").select("id", "k")
     later = later.union(windows.where("again").select("id", "k")).select("id", "k", F.col("k").alias("last"))
 
     edges = (
