@@ -12,13 +12,12 @@ pairs, final count. Only aggregated rows reach the report sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions import byte_length, tokens
 from linetally.operators.aggregates import (
     count_by_key,
-    count_where,
     distinct_key_count,
     divided_total,
     grand_total,
@@ -33,7 +32,7 @@ from linetally.operators.reports import (
 from linetally.operators.sketches import approx_distinct, frequent_items
 from linetally.operators.transforms import filter_min_bytes, tokenize
 from linetally.plans.sql import lines_cte, tokens_cte
-from linetally.sources.landed import input_lines, read_landed
+from linetally.sources.landed import input_lines, line_values, read_landed
 
 TABLE = "corpus_lines"
 
@@ -66,9 +65,20 @@ def token_counts(lines: DataFrame, min_bytes: int = 0) -> DataFrame:
     return count_by_key(toks, "token")
 
 
+def tokens_in_line(min_bytes: int = 0) -> Column:
+    """The number of tokens of at least ``min_bytes`` UTF-8 bytes in ``line``."""
+    found = tokens("line")
+    return F.size(F.filter(found, lambda token: byte_length(token) >= min_bytes) if min_bytes else found)
+
+
 def token_total(lines: DataFrame) -> DataFrame:
-    """One row: the number of token occurrences, 0 on empty input."""
-    return grand_total(lines.select(F.size(tokens("line")).alias("n")), "n")
+    """One row: the number of token occurrences in ``lines``, 0 on empty input."""
+    return grand_total(lines.select(tokens_in_line().alias("n")), "n")
+
+
+def corpus_token_total(spark: SparkSession, tables_dir: str, min_bytes: int = 0) -> DataFrame:
+    """One row: the number of token occurrences, 0 on empty input. Only counts per line are shuffled."""
+    return grand_total(line_values(read_landed(spark, tables_dir, TABLE), n=tokens_in_line(min_bytes)), "n")
 
 
 # Reports (section, key, value).
@@ -86,7 +96,7 @@ def word_count_with_average_report(lines: DataFrame, divisor: int = AVERAGE_DIVI
 
 def long_word_count_report(lines: DataFrame, min_bytes: int = LONG_WORD_BYTES) -> DataFrame:
     """One footer: tokens of at least ``min_bytes`` UTF-8 bytes, repeats included; no keyed shuffle."""
-    count = count_where(words(lines), byte_length("token") >= min_bytes)
+    count = grand_total(lines.select(tokens_in_line(min_bytes).alias("n")), "n")
     return append_summary(None, [footer(LONG_WORD_LABEL, count)])
 
 
@@ -113,7 +123,8 @@ def word_count_with_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def long_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return footer_only_report(long_word_count_report(corpus_lines(spark, tables_dir)))
+    count = corpus_token_total(spark, tables_dir, LONG_WORD_BYTES)
+    return footer_only_report(append_summary(None, [footer(LONG_WORD_LABEL, count)]))
 
 
 def append_long_word_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,12 +144,12 @@ def distinct_token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of token occurrences."""
-    return token_total(corpus_lines(spark, tables_dir))
+    return corpus_token_total(spark, tables_dir)
 
 
 def halved_token_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token total divided by 2, rounded down: the ``Average`` footer on its own."""
-    return divided_total(token_total(corpus_lines(spark, tables_dir)), "value", AVERAGE_DIVISOR)
+    return divided_total(corpus_token_total(spark, tables_dir), "value", AVERAGE_DIVISOR)
 
 
 def token_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions import field, has_fields
-from linetally.operators.aggregates import count_by_key, count_where, last_matching
+from linetally.operators.aggregates import count_by_key, count_where, last_matching, last_matching_value
 from linetally.operators.quarantine import quarantine
 from linetally.operators.reports import append_summary, details, numbered_report, summary_rows
 from linetally.operators.transforms import (
@@ -43,7 +43,7 @@ from linetally.operators.transforms import (
     tag_rows,
 )
 from linetally.plans.sql import fields_cte
-from linetally.sources.landed import input_lines, read_landed
+from linetally.sources.landed import input_lines, line_values, read_landed
 
 TABLE = "movie_lines"
 
@@ -174,14 +174,32 @@ def movie_fields_report(rows: DataFrame) -> DataFrame:
     return append_summary(details(shown), []).unionByName(footer_rows)
 
 
+def tally_rules(title: Column, genres: Column) -> dict[str, Column]:
+    """The three tallies, each with the condition under which a movie counts."""
+    return {
+        "documentaries_1995": is_documentary_1995(title, genres),
+        "missing_genres": is_missing(genres),
+        "drama_romance": is_drama_romance(genres),
+    }
+
+
 def tallies(movie_rows: DataFrame) -> DataFrame:
     """One row with the three true tallies, each 0 when nothing matches."""
-    title, genres = F.col("title"), F.col("genres")
-    return movie_rows.agg(
-        F.count_if(is_documentary_1995(title, genres)).cast("long").alias("documentaries_1995"),
-        F.count_if(is_missing(genres)).cast("long").alias("missing_genres"),
-        F.count_if(is_drama_romance(genres)).cast("long").alias("drama_romance"),
-    )
+    rules = tally_rules(F.col("title"), F.col("genres"))
+    return movie_rows.agg(*[F.count_if(rule).cast("long").alias(name) for name, rule in rules.items()])
+
+
+def tallied_lines(landed: DataFrame) -> DataFrame:
+    """Line keys and the three tallies' conditions, for lines that meet any; no text is shuffled."""
+    line = F.col("line")
+    rules = tally_rules(field(line, FIELDS["title"]), field(line, FIELDS["genres"]))
+    met = {name: has_fields(line, MIN_FIELDS) & rule for name, rule in rules.items()}
+    return line_values(landed, **met).where(" OR ".join(met))
+
+
+def tally(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One row, ``value``: the number of lines that meet the condition of one tally."""
+    return count_where(tallied_lines(read_landed(spark, tables_dir, TABLE)).where(name), F.col(name))
 
 
 # Queries over a folder of landed tables.
@@ -211,8 +229,7 @@ def comedy_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documentaries_1995(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = movies(movie_input(spark, tables_dir))
-    return count_where(rows, is_documentary_1995(F.col("title"), F.col("genres")))
+    return tally(spark, tables_dir, "documentaries_1995")
 
 
 def documentary_titles_1995(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,15 +244,16 @@ def gold_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drama_romance_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return count_where(movies(movie_input(spark, tables_dir)), is_drama_romance(F.col("genres")))
+    return tally(spark, tables_dir, "drama_romance")
 
 
 def missing_genres_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return count_where(movies(movie_input(spark, tables_dir)), is_missing(F.col("genres")))
+    return tally(spark, tables_dir, "missing_genres")
 
 
 def movie_tally_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tallies(movies(movie_input(spark, tables_dir)))
+    found = tallied_lines(read_landed(spark, tables_dir, TABLE))
+    return found.agg(*[F.count_if(name).cast("long").alias(name) for name in found.columns[2:]])
 
 
 def title_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,8 +292,7 @@ def visible_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_footer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The missing-genres footer on its own."""
-    counts = tag_counts(movie_input(spark, tables_dir))
-    return counts.agg(last_matching("key", "value", MISSING_TAG).alias("value"))
+    return last_matching_value(tag_counts(movie_input(spark, tables_dir)), MISSING_TAG)
 
 
 def movie_tags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from linetally.functions import field, has_fields, int32_or_null
 from linetally.operators.aggregates import count_by_key, min_by_key
 from linetally.operators.quarantine import quarantine
 from linetally.operators.reports import details, numbered_report
+from linetally.operators.transforms import extract_fields, require_int
 from linetally.plans.sql import fields_cte, int32_ok
 from linetally.sources.landed import input_lines, read_landed
 
@@ -122,11 +123,7 @@ def min_temperature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line with at least two fields, its temperature typed or NULL when invalid."""
-    return (
-        parse(reading_input(spark, tables_dir))
-        .where("has_year")
-        .select("file_path", "byte_offset", "year", "temperature")
-    )
+    return require_int(extract_fields(reading_input(spark, tables_dir), {"year": 0, "temperature": 1}), "temperature")
 
 
 # DuckDB reference SQL.

@@ -3,8 +3,8 @@
 Each job reads its input as lines, skipping hidden files, and writes its
 report as ``key TAB value`` text lines, replacing earlier output. The report,
 with its count of malformed lines, is computed in one pass and checkpointed
-to the shared folder; a strict job with malformed lines then fails and leaves an
-empty output folder. Lenient jobs write their quarantine table next to the
+to the shared folder; a strict job with malformed lines then fails and writes nothing:
+the output folder stays as it was, absent or with an earlier report. Lenient jobs write their quarantine table next to the
 report, in ``<output>_rejects``. An output path that overlaps the input is
 refused. The report order is total, so a rerun after a stop writes the same
 output.
@@ -56,11 +56,6 @@ JOBS: dict[str, ReportJob] = {
 }
 
 
-def _clear(spark: SparkSession, output_path: str) -> None:
-    """Leaves no line of an earlier report in the output folder, where it could be taken for this run's."""
-    spark.createDataFrame([], "value STRING").write.mode("overwrite").text(output_path)
-
-
 def run_report(
     spark: SparkSession,
     job_name: str,
@@ -85,7 +80,6 @@ def run_report(
     report = sorted_checkpoint(job.report(lines), REPORT_ORDER)
     malformed = malformed_count(report)
     if job.strict and malformed:
-        _clear(spark, output_path)
         raise JobFailed(f"{job_name}: the input has {malformed} malformed lines; no report was written")
     write_report(report, output_path, single_file=single_file, presorted=True, inputs=[input_path])
     if job.rejects is not None and not job.strict:

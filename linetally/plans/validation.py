@@ -2,7 +2,7 @@
 
 For each table: the number of input lines under the reading rules and the
 number of those lines its strict job fails on (0 for the corpus, whose jobs
-accept any line). Each table costs one scan and one global aggregate.
+accept any line). Each table costs one scan; its lines are shuffled as key and verdict.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions import field, has_fields, int32_or_null
+from linetally.functions import field, has_fields, is_int32_text
 from linetally.plans import movies, readings, reviews, voters
 from linetally.plans.sql import fields_cte, int32_ok, lines_cte
-from linetally.sources.landed import input_lines, read_landed
+from linetally.sources.landed import line_values, read_landed
 
 
 def malformed_rules() -> dict[str, Column]:
@@ -23,7 +23,7 @@ def malformed_rules() -> dict[str, Column]:
     line = F.col("line")
     return {
         "corpus_lines": F.lit(False),
-        readings.TABLE: ~has_fields(line, readings.MIN_FIELDS) | int32_or_null(field(line, 1)).isNull(),
+        readings.TABLE: ~has_fields(line, readings.MIN_FIELDS) | ~is_int32_text(field(line, 1)),
         voters.TABLE: ~has_fields(line, voters.MIN_FIELDS),
         reviews.TABLE: ~has_fields(line, 1),
         movies.TABLE: ~has_fields(line, movies.MIN_FIELDS),
@@ -33,10 +33,10 @@ def malformed_rules() -> dict[str, Column]:
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``table``, ``lines``, ``malformed``: always one row per table."""
     parts = [
-        input_lines(read_landed(spark, tables_dir, table)).agg(
+        line_values(read_landed(spark, tables_dir, table), bad=bad).agg(
             F.lit(table).alias("table"),
             F.count(F.lit(1)).cast("long").alias("lines"),
-            F.count_if(bad).cast("long").alias("malformed"),
+            F.count_if("bad").cast("long").alias("malformed"),
         )
         for table, bad in malformed_rules().items()
     ]
@@ -51,11 +51,11 @@ def validation_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     shuffle.
     """
     parts = [
-        input_lines(read_landed(spark, tables_dir, table))
+        line_values(read_landed(spark, tables_dir, table), bad=bad)
         .groupBy("file_path")
         .agg(
             F.count(F.lit(1)).cast("long").alias("lines"),
-            F.count_if(bad).cast("long").alias("malformed"),
+            F.count_if("bad").cast("long").alias("malformed"),
         )
         .select(F.lit(table).alias("table"), "file_path", "lines", "malformed")
         for table, bad in malformed_rules().items()

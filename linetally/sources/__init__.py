@@ -6,6 +6,7 @@ from linetally.sources.landed import (
     clean_line,
     input_lines,
     landed_table,
+    line_values,
     read_landed,
     visible_file,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "clean_line",
     "input_lines",
     "landed_table",
+    "line_values",
     "read_landed",
     "read_lines",
     "read_report_lines",

@@ -65,6 +65,17 @@ def leading_fields(line: Column, fields: int) -> Column:
     return F.when(rest == "", F.substr(line, F.lit(1), F.length(kept) + 1)).otherwise(F.concat(kept, F.lit(",+")))
 
 
+def line_values(landed: DataFrame, **values: Column) -> DataFrame:
+    """What ``values`` say of each input line's text, ``line``, with its ``file_path`` and ``byte_offset``.
+
+    Each line counts once, as in ``input_lines``, but copies are removed after the values are
+    worked out, so only these are shuffled and not the text.
+    """
+    kept = landed.where(F.col("line").isNotNull() & visible_file())
+    cleaned = kept.select(*LINE_KEY, clean_line().alias("line"))
+    return cleaned.select(*LINE_KEY, *[value.alias(name) for name, value in values.items()]).distinct()
+
+
 def input_lines(landed: DataFrame, fields: int | None = None) -> DataFrame:
     """Distinct visible, non-lost lines with their text cleaned.
 

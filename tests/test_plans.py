@@ -8,7 +8,7 @@ import re
 import pytest
 
 from linetally.operators.reports import numbered_report
-from linetally.plans import corpus, movies, readings, reviews, voters
+from linetally.plans import corpus, movies, readings, reviews, validation, voters
 from linetally.sources.landed import input_lines, read_landed
 
 
@@ -55,6 +55,16 @@ def test_global_counts_shuffle_no_keys_but_the_line_key(spark, tables):
         assert all("file_path" in k for k in keyed), keyed
 
 
+def test_counts_shuffle_values_and_not_lines(spark, tables):
+    for df in [
+        corpus.long_word_count(spark, tables), corpus.token_grand_total(spark, tables), corpus.halved_token_total(spark, tables),
+        movies.documentaries_1995(spark, tables), movies.drama_romance_count(spark, tables), movies.missing_genres_count(spark, tables),
+        movies.movie_tally_summary(spark, tables), validation.validation_summary(spark, tables), validation.validation_by_file(spark, tables),
+    ]:
+        keys = [k for k in re.findall(r"hashpartitioning\(([^)]*)\)", plan_text(df)) if "file_path" in k]
+        assert keys and all("line#" not in k for k in keys), keys
+
+
 def test_reports_scan_their_input_once(spark, tables):
     for df in [
         corpus.word_count_with_average_report(lines(spark, tables, corpus.TABLE)),

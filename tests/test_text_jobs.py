@@ -73,3 +73,12 @@ def test_strict_job_on_text_files_fails_and_writes_nothing(spark, scratch):
     with pytest.raises(JobFailed):
         run_report(spark, "female_voter_count", source, f"{scratch}/out", input_format="text")
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_failed_strict_job_leaves_an_earlier_report_alone(spark, scratch):
+    good, bad = write_lines(f"{scratch}/good", VOTERS), write_lines(f"{scratch}/bad", VOTERS + ["1,A"])
+    run_report(spark, "female_voter_count", good, f"{scratch}/out", input_format="text")
+    before = sorted(os.listdir(f"{scratch}/out")), output_of(f"{scratch}/out")
+    with pytest.raises(JobFailed):
+        run_report(spark, "female_voter_count", bad, f"{scratch}/out", input_format="text")
+    assert (sorted(os.listdir(f"{scratch}/out")), output_of(f"{scratch}/out")) == before
