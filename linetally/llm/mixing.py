@@ -87,8 +87,10 @@ def mixed(
     small = settled(df.select(F.col(source_column).alias("source"), n_tokens.alias("n_tokens"), rank.alias("rank")))
     totals = small.groupBy("source").agg(F.sum("n_tokens")).collect()
     repeats = source_repeats([x[1] for x in totals], most_repeats, entropy)
+    # Whole tokens, so that a repeat just under a limit gives the same as the limit.
+    budgets = [divmod(round(r * x[1]), x[1]) if x[1] else (1, 0) for x, r in zip(totals, repeats)]
     plan = spark.createDataFrame(
-        [(x[0], int(r), (r - int(r)) * x[1], -(-x[1] // BLOCK_TOKENS) or 1) for x, r in zip(totals, repeats)],
+        [(x[0], whole, float(rest), -(-x[1] // BLOCK_TOKENS) or 1) for x, (whole, rest) in zip(totals, budgets)],
         "source STRING, whole INT, budget DOUBLE, blocks BIGINT")
     block = F.pmod("rank", "blocks")
     sums = (

@@ -52,13 +52,20 @@ def _features(block: TextBlock, found: Words) -> Iterator[tuple[np.ndarray, np.n
     if len(data) >= 4:
         quad = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
         quad = (quad * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS + 1)
-        starts = np.minimum(block.offsets, len(quad))
-        yield half + quad.astype(np.int64), starts
+        inside = np.ones(len(quad), dtype=bool)  # those that don't run on into the next text
+        for back in (1, 2, 3):
+            last = block.offsets[1:-1] - back
+            inside[last[(last >= 0) & (last < len(quad))]] = False
+        starts = np.concatenate([[0], np.cumsum(inside)])[np.minimum(block.offsets, len(quad))]
+        yield half + quad[inside].astype(np.int64), starts
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-    return total[first[1:]] - total[first[:-1]]
+    """Sum of each text's values, added up by themselves so that other texts don't change the rounding."""
+    total, some = np.zeros(len(first) - 1), np.diff(first) > 0
+    if some.any():
+        total[some] = np.add.reduceat(values[:first[-1]].astype(np.float64), first[:-1][some])
+    return total
 
 
 def _scores(block: TextBlock, found: Words, weights: np.ndarray) -> np.ndarray:
@@ -120,8 +127,8 @@ def _scored(batches: Iterator[pa.RecordBatch], model: QualityModel, threshold: f
 def train(texts: list[str | None], good: list[bool], steps: int = 60) -> QualityModel:
     """Fits the regression on four fifths of the rows and calibrates it (Platt scaling) on the rest.
 
-    Without rows of both kinds every probability is the share of good rows, or
-    1 when there are no rows at all.
+    Where either part lacks good or bad rows, as with fewer than ten rows, all rows serve for both. Without rows of both
+    kinds every probability is near 1 if they are good or there are none, else near 0.
     """
     target = np.array(good, dtype=np.float64)
     size = 1 << BUCKET_BITS
@@ -140,8 +147,12 @@ def train(texts: list[str | None], good: list[bool], steps: int = 60) -> Quality
             values.append((counts / np.sqrt(n[keys // size])).astype(np.float32))
     row, column, value = map(np.concatenate, (rows, columns, values))
     held = np.arange(len(target)) % 5 == 4
-    weight = np.where(target == 1, 0.5 / target[~held].mean(), 0.5 / max(1 - target[~held].mean(), 1e-9))
-    weight = np.where(held, 0, weight) / (~held).sum()
+    learnt = ~held
+    if any(len(set(target[part])) < 2 for part in (held, learnt)):
+        held = learnt = np.ones(len(target), dtype=bool)
+    good_share = target[learnt].mean()
+    weight = np.where(target == 1, 0.5 / good_share, 0.5 / (1 - good_share))
+    weight = np.where(learnt, weight, 0) / learnt.sum()
     w, bias = np.zeros(size), 0.0
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):

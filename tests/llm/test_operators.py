@@ -255,6 +255,33 @@ def test_quality_model_tells_held_out_rows_apart(spark, data_dir):
     assert np.mean([found[r.doc_id] == (r.quality == 1) for r in held]) > 0.9
 
 
+def test_quality_of_a_text_depends_on_it_alone(spark):
+    rng = random.Random(3)
+    texts = [" ".join(prose(k, rng.randrange(1, 200), 60)) for k in range(40)] + ["abc", "", "é"]
+    model = quality.train(texts, [k % 3 > 0 for k in range(len(texts))])
+
+    def probabilities(some: list[str]) -> dict[str, float]:
+        df = spark.createDataFrame(list(enumerate(some)), "doc_id BIGINT, text STRING").coalesce(1)
+        return {some[r.doc_id]: r.probability for r in quality.quality_scores(df, model).collect()}
+
+    together = probabilities(texts)
+    assert together == probabilities(texts[::-1]) and len(set(together.values())) > 20
+    assert all(together[text] == probabilities([text])[text] for text in texts[::14])
+
+
+def test_quality_model_of_few_labels():
+    for n in (2, 3, 4, 6):
+        model = quality.train([" ".join(prose(k, 50)) for k in range(n)], [k == 0 for k in range(n)])
+        assert 0 < model.probability(np.array([0.0]))[0] < 1
+
+
+def test_known_language_judges_rows_by_themselves(spark, odd, empty):
+    rows = odd.withColumn("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id") % 2))
+    kept = language_id.in_known_language(spark, rows)
+    assert kept.columns == rows.columns and kept.count() == odd.where(r"text RLIKE '\\p{L}'").count()
+    assert language_id.in_known_language(spark, empty).count() == 0
+
+
 def test_packing_round_trip(odd, empty):
     path = packing.tokenizer_path()
     tokenizer = Tokenizer.from_file(path)
@@ -335,6 +362,8 @@ def test_mixing_meets_its_limits(spark, odd, empty):
     found = mixing.mixed(df, most_repeats=1.5).toPandas()
     assert found.groupby("source").n_tokens.sum().to_dict() == {"big": 8000, "small": 3000}
     assert found.doc_id.nunique() == 1000 and found["pass"].max() == 2
+    for near in (1.5 - 1e-9, 1.5 + 1e-9):
+        assert mixing.mixed(df, most_repeats=near).toPandas().n_tokens.sum() == 11_000
     assert set(mixing.mixed(odd).select("doc_id").toPandas().doc_id) == set(range(10))
     assert mixing.mixed(odd, keep_text=True).columns == odd.columns
     assert mixing.mixed(empty).count() == 0
