@@ -11,7 +11,7 @@ task sends one row per year to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions import field, has_fields, int32_or_null
@@ -126,6 +126,23 @@ def typed_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return require_int(extract_fields(reading_input(spark, tables_dir), {"year": 0, "temperature": 1}), "temperature")
 
 
+def implausible_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than three times the quartiles' distance beyond their year's quartiles, with those bounds.
+
+    Quartiles are exact. They come from counts per temperature, so a hot year is a few thousand rows.
+    """
+    rows = readings(reading_input(spark, tables_dir))
+    counts = rows.groupBy("year", "temperature").agg(F.count("*").alias("n"))
+    upto = counts.select(
+        "year", F.col("temperature").cast("long").alias("t"), F.sum("n").over(Window.partitionBy("year").orderBy("temperature")).alias("upto"),
+        F.sum("n").over(Window.partitionBy("year")).alias("total"))
+    quartiles = upto.groupBy("year").agg(
+        F.expr("min(t) FILTER (WHERE upto >= (total + 3) div 4)").alias("q1"), F.expr("min(t) FILTER (WHERE upto >= (3 * total + 3) div 4)").alias("q3"))
+    bounds = quartiles.selectExpr("year", "q1 - 3 * (q3 - q1) AS low", "q3 + 3 * (q3 - q1) AS high")
+    return rows.join(bounds, "year").where("temperature < low OR temperature > high").select(
+        "file_path", "byte_offset", "year", "temperature", "low", "high")
+
+
 # DuckDB reference SQL.
 
 _PARSED = f"""{fields_cte(TABLE)}, parsed AS (
@@ -162,3 +179,15 @@ READING_REJECTS_BY_REASON_SQL = f"""WITH {_PARSED}
 SELECT file_path, CASE WHEN nf < 2 THEN '{TOO_FEW_FIELDS}' ELSE '{BAD_INTEGER}' END AS reason,
        count(*)::BIGINT AS lines
 FROM parsed WHERE NOT ok GROUP BY ALL"""
+
+IMPLAUSIBLE_READINGS_SQL = f"""WITH {_PARSED}, typed AS (
+    SELECT file_path, byte_offset, year, t::INTEGER AS temperature FROM parsed WHERE ok
+), placed AS (
+    SELECT year, temperature::BIGINT AS t, row_number() OVER (PARTITION BY year ORDER BY temperature) AS place,
+           count(*) OVER (PARTITION BY year) AS n FROM typed
+), quartiles AS (
+    SELECT year, max(t) FILTER (WHERE place = (n + 3) // 4) AS q1, max(t) FILTER (WHERE place = (3 * n + 3) // 4) AS q3
+    FROM placed GROUP BY year
+)
+SELECT file_path, byte_offset, year, temperature, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high
+FROM typed JOIN quartiles USING (year) WHERE temperature < q1 - 3 * (q3 - q1) OR temperature > q3 + 3 * (q3 - q1)"""

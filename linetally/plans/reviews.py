@@ -16,13 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions import field, has_fields
+from linetally.functions import field, has_fields, int32_or_null
 from linetally.operators.aggregates import count_by_key, distinct_key_count
 from linetally.operators.quarantine import quarantine
 from linetally.operators.sketches import approx_distinct
 from linetally.operators.reports import append_summary, details, footer, numbered_report, sorted_checkpoint
-from linetally.plans.sql import fields_cte
-from linetally.sources.landed import input_lines, landed_table, read_landed
+from linetally.plans.sql import fields_cte, int32_ok
+from linetally.sources.landed import input_lines, landed_table, line_values, read_landed
 from linetally.sources.reports import REPORT_ORDER, read_report_lines, write_report
 from linetally.session import scratch_path
 
@@ -109,6 +109,20 @@ def review_report_round_trip(spark: SparkSession, tables_dir: str, output: str |
     return read_report_lines(spark, target)
 
 
+def item_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and mean score of each item's reviews; a review posted again counts only as it was last posted.
+
+    The last posting of an id is an aggregate that combines map-side, so a much-posted id costs one row per task.
+    """
+    line = F.col("line")
+    score = F.when(has_fields(line, 3), int32_or_null(field(line, 2)))
+    posted = line_values(
+        read_landed(spark, tables_dir, TABLE), posted=F.col("ingested_at"), review_id=field(line, 0), item_id=field(line, 1), score=score)
+    last = F.max(F.struct("posted", "file_path", "byte_offset", "item_id", "score")).alias("last")
+    reviews = posted.where("score IS NOT NULL").groupBy("review_id").agg(last).select("last.item_id", "last.score")
+    return reviews.groupBy("item_id").agg(F.count("*").alias("reviews"), F.avg("score").alias("mean_score"))
+
+
 # DuckDB reference SQL.
 
 _IDS = f"""{fields_cte(TABLE)}, ids AS (SELECT f[1] AS review_id FROM fields WHERE nf >= 1)"""
@@ -137,3 +151,12 @@ SELECT review_id AS key, count(*)::BIGINT AS value FROM ids GROUP BY review_id H
 REVIEW_REPORT_LINES_SQL = f"""WITH {_IDS}, {_REPORT}
 SELECT row_number() OVER (ORDER BY section, key)::BIGINT AS pos, key || chr(9) || value::VARCHAR AS text
 FROM report"""
+
+ITEM_RATINGS_SQL = f"""WITH {fields_cte(TABLE)}, kept AS (
+    SELECT fields.*, ingested_at FROM fields JOIN (SELECT DISTINCT file_path, byte_offset, ingested_at FROM {TABLE}) USING (file_path, byte_offset)
+    WHERE nf >= 3 AND {int32_ok('f[3]')}
+), last AS (
+    SELECT f[2] AS item_id, f[3]::INTEGER AS score FROM kept
+    QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY ingested_at DESC NULLS LAST, file_path DESC, byte_offset DESC) = 1
+)
+SELECT item_id, count(*)::BIGINT AS reviews, avg(score) AS mean_score FROM last GROUP BY item_id"""

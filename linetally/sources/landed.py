@@ -66,13 +66,13 @@ def leading_fields(line: Column, fields: int) -> Column:
 
 
 def line_values(landed: DataFrame, **values: Column) -> DataFrame:
-    """What ``values`` say of each input line's text, ``line``, with its ``file_path`` and ``byte_offset``.
+    """What ``values`` say of each input line, from its clean text, ``line``, and its other columns, with its ``file_path`` and ``byte_offset``.
 
     Each line counts once, as in ``input_lines``, but copies are removed after the values are
     worked out, so only these are shuffled and not the text.
     """
     kept = landed.where(F.col("line").isNotNull() & visible_file())
-    cleaned = kept.select(*LINE_KEY, clean_line().alias("line"))
+    cleaned = kept.withColumn("line", clean_line())
     return cleaned.select(*LINE_KEY, *[value.alias(name) for name, value in values.items()]).distinct()
 
 

@@ -69,6 +69,8 @@ PAIRS = [
     (movies.missing_genres_lines, movies.MISSING_GENRES_LINES_SQL),
     (validation.validation_summary, validation.VALIDATION_SUMMARY_SQL),
     (validation.validation_by_file, validation.VALIDATION_BY_FILE_SQL),
+    (readings.implausible_readings, readings.IMPLAUSIBLE_READINGS_SQL),
+    (reviews.item_ratings, reviews.ITEM_RATINGS_SQL),
 ]
 
 INCREMENTAL_PAIRS = [
