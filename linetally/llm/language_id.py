@@ -13,9 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from linetally.llm.tables import read_table
 from linetally.llm.text_hashes import TextBlock, text_blocks
@@ -157,7 +157,7 @@ def _predicted(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Itera
             yield pa.RecordBatch.from_arrays(
                 [ids.slice(block.first, len(block)),
                  pa.array(np.where(known, names[total.argmax(axis=1)], UNKNOWN), pa.string()),
-                 pa.array(np.where(known, total.max(axis=1), 0.0))], names=["key", "lang_pred", "score"])
+                 pa.array(np.where(known, total.max(axis=1), 0.0))], names=["id", "lang_pred", "score"])
 
 
 def _held_out() -> F.Column:
@@ -184,15 +184,10 @@ def predict_language(
     A NULL text or one without any letter is ``und`` with score 0. Repeated
     rows are each predicted and other columns are ignored.
     """
-    return _predictions(df, model, F.col(id_column).cast("long"), text_column).withColumnRenamed("key", id_column)
-
-
-def _predictions(df: DataFrame, model: LanguageModel, key: Column, text_column: str) -> DataFrame:
-    """``key``, which may be a whole row, with ``lang_pred`` and ``score`` of each text."""
     shared = df.sparkSession.sparkContext.broadcast(model)
-    asked = df.select(key.alias("key"), F.col(text_column), F.col(text_column).rlike(r"\p{L}").alias("lettered"))
-    schema = StructType([asked.schema["key"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return asked.mapInArrow(lambda batches: _predicted(batches, shared.value), schema)
+    return df.select(F.col(id_column).cast("long"), F.col(text_column), F.col(text_column).rlike(r"\p{L}").alias("lettered")).mapInArrow(
+        lambda batches: _predicted(batches, shared.value), "id BIGINT, lang_pred STRING, score DOUBLE",
+    ).withColumnRenamed("id", id_column)
 
 
 def trained_on(documents: DataFrame) -> LanguageModel:
@@ -214,5 +209,13 @@ def in_known_language(spark: SparkSession, documents: DataFrame, least_score: fl
     Columns stay as they are, whatever their names. Each row is judged by its own text, so rows without an id or with the same one stay
     or go by themselves, and NULL texts go. Very long texts are read in windows; an empty table stays empty.
     """
-    judged = _predictions(documents, trained_on(documents), F.struct("*"), "text")
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("key.*")
+    shared = documents.sparkSession.sparkContext.broadcast(trained_on(documents))
+
+    # Only texts go to Python; the rows wait in Spark.
+    def known(texts: pa.Array, lettered: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([pa.nulls(len(texts)), texts, lettered], names=["id", "text", "lettered"])
+        judged = [pc.and_(pc.not_equal(part["lang_pred"], UNKNOWN), pc.greater_equal(part["score"], least_score))
+                  for part in _predicted(iter([rows]), shared.value)]
+        return pa.concat_arrays(judged) if judged else pa.array([], pa.bool_())
+
+    return documents.where(F.arrow_udf(known, "boolean")("text", F.col("text").rlike(r"\p{L}")))
