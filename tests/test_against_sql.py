@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from linetally.plans import corpus, movies, readings, reviews, search_index, validation, voters
+from linetally.plans import catalogue, corpus, coverage, movies, phrases, readings, reviews, search_index, validation, voters
 from linetally.sources.landed import TABLES
 from linetally.streaming import daily_merge, streams
 
@@ -71,6 +71,9 @@ PAIRS = [
     (validation.validation_by_file, validation.VALIDATION_BY_FILE_SQL),
     (readings.implausible_readings, readings.IMPLAUSIBLE_READINGS_SQL),
     (reviews.item_ratings, reviews.ITEM_RATINGS_SQL),
+    (catalogue.movie_catalogue, catalogue.MOVIE_CATALOGUE_SQL),
+    (phrases.word_collocations, phrases.WORD_COLLOCATIONS_SQL),
+    (coverage.missing_byte_ranges, coverage.MISSING_BYTE_RANGES_SQL),
 ]
 
 INCREMENTAL_PAIRS = [

@@ -6,7 +6,8 @@ import math
 
 import pytest
 
-from linetally.plans import movies, reviews, search_index, voters
+from linetally.plans import catalogue, coverage, movies, phrases, reviews, search_index, voters
+from linetally.sources.landed import TABLES
 from tests.conftest import landed_rows, rows_of, write_tables
 
 # Movie, voter and review lines made up for these tests.
@@ -50,3 +51,40 @@ def test_search_index_weights_and_search(spark, scratch):
         ("dog", "corpus/a.txt", 1, 1, pytest.approx(math.log(2) / 4))]
     search_index.write_index(entries, f"{scratch}/index")
     assert [row.file_path for row in search_index.search(spark, f"{scratch}/index", "dog").collect()] == ["corpus/a.txt"]
+
+
+def test_catalogue_reads_quoted_titles(spark, scratch):
+    lines = [
+        '7,"Postman, The (1994)",Drama|Comedy', "8,The Postman (1994),|Drama||War", '7,"Postman, The (1994)"',
+        '9,"Say ""Hi"", Ann",(no genres listed)', '10,"Open, half,War', '11,"A"b,War', "x1,Bad id,War", "12,,War", "13", '14,"",War',
+        "15,Plain,,War",
+    ]
+    rows = landed_rows(lines, "movies/a.csv")
+    write_tables(spark, scratch, {"movie_lines": rows + rows[:1]})
+    assert sorted(rows_of(catalogue.movie_catalogue(spark, scratch))) == [
+        ('"A"b', "11", "War", 1), ('"Open', "10", " half", 1), ("Plain", "15", "", 1),
+        ('Say "Hi", Ann', "9", "", 1), ("The Postman (1994)", "7|8", "Comedy|Drama|War", 3)]
+
+
+def test_neighbouring_words_stay_within_lines(spark, scratch):
+    write_tables(spark, scratch, {"corpus_lines": landed_rows(["a a a b", "b", "", "b a", "A b"], "corpus/a.txt")})
+    assert sorted(rows_of(phrases.word_collocations(spark, scratch))) == [
+        ("A", "b", 1, 5 / 2), ("a", "a", 2, 10 / 9), ("a", "b", 1, 5 / 6), ("b", "a", 1, 5 / 3)]
+
+
+@pytest.mark.parametrize("stretch", [4, coverage.STRETCH_BYTES])
+def test_missing_bytes_of_landed_files(spark, scratch, monkeypatch, stretch):
+    monkeypatch.setattr(coverage, "STRETCH_BYTES", stretch)
+    def rows(name, *lines):
+        return [(f"corpus/{name}", at, line, None) for at, line in lines]
+    tables = {name: [] for name in TABLES}
+    tables["corpus_lines"] = [
+        *rows("whole", (0, "abc"), (4, "é"), (7, "")),
+        *rows("gaps", (3, "a"), (5, None), (9, None), (20, "a long line of words"), (24, None), (26, "b"), (45, "c"), (45, "c")),
+        *rows("cut", (0, "ab"), (3, None), (8, None)), *rows("lost", (0, None)), *rows("_hidden", (9, "a")),
+    ]
+    write_tables(spark, scratch, tables)
+    assert sorted(rows_of(coverage.missing_byte_ranges(spark, scratch)), key=repr) == [
+        ("corpus_lines", "corpus/cut", 3, None, 2), ("corpus_lines", "corpus/gaps", 0, 3, 0),
+        ("corpus_lines", "corpus/gaps", 41, 45, 0), ("corpus_lines", "corpus/gaps", 5, 20, 2),
+        ("corpus_lines", "corpus/lost", 0, None, 1)]
