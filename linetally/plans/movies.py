@@ -80,8 +80,13 @@ def movies(lines: DataFrame) -> DataFrame:
     return extract_fields(lines, FIELDS, MIN_FIELDS)
 
 
+def fault() -> Column:
+    """Why ``line`` is malformed; NULL if it is not."""
+    return F.when(~has_fields("line", MIN_FIELDS), F.lit(TOO_FEW_FIELDS))
+
+
 def rejects(lines: DataFrame) -> DataFrame:
-    return quarantine(lines, F.when(~has_fields("line", MIN_FIELDS), F.lit(TOO_FEW_FIELDS)))
+    return quarantine(lines, fault())
 
 
 def is_comedy(genres: Column) -> Column:

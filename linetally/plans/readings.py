@@ -11,7 +11,7 @@ task sends one row per year to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions import field, has_fields, int32_or_null
@@ -55,13 +55,15 @@ def readings(lines: DataFrame) -> DataFrame:
     )
 
 
+def fault() -> Column:
+    """Why ``line`` is malformed; NULL if it is not."""
+    few = ~has_fields("line", MIN_FIELDS)
+    return F.when(few, F.lit(TOO_FEW_FIELDS)).when(int32_or_null(field("line", 1)).isNull(), F.lit(BAD_INTEGER))
+
+
 def rejects(lines: DataFrame) -> DataFrame:
     """Malformed reading lines with ``too_few_fields`` or ``bad_integer``."""
-    parsed = parse(lines)
-    reason = F.when(~F.col("has_year"), F.lit(TOO_FEW_FIELDS)).when(
-        F.col("temperature").isNull(), F.lit(BAD_INTEGER)
-    )
-    return quarantine(parsed, reason)
+    return quarantine(lines, fault())
 
 
 def yearly_minimums(rows: DataFrame, year: str = "year", temperature: str = "temperature") -> DataFrame:

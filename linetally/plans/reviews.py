@@ -13,7 +13,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions import field, has_fields, int32_or_null
@@ -42,8 +42,13 @@ def review_ids(lines: DataFrame) -> DataFrame:
     return lines.where(has_fields(line, 1)).select("file_path", "byte_offset", field(line, 0).alias("review_id"))
 
 
+def fault() -> Column:
+    """Why ``line`` is malformed; NULL if it is not."""
+    return F.when(~has_fields("line", 1), F.lit(NO_FIELDS))
+
+
 def rejects(lines: DataFrame) -> DataFrame:
-    return quarantine(lines, F.when(~has_fields("line", 1), F.lit(NO_FIELDS)))
+    return quarantine(lines, fault())
 
 
 def id_count_report(rows: DataFrame, review_id: str = "review_id") -> DataFrame:

@@ -9,7 +9,7 @@ quarantines it. The count is a global aggregate and needs no keyed shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions import field, has_fields
@@ -42,8 +42,13 @@ def voters(lines: DataFrame) -> DataFrame:
     )
 
 
+def fault() -> Column:
+    """Why ``line`` is malformed; NULL if it is not."""
+    return F.when(~has_fields("line", MIN_FIELDS), F.lit(TOO_FEW_FIELDS))
+
+
 def rejects(lines: DataFrame) -> DataFrame:
-    return quarantine(lines, F.when(~has_fields("line", MIN_FIELDS), F.lit(TOO_FEW_FIELDS)))
+    return quarantine(lines, fault())
 
 
 def female_count_report(rows: DataFrame, gender: str = "gender") -> DataFrame:

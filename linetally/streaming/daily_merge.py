@@ -1,10 +1,10 @@
 """Keep stored tables current by merging each day's newly landed lines.
 
 Landed rows are batched by the UTC date of ``ingested_at``; rows without a
-landing time form one last batch named ``undated``. A batch is pending while more rows
-of it have landed than its last merge saw. Of pending batches only the lines that no earlier
-merge counted are merged, so rows that land late on a merged date count, and a line
-counts once however many batches have a copy of it.
+landing time form one last batch named ``undated``. A batch is due while more rows
+of it have landed than its last merge saw, and is then totalled anew, so rows that land late
+on a merged date count. A line counts once, in the first batch that brings it, however
+many batches have a copy of it.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from linetally.plans import corpus, readings, reviews, sql, voters
 from linetally.session import scratch_path
-from linetally.sources.landed import LINE_KEY, input_lines, read_landed
+from linetally.sources.landed import LINE_KEY, clean_line, read_landed, visible_file
 from linetally.streaming.incremental import (
-    FEMALE_VOTERS,
-    MIN_TEMPERATURES,
-    REVIEW_COUNTS,
-    WORD_COUNTS,
     Incremental,
+    female_voters,
+    min_temperatures,
+    review_counts,
+    save_batches,
+    word_counts,
 )
 from linetally.streaming.store import KeyValueStore
 
@@ -41,10 +42,9 @@ def pending_batches(landed: DataFrame, store: KeyValueStore) -> dict[str, int]:
 
     Reads only ``ingested_at``; one row per landing day reaches the driver.
     """
-    seen = {r.batch: r.rows for r in store.commits().groupBy("batch").agg(F.max("landed").alias("rows")).collect()}
+    seen = store.merged()
     now = landed.groupBy(batch_name().alias("batch")).agg(F.count("*").alias("rows")).collect()
-    grown = {r.batch: r.rows for r in now if r.rows != seen.get(r.batch)}
-    return {name: grown[name] for name in sorted(grown, key=lambda name: (name == UNDATED, name))}
+    return {row.batch: row.rows for row in sorted(now) if row.rows != seen.get(row.batch)}
 
 
 def rows_of_batches(landed: DataFrame, names: list[str]) -> DataFrame:
@@ -58,27 +58,28 @@ def rows_of_batches(landed: DataFrame, names: list[str]) -> DataFrame:
     return landed.where(inside).where(batch_name().isin(names))
 
 
-def merge_new_batches(landed: DataFrame, store: KeyValueStore, spec: Incremental, per_batch: bool = False) -> int:
-    """Merges all pending batches of ``landed`` into ``store``; returns the version.
+def merge_new_batches(landed: DataFrame, store: KeyValueStore, job: Incremental) -> list[str]:
+    """Merges all due batches of ``landed`` into ``store`` and returns their names.
 
-    A catch-up merges in date order in up to three commits: all days but the last, the last
-    day, and the undated rows. With ``per_batch`` each day is a commit of its own; the stored
-    table ends the same either way.
+    They are totalled together, but each keeps a partition of its own. ``undated`` sorts after every date.
     """
-    grown = pending_batches(landed, store)
-    days = [name for name in grown if name != UNDATED]
-    groups = [[day] for day in days] if per_batch else [days[:-1], days[-1:]]
-    for group in [*groups, [name for name in grown if name == UNDATED]]:
-        if group:
-            lines = input_lines(rows_of_batches(landed, group)).join(store.merged_lines(), list(LINE_KEY), "left_anti")
-            rejects = spec.rejects(lines) if spec.rejects else None
-            store.merge(spec.deltas(lines), group, rejects, lines, {name: grown[name] for name in group})
-    return store.latest_version()
-
-
-def run_merge(spark: SparkSession, tables_dir: str, spec: Incremental, store_path: str | None = None) -> DataFrame:
-    store = KeyValueStore(spark, store_path or scratch_path(spark, f"{spec.table}-merge"), spec.combine, spec.value_type)
-    merge_new_batches(read_landed(spark, tables_dir, spec.table), store, spec)
+    due = pending_batches(landed, store)
+    if due:
+        rows = rows_of_batches(landed, list(due)).where(F.col("line").isNotNull() & visible_file())
+        lines = rows.groupBy(*LINE_KEY, clean_line().alias("line")).agg(F.min(batch_name()).alias("batch"))
+        lines = store.not_in_others(lines, due).persist()
+        try:
+            store.replace("files", lines.select("file_path", "batch").distinct(), due)
+            store.replace("lines", lines.select(*LINE_KEY, "batch"), due)
+            save_batches(store, job, lines, due)
+        finally:
+            lines.unpersist()
+    return list(due)
+
+
+def run_merge(spark: SparkSession, tables_dir: str, job: Incremental, store_path: str | None = None) -> DataFrame:
+    store = KeyValueStore(spark, store_path or scratch_path(spark, f"{job.table}-merge"), job.combine)
+    merge_new_batches(read_landed(spark, tables_dir, job.table), store, job)
     return store.read()
 
 
@@ -86,21 +87,21 @@ def run_merge(spark: SparkSession, tables_dir: str, spec: Incremental, store_pat
 
 
 def word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_merge(spark, tables_dir, WORD_COUNTS)
+    return run_merge(spark, tables_dir, word_counts())
 
 
 def min_temperature_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_merge(spark, tables_dir, MIN_TEMPERATURES)
+    return run_merge(spark, tables_dir, min_temperatures())
 
 
 def female_voter_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = run_merge(spark, tables_dir, FEMALE_VOTERS)
+    table = run_merge(spark, tables_dir, female_voters())
     zero = spark.createDataFrame([(voters.FEMALE_LABEL, 0)], "key STRING, value BIGINT")
     return table.unionByName(zero).groupBy("key").agg(F.sum("value").cast("long").alias("value"))
 
 
 def review_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_merge(spark, tables_dir, REVIEW_COUNTS)
+    return run_merge(spark, tables_dir, review_counts())
 
 
 # DuckDB reference SQL: after every batch is merged the stored tables equal the batch jobs.

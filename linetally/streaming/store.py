@@ -1,22 +1,12 @@
-"""A stored key/value table maintained by merging batches of deltas.
-
-Layout under the table folder:
-
-* ``data/version=<v>/``: what commit ``v`` added, or the full table at every
-  ``COMPACT_EVERY``-th commit (Parquet);
-* ``lines/version=<v>/``: keys of the lines that commit ``v`` counted, if the
-  caller gives them;
-* ``rejects/version=<v>/``: lines the merge of commit ``v`` set aside;
-* ``commits/``: one row per merged batch with the version that holds it and the
-  number of rows that had landed.
-
-A merge writes its deltas as the next version and only then records its batches;
-reading combines the versions since the last full one (``sum`` or ``min`` per
-key, one shuffle). A run stopped before the record leaves no batch
-half merged: the next run rewrites that version from scratch. A batch
-already recorded is skipped, so merging it again changes nothing. Older
-versions stay readable. A store has one writer at a time: the daily job or
-the stream that owns it.
+"""A stored key/value table kept as one Parquet partition of partial results per batch.
+
+Under the table folder lie ``values`` (each batch's own totals, and how many
+rows of it had landed), ``lines`` and ``files`` (what the batch counted) and
+``rejects`` (the lines it set aside), all partitioned by ``batch``. Merging a
+batch writes its partitions anew, so merging it again changes nothing; reading
+combines the batches' totals per key. ``values`` is written last: a batch whose
+merge was stopped is still due, and its next merge replaces what was left.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,112 +14,77 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMBINERS = {"sum": F.sum, "min": F.min}
 
-COMMIT_SCHEMA = "batch STRING, version INT, landed BIGINT"
-
-LINE_SCHEMA = "file_path STRING, byte_offset BIGINT"
-
-# Every so many commits the full table is written anew, so that reading stays cheap.
-COMPACT_EVERY = 20
+SCHEMAS = {
+    "values": "key STRING, value BIGINT, landed BIGINT, batch STRING",
+    "lines": "file_path STRING, byte_offset BIGINT, batch STRING",
+    "files": "file_path STRING, batch STRING",
+    "rejects": "file_path STRING, byte_offset BIGINT, line STRING, reason STRING, batch STRING",
+}
 
 
 class KeyValueStore:
-    """A folder holding a versioned ``key``/``value`` table."""
+    """A folder holding a ``key``/``value`` table and the batches it is made of."""
 
-    def __init__(self, spark: SparkSession, path: str, combine: str, value_type: str = "bigint"):
+    def __init__(self, spark: SparkSession, path: str, combine: str):
         if combine not in COMBINERS:
             raise ValueError(f"combine must be one of {sorted(COMBINERS)}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.combine = combine
-        self.value_type = value_type
-
-    def commits(self) -> DataFrame:
-        """One row per merged batch: ``batch`` and the ``version`` holding it."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/commits")
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _state(self, batches: Iterable[str]) -> tuple[int, set[str]]:
-        """The latest version and which of ``batches`` are merged, from one read of the commits.
+    def stored(self, part: str) -> DataFrame:
+        """The rows of ``values``, ``lines``, ``files`` or ``rejects``; none before the first merge.
 
-        The set is no larger than ``batches``.
+        Every batch also has a row without a key or file, so that one without lines has partitions too.
         """
-        names = sorted(set(batches))
-        found = F.when(F.col("batch").isin(names), F.col("batch")) if names else F.lit(None).cast("string")
-        row = self.commits().agg(F.max("version").alias("v"), F.collect_set(found).alias("done")).first()
-        return int(row.v or 0), set(row.done)
-
-    def committed(self, batches: Iterable[str]) -> set[str]:
-        """Which of ``batches`` are merged."""
-        return self._state(batches)[1]
-
-    def latest_version(self) -> int:
-        return self._state([])[0]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table at ``version`` (default: the latest commit); empty before the first."""
-        v = self.latest_version() if version is None else version
-        if v == 0:
-            return self.spark.createDataFrame([], f"key STRING, value {self.value_type}")
-        full = max(v - v % COMPACT_EVERY, 1)
-        parts = self.spark.read.parquet(*(f"{self.path}/data/version={n}" for n in range(full, v + 1)))
-        return self._combined(parts.select("key", "value")) if v > full else parts.select("key", "value")
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key").agg(COMBINERS[self.combine]("value").cast(self.value_type).alias("value"))
-
-    def merged_lines(self) -> DataFrame:
-        """``file_path`` and ``byte_offset`` of the lines that committed merges have counted."""
-        versions = [r[0] for r in self.commits().where("landed IS NOT NULL").select("version").distinct().collect()]
-        if not versions:
-            return self.spark.createDataFrame([], LINE_SCHEMA)
-        return self.spark.read.schema(LINE_SCHEMA).parquet(*(f"{self.path}/lines/version={v}" for v in sorted(versions)))
-
-    def rejects(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.path}/rejects")
+            return self.spark.read.schema(SCHEMAS[part]).parquet(f"{self.path}/{part}")
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-
-    def merge(
-        self,
-        deltas: DataFrame,
-        batches: Iterable[str],
-        rejects: DataFrame | None = None,
-        lines: DataFrame | None = None,
-        landed: dict[str, int] | None = None,
-    ) -> int:
-        """Merges ``deltas`` (``key``, ``value``) for ``batches`` not merged yet.
-
-        Returns the version now holding them. Batches already committed are
-        skipped as a whole; callers pass the deltas of the new batches only.
-        With ``lines``, the keys of the lines behind the deltas, and ``landed``, the rows
-        of each batch, a batch may grow: it is merged again, and callers leave
-        out the lines that ``merged_lines`` has.
+            return self.spark.createDataFrame([], SCHEMAS[part])
+
+    def replace(self, part: str, rows: DataFrame, landed: dict[str, int | None]) -> None:
+        """Writes the partitions of the batches named in ``landed`` anew from ``rows``; others stay."""
+        marks = rows.sparkSession.createDataFrame(list(landed.items()), "batch STRING, landed BIGINT")
+        if part != "values":
+            marks = marks.select("batch")
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+        if len(landed) > 1:
+            rows = rows.hint("rebalance", "batch")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch").parquet(f"{self.path}/{part}")
+
+    def combined(self, value: Column | str) -> Column:
+        """Aggregate: the table's value of a key from several ``value``."""
+        return COMBINERS[self.combine](value).cast("long").alias("value")
+
+    def read(self) -> DataFrame:
+        """The table after all merged batches, one row per key."""
+        return self.stored("values").where("key IS NOT NULL").groupBy("key").agg(self.combined("value"))
+
+    def merged(self) -> dict[str, int | None]:
+        """The merged batches, each with how many rows of it had landed."""
+        return {row.batch: row.landed for row in self.stored("values").where("key IS NULL").select("batch", "landed").collect()}
+
+    def rejects(self) -> DataFrame:
+        """The lines that merges set aside, each with its reason."""
+        return self.stored("rejects").where("file_path IS NOT NULL")
+
+    def not_in_others(self, lines: DataFrame, batches: Iterable[str]) -> DataFrame:
+        """``lines`` without those that batches other than ``batches`` have counted.
+
+        Reads the line keys only of batches that share a file with ``lines``.
         """
-        latest, done = self._state(batches)
-        names = sorted(set(batches) - (set() if landed else done))
+        other = ~F.col("batch").isin(list(batches))
+        shared = self.stored("files").where(other).join(lines.select("file_path"), "file_path", "left_semi")
+        names = [row.batch for row in shared.select("batch").distinct().collect()]
         if not names:
-            return latest
-        version = latest + 1
-        added = deltas.select("key", F.col("value").cast(self.value_type).alias("value"))
-        if version % COMPACT_EVERY == 0:
-            added = self._combined(self.read(latest).unionByName(added))
-        added.write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
-        if lines is not None:
-            lines.select("file_path", "byte_offset").write.mode("overwrite").parquet(f"{self.path}/lines/version={version}")
-        if rejects is not None:
-            rejects.write.mode("overwrite").parquet(f"{self.path}/rejects/version={version}")
-        record = self.spark.createDataFrame([(name, version, (landed or {}).get(name)) for name in names], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{self.path}/commits")
-        return version
+            return lines
+        counted = self.stored("lines").where(F.col("batch").isin(names)).select("file_path", "byte_offset")
+        return lines.join(counted, ["file_path", "byte_offset"], "left_anti")

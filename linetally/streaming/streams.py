@@ -4,11 +4,11 @@ A landed table is read as a stream of rows in storage order, as new files
 arrive. Each line is kept once with streaming deduplication on
 ``(file_path, byte_offset)``, whose state remembers every line key, so a
 copy landing much later still counts once, and no row is dropped for being
-late. Each micro-batch then aggregates its new lines into deltas and merges
-them into a versioned stored table through ``foreachBatch``; malformed lines
-go to the store's quarantine. The stream checkpoint and the store's commit
-records (one per micro-batch id) together make a restart resume with no row
-lost or counted twice.
+late. Each micro-batch then totals its new lines and writes them as a partition
+of a stored table through ``foreachBatch``; malformed lines go to the store's
+quarantine. A micro-batch that runs again after a restart replaces its own
+partition, so no row is lost or counted twice. Reading combines all partitions:
+choose the trigger so that a stream makes dozens of them a day, not thousands.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from linetally.session import scratch_path
 from linetally.streaming import daily_merge
 from linetally.sources.landed import LANDED_SCHEMA, clean_line, table_file, visible_file
 from linetally.streaming.incremental import (
-    FEMALE_VOTERS,
-    MIN_TEMPERATURES,
-    MOVIE_TALLIES,
-    REVIEW_COUNTS,
-    WORD_COUNTS,
     Incremental,
+    female_voters,
+    min_temperatures,
+    movie_tallies,
+    review_counts,
+    save_batches,
     tally_row,
+    word_counts,
 )
 from linetally.streaming.store import KeyValueStore
 
@@ -56,23 +57,20 @@ def line_stream(
 def _writer(
     spark: SparkSession,
     source: str,
-    spec: Incremental,
+    job: Incremental,
     store_path: str,
     max_files_per_trigger: int | None,
     file_glob: str | None,
 ) -> tuple[KeyValueStore, DataStreamWriter]:
-    store = KeyValueStore(spark, store_path, spec.combine, spec.value_type)
+    store = KeyValueStore(spark, store_path, job.combine)
 
     def merge_micro_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        name = f"micro-batch-{batch_id:012d}"
+        lines = batch.withColumn("batch", F.lit(name)).persist()
         try:
-            # Materialize every partition first: the deduplication state must be
-            # committed even when a replayed micro-batch is already in the store.
-            batch.count()
-            rejects = spec.rejects(batch) if spec.rejects else None
-            store.merge(spec.deltas(batch), [f"micro-batch-{batch_id:012d}"], rejects)
+            save_batches(store, job, lines, {name: None})
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
     writer = (
         line_stream(spark, source, max_files_per_trigger, file_glob)
@@ -85,7 +83,7 @@ def _writer(
 def run_stream(
     spark: SparkSession,
     source: str,
-    spec: Incremental,
+    job: Incremental,
     store_path: str,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
@@ -95,7 +93,7 @@ def run_stream(
     Runs with the available-now trigger; a scheduler calling it again picks up
     where the checkpoint left off.
     """
-    store, writer = _writer(spark, source, spec, store_path, max_files_per_trigger, file_glob)
+    store, writer = _writer(spark, source, job, store_path, max_files_per_trigger, file_glob)
     writer.trigger(availableNow=True).start().awaitTermination()
     return store
 
@@ -103,9 +101,9 @@ def run_stream(
 def start_stream(
     spark: SparkSession,
     source: str,
-    spec: Incremental,
+    job: Incremental,
     store_path: str,
-    processing_time: str = "1 minute",
+    processing_time: str = "1 hour",
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> tuple[StreamingQuery, KeyValueStore]:
@@ -114,17 +112,17 @@ def start_stream(
     Returns the running query, to stop or await, and the store it keeps
     current; ``store.read()`` is the table as of the last merged micro-batch.
     """
-    store, writer = _writer(spark, source, spec, store_path, max_files_per_trigger, file_glob)
+    store, writer = _writer(spark, source, job, store_path, max_files_per_trigger, file_glob)
     return writer.trigger(processingTime=processing_time).start(), store
 
 
-def _stream_table(spark: SparkSession, tables_dir: str, spec: Incremental) -> DataFrame:
+def _stream_table(spark: SparkSession, tables_dir: str, job: Incremental) -> DataFrame:
     store = run_stream(
         spark,
         tables_dir,
-        spec,
-        scratch_path(spark, f"{spec.table}-stream"),
-        file_glob=table_file(spec.table),
+        job,
+        scratch_path(spark, f"{job.table}-stream"),
+        file_glob=table_file(job.table),
     )
     return store.read()
 
@@ -133,24 +131,24 @@ def _stream_table(spark: SparkSession, tables_dir: str, spec: Incremental) -> Da
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream_table(spark, tables_dir, WORD_COUNTS)
+    return _stream_table(spark, tables_dir, word_counts())
 
 
 def min_temperature_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream_table(spark, tables_dir, MIN_TEMPERATURES)
+    return _stream_table(spark, tables_dir, min_temperatures())
 
 
 def review_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream_table(spark, tables_dir, REVIEW_COUNTS)
+    return _stream_table(spark, tables_dir, review_counts())
 
 
 def female_voter_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = _stream_table(spark, tables_dir, FEMALE_VOTERS)
+    table = _stream_table(spark, tables_dir, female_voters())
     return table.agg(F.coalesce(F.sum("value"), F.lit(0)).cast("long").alias("value"))
 
 
 def movie_tally_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tally_row(_stream_table(spark, tables_dir, MOVIE_TALLIES))
+    return tally_row(_stream_table(spark, tables_dir, movie_tallies()))
 
 
 # DuckDB reference SQL: once the stream has read every row its tables equal the batch jobs.
