@@ -2,9 +2,13 @@
 
 A surrogate keeps the entity's format: letters stay letters of their script and case,
 vowels stay vowels, digits stay digits and marks stay in place. The mapping is a keyed
-permutation of all strings of a format, so two entities of one kind never share a surrogate
-and no table of entities has to be kept or looked up. Given names map to given names
-of the same gender and script.
+permutation of all strings of a format, so two entities of one kind never share a surrogate,
+none stands for itself, and no table of entities has to be kept or looked up. Given names map
+to given names of the same gender and script.
+
+People are found by a form of address, by a common given name before another name, or after
+"my name is". Once found, their names are replaced wherever the same text has them again, in
+capitals too.
 """
 
 from __future__ import annotations
@@ -25,18 +29,27 @@ CLASSES = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìòù", "äöü",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
-# Given names by gender and script.
+# Given names by gender and script: women's, men's, either's.
 GIVEN_NAMES = (
-    ("Alice", "Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Lucia", "Maria", "Marie", "Sarah", "Sofia"),
-    ("Carlos", "Daniel", "David", "James", "John", "Juan", "Lucas", "Martin", "Michael", "Paul", "Peter", "Thomas"),
+    ("Alice", "Anna", "Barbara", "Camille", "Carmen", "Charlotte", "Clara", "Elena", "Elizabeth", "Emily", "Emma", "Hannah",
+     "Isabel", "Jennifer", "Jessica", "Julia", "Karen", "Laura", "Linda", "Lisa", "Lucia", "Margaret", "Maria", "Marie",
+     "Mary", "Nancy", "Olivia", "Patricia", "Sandra", "Sarah", "Sofia", "Sophie", "Susan"),
+    ("Andrew", "Anthony", "Antonio", "Carlos", "Charles", "Daniel", "David", "Edward", "François", "George", "Hans", "Henry",
+     "James", "John", "Joseph", "José", "Juan", "Kevin", "Klaus", "Lucas", "Luis", "Martin", "Matthew", "Michael", "Paul",
+     "Peter", "Pierre", "Richard", "Robert", "Stephen", "Thomas", "Wolfgang"),
+    ("Alex", "Casey", "Jamie", "Jordan", "Morgan", "Robin", "Sam", "Taylor"),
     ("Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"),
     ("Александр", "Алексей", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей", "Юрий"),
 )
 # Forms of address, followed by a name.
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra", "Г-н", "Г-жа")
-
-WORD = r"[^\W\d_]"
-NAME = rf"{WORD}[^\W\d_]+"
+TITLES = ("Mr", "MR", "Mrs", "MRS", "Ms", "Miss", "Dr", "DR", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor",
+          "Señora", "Sr", "Sra", "Г-н", "Г-жа")
+
+CAPITAL = r"[^\W\d_a-zß-öø-ÿа-яёά-ώ]"
+# O'Brien and Kennedy-Smith are one name each; the S of BROWN'S isn't part of it.
+NAME = rf"{CAPITAL}(?:['’-](?!S\b){CAPITAL}|[^\W\d_])+"
+NAMES = re.compile(rf"(?<![\w@]){NAME}(?![\w@])")
+GIVEN = "|".join(form for names in GIVEN_NAMES for name in names for form in (name, name.upper()))
 # Words before a credential; bare ones are common in prose, so only an equals sign or a quote makes them one.
 PASSWORD = "[Pp](?:ass(?:word|wd|phrase)|wd|ASS(?:WORD|WD|PHRASE)|WD)"
 KEY = "[AaSsPp](?:pi|PI|ccess|CCESS|ecret|ECRET|rivate|RIVATE|uth|UTH)[ _-]?(?:[Kk]ey|KEY|[Tt]oken|TOKEN)"
@@ -58,9 +71,12 @@ PATTERN = re.compile(
     r"|(?P<phone>(?<!\+)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d))"
     r"|(?P<phone_abroad>(?<!\+)(?:\+|00)[1-9](?:[ ()./-]{0,3}\d){6,14}(?!\d))"
     r"|(?P<phone_national>(?<![.,+/-])(?!\d{1,2}[./-]\d{1,2}[./-]\d{4}\b)\(?0[1-9](?:[ ()./-]{0,2}\d){7,9}(?!\d))"
-    rf"|(?P<name>(?:{'|'.join(TITLES)})\.? {NAME}(?: {NAME})?|(?:{'|'.join(n for x in GIVEN_NAMES for n in x)}) {NAME}))"
+    rf"|(?={CAPITAL})(?P<name>(?:{'|'.join(TITLES)})\.? {NAME}(?: {NAME})?|(?:{GIVEN})(?: {CAPITAL}\.)? {NAME})"
+    rf"|[Mm]y name is (?P<name_given>{NAME}(?: {NAME})?))"
 )
 
+GIVEN_FORMS = {name: names for names in GIVEN_NAMES for name in names}
+
 HEX = ("0123456789abcdef",)
 
 
@@ -73,22 +89,39 @@ def _class_of(classes: tuple[str, ...]) -> dict[str, int]:
     return {c: k for k, chars in enumerate(classes) for c in chars}
 
 
-def permute(text: str, key: bytes, kind: str, exchangeable: tuple[str, ...] = CLASSES) -> str:
-    """A keyed permutation of the strings with ``text``'s classes of characters and its marks.
+def _move(values: list[int], sizes: list[int], key: bytes, context: tuple, back: bool = False) -> None:
+    """Moves each value by an amount drawn from all others, from left to right and from right to left, or undoes it."""
+    places = range(len(values))
+    turns = [(0, k) for k in places] + [(1, k) for k in reversed(places)]
+    for turn, k in reversed(turns) if back else turns:
+        step = _draw(key, *context, turn, k, values[:k], values[k + 1:])
+        values[k] = (values[k] + (-step if back else step)) % sizes[k]
 
-    Each character moves within its class by an amount drawn from all others, once from
-    left to right and once from right to left; undoing the moves in reverse order gives
-    the text back, so different texts stay different.
+
+def exchange(values: list[int], sizes: list[int], key: bytes, *context: object) -> list[int]:
+    """A keyed permutation of all lists of numbers below ``sizes`` that leaves none as it was.
+
+    The numbers are moved, the first goes one up, and the moves are undone. As going up
+    changes every list, so do all steps together.
     """
+    values = list(values)
+    if values:
+        _move(values, sizes, key, context)
+        values[0] = (values[0] + 1) % sizes[0]
+        _move(values, sizes, key, context, back=True)
+    return values
+
+
+def permute(text: str, key: bytes, kind: str, exchangeable: tuple[str, ...] = CLASSES) -> str:
+    """Exchanges the characters of ``text`` within their classes; marks and upper case stay in place."""
     lower = [c.lower() if len(c.lower()) == 1 else c for c in text]
     classes = [_class_of(exchangeable).get(c) for c in lower]
     places = [k for k, found in enumerate(classes) if found is not None]
     shape = "".join(c if found is None else chr(found) for c, found in zip(lower, classes))
-    for turn, order in enumerate((places, places[::-1])):
-        for k in order:
-            chars = exchangeable[classes[k]]
-            others = "".join(lower[:k]) + "\0" + "".join(lower[k + 1:])
-            lower[k] = chars[(chars.index(lower[k]) + _draw(key, kind, shape, turn, k, others)) % len(chars)]
+    chars = [exchangeable[classes[k]] for k in places]
+    found = exchange([c.index(lower[k]) for c, k in zip(chars, places)], [len(c) for c in chars], key, kind, shape)
+    for k, c, value in zip(places, chars, found):
+        lower[k] = c[value]
     return "".join(new.upper() if old.isupper() else new for old, new in zip(text, lower))
 
 
@@ -109,10 +142,7 @@ def _ip(text: str, key: bytes) -> str:
     parts = [int(x) for x in text.split(".")]
     if max(parts) > 255:
         return permute(text, key, "ip")
-    for turn, order in enumerate((range(4), range(3, -1, -1))):
-        for k in order:
-            parts[k] = (parts[k] + _draw(key, "ip", turn, k, parts[:k], parts[k + 1:])) % 256
-    return ".".join(map(str, parts))
+    return ".".join(map(str, exchange(parts, [256] * 4, key, "ip")))
 
 
 def _email(text: str, key: bytes) -> str:
@@ -127,15 +157,24 @@ def _secret(text: str, key: bytes) -> str:
     return permute(text, key, "secret", HEX if re.fullmatch("[0-9a-f]+", text) else CLASSES)
 
 
+def _is_title(word: str) -> bool:
+    return word.rstrip(".") in TITLES
+
+
 def _name(text: str, key: bytes) -> str:
     out = []
     for k, word in enumerate(text.split(" ")):
-        names = next((names for names in GIVEN_NAMES if word in names), None)
+        given = word if word in GIVEN_FORMS else word.title()
+        names = GIVEN_FORMS.get(given)
         if names:
             order = sorted(names, key=lambda n: _draw(key, "given", n))
-            out.append(order[(order.index(word) + 1) % len(order)])
+            new = order[(order.index(given) + 1) % len(order)]
+            out.append(new.upper() if word.isupper() else new)
         else:
-            out.append(word if k == 0 and word.rstrip(".") in TITLES else permute(word, key, "surname"))
+            new = word if k == 0 and _is_title(word) else permute(word, key, "surname")
+            while new.title() in GIVEN_FORMS:  # these stand for given names
+                new = permute(new, key, "surname")
+            out.append(new)
     return " ".join(out)
 
 
@@ -151,9 +190,28 @@ def _found(match: re.Match) -> tuple[str, str]:
     return match.lastgroup.split("_")[0], match[match.lastgroup]
 
 
-def _with_surrogate(match: re.Match, key: bytes) -> str:
-    start, end = (x - match.start() for x in match.span(match.lastgroup))
-    return match[0][:start] + surrogate(*_found(match), key) + match[0][end:]
+def entities(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of each entity in ``text``, in order and apart from one another."""
+    found = [(*m.span(m.lastgroup), _found(m)[0]) for m in PATTERN.finditer(text)]
+    people = {word.lower() for start, end, kind in found if kind == "name" for word in text[start:end].split(" ") if not _is_title(word)}
+    if not people:
+        return found
+    again = [(*m.span(), "name") for m in NAMES.finditer(text) if m[0].lower() in people]
+    apart, last = [], 0
+    for start, end, kind in sorted(found + again, key=lambda span: (span[0], -span[1])):
+        if start >= last:
+            apart.append((start, end, kind))
+            last = end
+    return apart
+
+
+def replaced(text: str, key: bytes) -> tuple[str, int]:
+    """The text with surrogates, and how many it has."""
+    parts, last, found = [], 0, entities(text)
+    for start, end, kind in found:
+        parts += [text[last:start], surrogate(kind, text[start:end], key)]
+        last = end
+    return "".join([*parts, text[last:]]), len(found)
 
 
 def _replaced(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:
@@ -162,7 +220,7 @@ def _replaced(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.Reco
         for text in batch.column(1).to_pylist():
             n = 0
             if text:
-                text, n = PATTERN.subn(lambda m: _with_surrogate(m, key), text)
+                text, n = replaced(text, key)
             out.append(text)
             counts.append(n)
         yield pa.RecordBatch.from_arrays(
@@ -185,7 +243,7 @@ def replace_entities(
 
 def _entities(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = {_found(m) for text in batch.column(0).to_pylist() if text for m in PATTERN.finditer(text)}
+        found = {(kind, text[start:end]) for text in batch.column(0).to_pylist() if text for start, end, kind in entities(text)}
         rows = [(kind, text, surrogate(kind, text, key)) for kind, text in sorted(found)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[k] for r in rows], pa.string()) for k in range(3)], names=["kind", "entity", "surrogate"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -233,6 +234,35 @@ def test_entities_in_their_usual_forms_are_replaced(spark):
     assert [r.text for r in rows[len(found):]] == plain
 
 
+def test_people_keep_their_surrogates_within_a_text(spark):
+    # People made up for this test.
+    texts = [
+        "Maria Brown met Brown again. BROWN'S car, Brown's dog, and Maria left.", "MARIA BROWN", "Dr. Smith", "Jordan Lee",
+        "My name is Zora O'Neal. Write to O'Neal", "John F. Kennedy-Smith", "Maria went home. The brown dog of Brown stayed.",
+        "A browned Brownie for Maria Brown",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    rows = pii.replace_entities(df, "key").orderBy("doc_id").collect()
+    given, surname = rows[1].text.title().split(" ")
+    assert "Maria" != given and "Brown" != surname
+    assert rows[0].text == f"{given} {surname} met {surname} again. {surname.upper()}'S car, {surname}'s dog, and {given} left."
+    assert rows[2].text.startswith("Dr. ") and "Smith" not in rows[2].text
+    assert "Jordan" not in rows[3].text and "Lee" not in rows[3].text
+    assert "Zora" not in rows[4].text and "Neal" not in rows[4].text and rows[4].n_replaced == 2
+    assert not {"John", "Kennedy", "Smith"} & set(re.findall(r"\w+", rows[5].text))
+    assert rows[6].text == texts[6]
+    assert rows[7].text == f"A browned Brownie for {given} {surname}"
+
+
+@pytest.mark.parametrize("key", [b"k", b"another"])
+def test_nothing_stands_for_itself(key):
+    for alphabet in (["0123456789"] * 3, ["aeiou", "bcdfghjklmnpqrstvwxyz"], ["aeiou", "-", "aeiou"], ["0123456789"]):
+        words = ["".join(chars) for chars in itertools.product(*alphabet)]
+        found = [pii.permute(word, key, "test") for word in words]
+        assert sorted(found) == sorted(words)
+        assert all(a != b for a, b in zip(found, words))
+
+
 def test_quality_measures_equal_brute_force(odd):
     for row in quality.quality_scores(odd.select("doc_id", "text"), quality.train([], [])).join(odd.distinct(), "doc_id").collect():
         words = WORD.findall(row.text or "")
