@@ -86,10 +86,11 @@ def test_runner_writes_replaces_and_refuses(spark, scratch):
     bad = _table(spark, f"{scratch}/bad", ["1,Gold Rush (1995),"])
     with pytest.raises(JobFailed):
         run_report(spark, "movie_report", bad, f"{scratch}/never")
-    assert read_report_lines(spark, f"{scratch}/never").count() == 0
+    assert not os.path.exists(f"{scratch}/never")
+    earlier = rows_of(read_report_lines(spark, out))
     with pytest.raises(JobFailed):
         run_report(spark, "movie_report", bad, out)
-    assert read_report_lines(spark, out).count() == 0  # the earlier report is gone
+    assert len(earlier) == 5 and rows_of(read_report_lines(spark, out)) == earlier  # the earlier report is as it was
     assert run_report(spark, "movie_report_lenient", bad, f"{scratch}/lenient") == 3
     assert spark.read.parquet(f"{scratch}/lenient_rejects").count() == 1
     with pytest.raises(JobFailed):
