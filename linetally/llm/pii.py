@@ -3,8 +3,9 @@
 A surrogate keeps the entity's format: letters stay letters of their script and case,
 vowels stay vowels, digits stay digits and marks stay in place. The mapping is a keyed
 permutation of all strings of a format, so two entities of one kind never share a surrogate,
-none stands for itself, and no table of entities has to be kept or looked up. Given names map
-to given names of the same gender and script.
+none stands for itself, and no table of entities has to be kept or looked up. Only characters
+outside ``CLASSES`` stay, so a name in another script, such as Chinese, is left in clear. Given
+names map to given names of the same gender and script.
 
 People are found by a form of address, by a common given name before another name, or after
 "my name is". Once found, their names are replaced wherever the same text has them again, in
