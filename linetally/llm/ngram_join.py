@@ -177,6 +177,17 @@ def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in range(2)], names=["a", "b"])
 
 
+def _star_links(near: DataFrame) -> DataFrame:
+    """Links that connect each ``id`` with all of its ``firsts``, at most one for each band.
+
+    An id is linked with the smallest of them, and that one with the others. Near copies share most of these, so
+    that a group of them has about one link for each member.
+    """
+    hub = F.col("firsts")[0]
+    others = near.select(hub.alias("a"), F.explode("firsts").alias("b")).distinct()
+    return near.select(F.col("id").alias("a"), hub.alias("b")).union(others).where("a != b")
+
+
 def _prime_from(n: int) -> int:
     while any(n % k == 0 for k in range(2, int(n ** 0.5) + 1)):
         n += 1
@@ -212,11 +223,11 @@ def similar_groups(
     while turn <= blocks:
         open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("id").alias("b"))
         near = labelled.join(open_keys.where("low != high").select("key", "b"), "key")
-        near = settled(near.select(F.col("id").alias("a"), "b", "n_shingles").distinct())
+        near = settled(near.groupBy("id", "n_shingles").agg(F.sort_array(F.collect_set("b")).alias("firsts")))
         if near.isEmpty():
             break
-        family = components(near)
-        sized = near.select(F.col("a").alias("node"), "n_shingles").distinct().join(family, "node")
+        family = components(_star_links(near))
+        sized = near.select(F.col("id").alias("node"), "n_shingles").join(family, "node")
         size = sized.groupBy("label").agg(F.sum("n_shingles").alias("size"))
         if turn == 0:
             largest = size.agg(F.max("size")).first()[0]

@@ -72,6 +72,20 @@ def test_ngram_join_equals_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in ngram_join.similar_groups(df).collect()} == expected
 
 
+def test_near_copies_have_few_links(spark, monkeypatch):
+    """A large group of near copies is connected by about one link for each member, not one for each band."""
+    base, texts = prose(50, 200), []
+    for copy in range(120):
+        words = list(base)
+        words[random.Random(copy).randrange(len(words))] = f"new{copy}"
+        texts.append((copy, " ".join(words)))
+    counts = []
+    monkeypatch.setattr(ngram_join, "components", lambda edges: counts.append(edges.count()) or components.components(edges))
+    found = ngram_join.similar_groups(spark.createDataFrame(texts, "doc_id BIGINT, text STRING"))
+    assert {r.component_id for r in found.collect()} == {0}
+    assert max(counts) <= 2 * len(texts)
+
+
 def test_ngram_join_on_odd_rows(odd, empty):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(odd).collect()}
     assert [found[k] for k in range(7)] == [(0, 0), (0, 1), (0, 2), (1, 3), (1, 3), (1, 5), (1, 5)]
