@@ -31,13 +31,21 @@ LOW = "filter(if(size(hashes) < {least}, array(), sequence(0, size(hashes) - {wo
 GAPS = """filter(transform(array_append(low, size(hashes) - {words} + 1), (k, i) -> struct(coalesce(get(low, i - 1), -1) AS after, k)), x -> x.k - x.after > {span})"""
 FILLED = "if(size(gaps) = 0, low, sort_array(concat(low, flatten(transform(gaps, x -> sequence(x.after + 1, x.k - 1))))))"
 # Low words first; then upper half of the hash of three words, so that a common word doesn't always win; then position; as one number.
-RANKED = """transform(low, k -> (xxhash64(slice(hashes, k + 1, least({words}, 3))) & 9223372032559808512L) | k
+RANKED = """transform(low, k -> (xxhash64({three}) & 9223372032559808512L) | k
     | if(get(hashes, k) < -6148914691236517205L, -9223372036854775807L - 1, 0L))"""
 PLACE = "({} & 4294967295L)"
 # Drops words that are the smallest of no {span} positions in a row, as both neighbours that are left are smaller and near.
 SMALLEST = f"""filter(low, (x, i) -> NOT coalesce(
     get(low, i - 1) < x AND get(low, i + 1) < x AND {PLACE.format('get(low, i + 1)')} - {PLACE.format('get(low, i - 1)')} <= {{span}}, false))"""
 ROUNDS = 4  # further ones would drop few
+# Marks as one number each: how many are before it, then its position.
+NUMBERED = "transform(low, (x, i) -> shiftleft(bigint(i), 32) | (x & 4294967295L))"
+# Within a run of one word, marks follow each other and have equal surroundings. The first stands for them all.
+HEADS = f"""filter(marks, (x, i) -> NOT coalesce(get(marks, i - 1) = x - 4294967297L
+    AND {PLACE.format('x')} BETWEEN {{span}} AND size(hashes) - {{least}}
+    AND get(hashes, int({PLACE.format('x')})) = get(hashes, int({PLACE.format('x')}) - 1)
+    AND slice(hashes, int({PLACE.format('x')}) - {{span}} + 1, {{least}} + {{span}} - 1)
+        = slice(hashes, int({PLACE.format('x')}) - {{span}} + 2, {{least}} + {{span}} - 1), false))"""
 # Words from a mark on, or from a window's start on.
 CODE = "xxhash64(slice(hashes, k + 1, {words}))"
 # First and last start of the windows around a mark, and all words that these windows hold.
@@ -67,24 +75,26 @@ def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str
     in a text with a smaller id or further up in the same one. So the first copy of a passage always stays.
     """
     span = max(least_words * 7 // 10, 1)  # positions of which one is marked
-    sizes = {"least": least_words, "span": span, "words": least_words - span + 1}
+    sizes = {"least": least_words, "span": span, "words": least_words - span + 1,
+             "three": ", ".join(f"get(hashes, k + {n})" for n in range(min(least_words - span + 1, 3)))}
     texts = df.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def hashed(rows: DataFrame, *columns: str) -> DataFrame:
         return rows.select("id", *columns, F.expr(SPACED).alias("spaced")).select("id", *columns, F.expr(HASHES).alias("hashes"))
 
-    mark = f"struct(k, i, {LAST} AS last, {CODE} AS code, {AROUND} AS around)".format(**sizes)
     marks = hashed(texts).select("id", "hashes", F.expr(LOW.format(**sizes)).alias("low"))
     marks = marks.select("*", F.expr(GAPS.format(**sizes)).alias("gaps"))
     for step in (FILLED, RANKED, *[SMALLEST] * ROUNDS):
         marks = marks.select("id", "hashes", F.expr(step.format(**sizes)).alias("low"))
-    marks = marks.select("id", F.expr(f"transform(transform(low, x -> int({PLACE.format('x')})), (k, i) -> {mark})").alias("marks"))
-    # Within a run of one word, marks follow each other and are alike. The first stands for them all.
-    marks = marks.select("id", F.expr(
-        "filter(marks, (x, i) -> NOT coalesce(get(marks, i - 1).k = x.k - 1 AND get(marks, i - 1).around = x.around, false))").alias("heads"), F.size("marks").alias("n"))
-    marks = marks.select("id", F.explode_outer(F.expr("transform(heads, (x, i) -> struct(x, coalesce(get(heads, i + 1).i, n) - x.i - 1 AS more))")).alias("mark"))
-    marks = settled(marks.where("mark IS NOT NULL").select("id", "mark.x.k", "mark.x.last", "mark.x.code", "mark.x.around", "mark.more"))
+    marks = marks.select("id", "hashes", F.size("low").alias("n"), F.expr(NUMBERED).alias("marks"))
+    marks = marks.select("id", "hashes", "n", F.expr(HEADS.format(**sizes)).alias("heads"))
+    # Slices are hashed a row each, where Spark compiles the expressions; inside transform() it interprets them.
+    marks = marks.select("id", "hashes", "n", "heads", F.posexplode_outer("heads").alias("at", "x")).where("x IS NOT NULL")
+    marks = marks.select("id", "hashes", F.expr(f"int({PLACE.format('x')})").alias("k"), F.expr(
+        "int(coalesce(shiftright(get(heads, at + 1), 32), n) - shiftright(x, 32) - 1)").alias("more"))
+    marks = settled(marks.selectExpr(
+        "id", "k", *(f"{what} AS {name}".format(**sizes) for what, name in ((LAST, "last"), (CODE, "code"), (AROUND, "around"))), "more"))
     runs = marks.where("more > 0").selectExpr("id", f"{FIRST.format(**sizes)} + 1 AS k", "last + more AS last")
     # Aggregates are settled before they are joined, so that Spark can split the rows of a frequent passage.
     codes = marks.groupBy("code").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varied"))
@@ -97,18 +107,14 @@ def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str
     # Surroundings that are new: their windows are compared one by one.
     new = settled(groups.where("varied").groupBy("first.id").agg(F.sort_array(F.collect_set("first.k")).alias("marks")))
     starts = f"array_distinct(flatten(transform(marks, k -> sequence({FIRST}, {LAST}))))".format(**sizes)
-    windows = (
-        hashed(texts.join(broadcast_if_small(new, new.count()), "id"), "marks")
-        .select("id", F.expr(f"sort_array(transform({starts}, k -> struct({CODE.format(words=least_words)} AS code, k)))").alias("windows"))
-        .select("id", F.explode_outer(F.expr(
-            "transform(windows, (x, i) -> struct(x.code, x.k, coalesce(x.code = get(windows, i - 1).code, false) AS again))")).alias("window"))
-    )
-    windows = settled(windows.where("window IS NOT NULL").select("id", "window.*"))
-    # Further copies within a text are known by now, so texts compare just the first.
-    firsts = windows.where("NOT again").groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    firsts = settled(firsts.where("first < last").select("code", "first"))
-    later = windows.where("NOT again").join(firsts, "code").where("id > first").select("id", "k")
-    later = later.union(windows.where("again").select("id", "k")).select("id", "k", F.col("k").alias("last"))
+    windows = hashed(texts.join(broadcast_if_small(new, new.count()), "id"), "marks").select("id", "hashes", F.explode_outer(F.expr(starts)).alias("k"))
+    windows = settled(windows.where("k IS NOT NULL").selectExpr("id", "k", f"{CODE} AS code".format(words=least_words)))
+    firsts = settled(windows.groupBy("code").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("code", "first"))
+    copies = settled(windows.join(firsts, "code"))
+    # The text with the first copy may hold others further on.
+    own = copies.where("id = first").groupBy("code").agg(F.min("k").alias("start"), F.max("k").alias("end")).where("start < end")
+    later = copies.where("id = first").join(settled(own), "code").where("k > start").select("id", "k")
+    later = later.union(copies.where("id > first").select("id", "k")).select("id", "k", F.col("k").alias("last"))
 
     edges = (
         f"zip_with(filter(starts, (x, k) -> k = 0 OR x - get(starts, k - 1) > {least_words}),"

@@ -188,6 +188,15 @@ def test_line_dedup_follows_a_later_copy(spark):
     assert [r.text for r in line_dedup.without_repeated_lines(df).orderBy("doc_id").collect()] == [f"{passage}\nother", end, ""]
 
 
+def test_line_dedup_finds_further_copies_in_the_first_text(spark):
+    """Copies within one text go too, also where their surroundings differ and one word fills whole passages."""
+    passage, other = prose(11, 50), prose(12, 40)
+    texts = [passage + other + passage + other[7:14] + passage, other[:30] + passage, ["same"] * 200, other[:5] + ["same"] * 50]
+    df = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id BIGINT, text STRING")
+    found = [r.text.split() for r in line_dedup.without_repeated_lines(df).orderBy("doc_id").collect()]
+    assert found == [passage + other + other[7:14], other[:30], ["same"], other[:5]]
+
+
 def test_line_dedup_on_odd_rows(odd, empty):
     found = line_dedup.without_repeated_lines(odd)
     assert found.count() == odd.count() and found.columns == [*odd.columns, "n_removed"]
