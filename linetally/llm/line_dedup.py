@@ -16,36 +16,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.tables import read_table, settled
+from linetally.llm.tables import read_table
 from linetally.operators.joins import broadcast_if_small
+from linetally.session import scratch_path
 
 LEAST_WORDS = 50
 
 BLANKS = r" \t\r\n\u000B\u000C"
 # The text with spaces for all blanks, and its words; most texts have no blanks in a row, so that none need leaving out.
-SPACED = r"if(text RLIKE '[\t\r\u000B\u000C]', translate(text, '\t\r\n\u000B\u000C', '     '), replace(text, '\n', ' '))"
+SPACED = r'''if(contains(text, '\t') OR contains(text, '\r') OR contains(text, '\u000B') OR contains(text, '\u000C'),
+    translate(text, '\t\r\n\u000B\u000C', '     '), replace(text, '\n', ' '))'''
 WORDS = "if(contains(spaced, '  ') OR startswith(spaced, ' ') OR endswith(spaced, ' '), array_remove(split(spaced, ' '), ''), split(spaced, ' '))"
 HASHES = f"transform({WORDS}, w -> xxhash64(w))"
 # Positions of the words with low hashes, one in six, and all positions between where more than {span} in a row hold none.
 LOW = "filter(if(size(hashes) < {least}, array(), sequence(0, size(hashes) - {words})), k -> get(hashes, k) < -6148914691236517205L)"
-GAPS = """filter(transform(array_append(low, size(hashes) - {words} + 1), (k, i) -> struct(coalesce(get(low, i - 1), -1) AS after, k)), x -> x.k - x.after > {span})"""
-FILLED = "if(size(gaps) = 0, low, sort_array(concat(low, flatten(transform(gaps, x -> sequence(x.after + 1, x.k - 1))))))"
+GAPS = "filter(arrays_zip(array_prepend(low, -1), array_append(low, size(hashes) - {words} + 1)), x -> x.`1` - x.`0` > {span})"
+FILLED = "if(size(gaps) = 0, low, sort_array(concat(low, flatten(transform(gaps, x -> sequence(x.`0` + 1, x.`1` - 1))))))"
 # Low words first; then upper half of the hash of three words, so that a common word doesn't always win; then position; as one number.
 RANKED = """transform(low, k -> (xxhash64({three}) & 9223372032559808512L) | k
     | if(get(hashes, k) < -6148914691236517205L, -9223372036854775807L - 1, 0L))"""
 PLACE = "({} & 4294967295L)"
-# Drops words that are the smallest of no {span} positions in a row, as both neighbours that are left are smaller and near.
-SMALLEST = f"""filter(low, (x, i) -> NOT coalesce(
-    get(low, i - 1) < x AND get(low, i + 1) < x AND {PLACE.format('get(low, i + 1)')} - {PLACE.format('get(low, i - 1)')} <= {{span}}, false))"""
-ROUNDS = 4  # further ones would drop few
-# Marks as one number each: how many are before it, then its position.
-NUMBERED = "transform(low, (x, i) -> shiftleft(bigint(i), 32) | (x & 4294967295L))"
-# Within a run of one word, marks follow each other and have equal surroundings. The first stands for them all.
-HEADS = f"""filter(marks, (x, i) -> NOT coalesce(get(marks, i - 1) = x - 4294967297L
-    AND {PLACE.format('x')} BETWEEN {{span}} AND size(hashes) - {{least}}
-    AND get(hashes, int({PLACE.format('x')})) = get(hashes, int({PLACE.format('x')}) - 1)
-    AND slice(hashes, int({PLACE.format('x')}) - {{span}} + 1, {{least}} + {{span}} - 1)
-        = slice(hashes, int({PLACE.format('x')}) - {{span}} + 2, {{least}} + {{span}} - 1), false))"""
+# Words that are the smallest of no {span} positions in a row aren't marked: smaller ones, or the text's ends, are near on both sides.
+NEIGHBOURS = 10  # more would drop few
+BEFORE, AFTER = ("CASE " + " ".join(f"WHEN get(low, at {sign} {n}) < x THEN get(low, at {sign} {n})" for n in range(1, NEIGHBOURS + 1)) + " END"
+                 for sign in "-+")
+SMALLEST = f"coalesce({PLACE.format(AFTER)}, size(hashes) - {{words}} + 1) - coalesce({PLACE.format(BEFORE)}, -1) > {{span}}"
+# Deep within a run of one word all marks have equal surroundings. One in {span} is enough there to reach every window.
+WITHIN = """k % {span} != 0 AND k > {span} AND k + {least} < size(hashes) AND get(hashes, k) = get(hashes, k + 1)
+    AND slice(hashes, k - {span}, {least} + {span} + 1) = slice(hashes, k - {span} + 1, {least} + {span} + 1)"""
 # Words from a mark on, or from a window's start on.
 CODE = "xxhash64(slice(hashes, k + 1, {words}))"
 # First and last start of the windows around a mark, and all words that these windows hold.
@@ -67,6 +65,16 @@ KEPT = rf"""concat(
     array_join(slice(pieces, lead + element_at(passages, -1).end + 1, size(pieces)), ''))"""
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared checkpoint folder, as Parquet since they are many and narrow.
+
+    Joins sort and merge them: their files can be small enough for a broadcast where the rows are not.
+    """
+    folder = scratch_path(df.sparkSession, "passages")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages to remove: ``id`` and ``passages``, in order, each from word ``first`` up to before word ``end``.
@@ -85,42 +93,38 @@ def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str
 
     marks = hashed(texts).select("id", "hashes", F.expr(LOW.format(**sizes)).alias("low"))
     marks = marks.select("*", F.expr(GAPS.format(**sizes)).alias("gaps"))
-    for step in (FILLED, RANKED, *[SMALLEST] * ROUNDS):
+    for step in (FILLED, RANKED):
         marks = marks.select("id", "hashes", F.expr(step.format(**sizes)).alias("low"))
-    marks = marks.select("id", "hashes", F.size("low").alias("n"), F.expr(NUMBERED).alias("marks"))
-    marks = marks.select("id", "hashes", "n", F.expr(HEADS.format(**sizes)).alias("heads"))
-    # Slices are hashed a row each, where Spark compiles the expressions; inside transform() it interprets them.
-    marks = marks.select("id", "hashes", "n", "heads", F.posexplode_outer("heads").alias("at", "x")).where("x IS NOT NULL")
-    marks = marks.select("id", "hashes", F.expr(f"int({PLACE.format('x')})").alias("k"), F.expr(
-        "int(coalesce(shiftright(get(heads, at + 1), 32), n) - shiftright(x, 32) - 1)").alias("more"))
-    marks = settled(marks.selectExpr(
-        "id", "k", *(f"{what} AS {name}".format(**sizes) for what, name in ((LAST, "last"), (CODE, "code"), (AROUND, "around"))), "more"))
-    runs = marks.where("more > 0").selectExpr("id", f"{FIRST.format(**sizes)} + 1 AS k", "last + more AS last")
-    # Aggregates are settled before they are joined, so that Spark can split the rows of a frequent passage.
+    # From here on each word is a row, for which Spark compiles the expressions; inside filter() and transform() it interprets them.
+    marks = marks.select("id", "hashes", "low", F.posexplode_outer("low").alias("at", "x")).where("x IS NOT NULL").where(SMALLEST.format(**sizes))
+    marks = marks.select("id", "hashes", F.expr(f"int({PLACE.format('x')})").alias("k")).where(f"NOT ({WITHIN})".format(**sizes))
+    marks = stored(marks.selectExpr(
+        "id", "k", *(f"{what} AS {name}".format(**sizes) for what, name in ((LAST, "last"), (CODE, "code"), (AROUND, "around")))))
+    # Aggregates are stored before they are joined, so that Spark can split the rows of a frequent passage.
     codes = marks.groupBy("code").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varied"))
-    codes = settled(codes.where("n > 1").select("code", "varied"))
-    marks = settled(marks.drop("more").join(codes, "code"))
-    groups = settled(marks.groupBy("code", "around", "varied").agg(F.min(F.struct("id", "k")).alias("first"), F.count("*").alias("n")))
-    again = marks.join(groups.where("n > 1").select("code", "around", "first"), ["code", "around"]).where("struct(id, k) > first")
+    codes = stored(codes.where("n > 1").select("code", "varied"))
+    marks = stored(marks.join(codes.hint("merge"), "code"))
+    groups = stored(marks.groupBy("code", "around", "varied").agg(F.min(F.struct("id", "k")).alias("first"), F.count("*").alias("n")))
+    again = marks.join(groups.where("n > 1").select("code", "around", "first").hint("merge"), ["code", "around"]).where("struct(id, k) > first")
     again = again.select("id", F.expr(FIRST.format(**sizes)).alias("k"), "last")
 
     # Surroundings that are new: their windows are compared one by one.
-    new = settled(groups.where("varied").groupBy("first.id").agg(F.sort_array(F.collect_set("first.k")).alias("marks")))
+    new = stored(groups.where("varied").groupBy("first.id").agg(F.sort_array(F.collect_set("first.k")).alias("marks")))
     starts = f"array_distinct(flatten(transform(marks, k -> sequence({FIRST}, {LAST}))))".format(**sizes)
     windows = hashed(texts.join(broadcast_if_small(new, new.count()), "id"), "marks").select("id", "hashes", F.explode_outer(F.expr(starts)).alias("k"))
-    windows = settled(windows.where("k IS NOT NULL").selectExpr("id", "k", f"{CODE} AS code".format(words=least_words)))
-    firsts = settled(windows.groupBy("code").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("code", "first"))
-    copies = settled(windows.join(firsts, "code"))
+    windows = stored(windows.where("k IS NOT NULL").selectExpr("id", "k", f"{CODE} AS code".format(words=least_words)))
+    firsts = stored(windows.groupBy("code").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("code", "first"))
+    copies = stored(windows.join(firsts.hint("merge"), "code"))
     # The text with the first copy may hold others further on.
     own = copies.where("id = first").groupBy("code").agg(F.min("k").alias("start"), F.max("k").alias("end")).where("start < end")
-    later = copies.where("id = first").join(settled(own), "code").where("k > start").select("id", "k")
+    later = copies.where("id = first").join(stored(own).hint("merge"), "code").where("k > start").select("id", "k")
     later = later.union(copies.where("id > first").select("id", "k")).select("id", "k", F.col("k").alias("last"))
 
     edges = (
         f"zip_with(filter(starts, (x, k) -> k = 0 OR x - get(starts, k - 1) > {least_words}),"
         f" filter(starts, (x, k) -> k = size(starts) - 1 OR get(starts, k + 1) - x > {least_words}),"
         f" (first, last) -> struct(first, last + {least_words} AS end))")
-    repeated = later.union(again).union(runs).groupBy("id").agg(F.collect_set(F.struct("k", "last")).alias("runs"))
+    repeated = later.union(again).groupBy("id").agg(F.collect_set(F.struct("k", "last")).alias("runs"))
     return repeated.select("id", F.expr("array_sort(array_distinct(flatten(transform(runs, x -> sequence(x.k, x.last)))))").alias("starts")).select(
         "id", F.expr(edges).alias("passages"))
 
@@ -131,11 +135,11 @@ def without_repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column
     All columns stay; an earlier column ``n_removed`` is replaced. NULL and empty texts and rows without an id are
     left alone. Rows that share an id must be equal and are treated alike. A very long text is one row throughout.
     """
-    found = settled(repeated_passages(df, id_column, text_column, **limits).withColumnRenamed("id", "found_id"))
+    found = stored(repeated_passages(df, id_column, text_column, **limits).withColumnRenamed("id", "found_id"))
     rows = df.select(F.struct("*").alias("row"))
     joined = rows.join(broadcast_if_small(found, found.count()), F.col(f"row.{id_column}") == F.col("found_id"), "left").select(
         "row", "passages", F.col(f"row.{text_column}").alias("text"))
-    cut = joined.select("*", F.expr(f"if(passages IS NULL, NULL, {PIECES})").alias("pieces"), F.expr(LEAD).alias("lead"))
+    cut = joined.select("*", F.expr(f"if(passages IS NULL, NULL, {PIECES})").alias("pieces"), F.expr(f"if(passages IS NULL, NULL, {LEAD})").alias("lead"))
     text = F.expr(f"if(passages IS NULL, text, {KEPT})")
     columns = [(text if c == text_column else F.col("row").getField(c)).alias(c) for c in df.columns if c != "n_removed"]
     removed = F.expr("coalesce(aggregate(passages, 0L, (n, x) -> n + x.end - x.first), 0L)")

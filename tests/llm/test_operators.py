@@ -197,6 +197,15 @@ def test_line_dedup_finds_further_copies_in_the_first_text(spark):
     assert found == [passage + other + other[7:14], other[:30], ["same"], other[:5]]
 
 
+def test_line_dedup_covers_runs_of_one_word(spark):
+    """Of a run of one word the first window stays and all else goes, however long the run and wherever it begins."""
+    texts = [prose(400 + n, n % 7) + [f"same{n}"] * n + prose(500 + n, n % 5) for n in (84, 85, 86, 87, 88, 105, 106, 121, 140, 300)]
+    df = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id BIGINT, text STRING")
+    found = {r.id: [(p.first, p.end) for p in r.passages] for r in line_dedup.repeated_passages(df).collect()}
+    runs = [[k for k, word in enumerate(words) if word.startswith("same")] for words in texts]
+    assert found == {k: [(run[0] + 1, run[-1] + 1)] for k, run in enumerate(runs)}
+
+
 def test_line_dedup_on_odd_rows(odd, empty):
     found = line_dedup.without_repeated_lines(odd)
     assert found.count() == odd.count() and found.columns == [*odd.columns, "n_removed"]
