@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from linetally.llm.tables import read_table, settled
+from linetally.llm.tables import read_table, settled, small_batches
 from linetally.llm.text_hashes import spaced
 
 CAPACITY = 4096
@@ -29,7 +30,7 @@ END_TOKEN = 1
 GROUPS = 24
 SMALL_SHARE = 8
 LANES = 64
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 WORDS_AT_ONCE = 500
 TEXTS_AT_ONCE = 500
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -44,12 +45,14 @@ class WordEncoder:
 
     The tokenizer never joins characters across white space, so a text's ids are
     those of its words in order. It also splits a word before a final comma or full stop and
-    lowers its case, so such forms share one encoding. Forgets all words beyond
-    ``CACHED_WORDS``.
+    lowers its case, so such forms share one encoding, and takes words of the letters a-z
+    as they are. Beyond ``CACHED_WORDS`` only the words of the texts at hand are kept.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
         self.known: dict[str, bytes] = {}
         tokens = self.tokenizer.get_vocab()
         self.word_end = np.zeros(max(tokens.values()) + 1, dtype=bool)
@@ -59,18 +62,20 @@ class WordEncoder:
         found = [spaced(text).split(" ") for text in texts]
         distinct = set().union(*found)
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
+            self.known = {word: self.known[word] for word in distinct if word in self.known}
         self._learn(distinct.difference(self.known))
         return (b"".join(map(self.known.__getitem__, words)) for words in found)
 
     def _learn(self, new: set[str]) -> None:
         composed = [word for word in new if not (word.isalpha() and word.islower())]
         parts = new.difference(composed).union(*map(_parts, composed)).difference(self.known)
-        letters = [part for part in parts if part.isalpha()]
-        together = [letters[at:at + WORDS_AT_ONCE] for at in range(0, len(letters), WORDS_AT_ONCE)]
-        joined = self.tokenizer.encode_batch_fast([" ".join(words) for words in together], add_special_tokens=False)
-        for words, coded in zip(together, joined):
-            parts.difference_update(self._learn_letters(words, coded.ids))
+        plain = [part for part in parts if part.isascii() and part.isalpha() and part.islower()]
+        letters = [part for part in parts.difference(plain) if part.isalpha()]
+        for tokenizer, found in ((self.plain, plain), (self.tokenizer, letters)):
+            together = [found[at:at + WORDS_AT_ONCE] for at in range(0, len(found), WORDS_AT_ONCE)]
+            joined = tokenizer.encode_batch_fast([" ".join(words) for words in together], add_special_tokens=False)
+            for words, coded in zip(together, joined):
+                parts.difference_update(self._learn_letters(words, coded.ids))
         others = list(parts)
         for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
@@ -246,7 +251,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     lane = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(LANES)).cast("int")
-    pieces = settled(pieces.withColumn("lane", lane))
+    with small_batches(spark, TEXTS_AT_ONCE):
+        pieces = settled(pieces.withColumn("lane", lane))
     counts = pieces.groupBy("length", "lane").count().collect()
     before, histogram = [], {}
     for length, number, n in sorted(map(tuple, counts)):

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 from linetally.llm import (
     components, fingerprints, language_id, line_dedup, mixing, ngram_join, packing, pii, quality, token_counts, warc,
 )
+from linetally.llm.tables import BATCH_ROWS_CONF
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, id STRING, tokens INT, label INT"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -368,6 +370,27 @@ def test_word_encoding_equals_the_tokenizer():
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoding_keeps_the_words_at_hand(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    with open(packing.tokenizer_path(), encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    for text in ["one two three four", "four Five, été", "four six"]:
+        assert np.frombuffer(*encoder.encode([text]), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(encoder.known) == {"four", "six"}
+
+
+def test_packing_reads_texts_in_small_batches(spark):
+    def sizes(batches):
+        for k, batch in enumerate(batches):
+            yield pa.RecordBatch.from_pydict({"id": [k], "piece": [0], "start": [len(batch)], "length": [1], "ids_crc32": [0]}, pa.schema(
+                [("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
+
+    before = spark.conf.get(BATCH_ROWS_CONF)
+    found = packing.pack(spark.range(0, 3000, 1, 1).mapInArrow(sizes, packing.PIECES)).collect()
+    assert sum(r.start for r in found) == 3000 and max(r.start for r in found) <= packing.TEXTS_AT_ONCE
+    assert spark.conf.get(BATCH_ROWS_CONF) == before
+
+
 def test_archives_round_trip(spark, scratch):
     payloads = ["x" * 150_000 + "WARC/1.1\r\n\r\n\r\nWARC/1.1\r\né" * 50, "", None, "WARC/1.1\r\n", "same" * 400, "same" * 400, "short", "short"]
     df = spark.createDataFrame([(k, p, "u\r\nv") for k, p in enumerate(payloads)], "page_id BIGINT, html STRING, url STRING")
