@@ -11,28 +11,33 @@ places, and small pieces go to the fullest sequence that still has room.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
+from tokenizers.pre_tokenizers import Sequence as InOrder
 
 from linetally.llm.tables import read_table, settled, small_batches
-from linetally.llm.text_hashes import spaced
 
 CAPACITY = 4096
 END_TOKEN = 1
 GROUPS = 24
 SMALL_SHARE = 8
 LANES = 64
-CACHED_WORDS = 250_000
-WORDS_AT_ONCE = 500
+CACHED_WORDS = 150_000
+WORDS_AT_ONCE = 50
 TEXTS_AT_ONCE = 500
+LATIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 VOCABULARY_FILE = "word_bpe_49k.json"
 PIECES = "id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
 Run = tuple[int, int, int, int, int]
@@ -41,66 +46,95 @@ _encoders: dict[int, "WordEncoder"] = {}
 
 
 class WordEncoder:
-    """Token ids of words as little-endian 32-bit bytes, looked up once per word.
+    """Token ids of words as little-endian 32-bit bytes, looked up once for each distinct word of the texts at hand.
 
     The tokenizer never joins characters across white space, so a text's ids are
-    those of its words in order. It also splits a word before a final comma or full stop and
-    lowers its case, so such forms share one encoding, and takes words of the letters a-z
-    as they are. Beyond ``CACHED_WORDS`` only the words of the texts at hand are kept.
+    those of its words in order. It also splits a word between a letter and final punctuation and
+    lowers its case, so such forms share one encoding, and takes words of lower-case Latin letters
+    as they are. Once more than ``CACHED_WORDS`` are known, they are set aside, and those not met again
+    are forgotten the next time.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.plain = Tokenizer(self.tokenizer.model)
-        self.plain.pre_tokenizer = WhitespaceSplit()
+        self.plain.pre_tokenizer = InOrder([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
+        self.aside: dict[str, bytes] = {}
+        whole = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(mark for mark in punctuation if mark not in whole)
         tokens = self.tokenizer.get_vocab()
         self.word_end = np.zeros(max(tokens.values()) + 1, dtype=bool)
         self.word_end[[k for token, k in tokens.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        found = [spaced(text).split(" ") for text in texts]
-        distinct = set().union(*found)
         if len(self.known) > CACHED_WORDS:
-            self.known = {word: self.known[word] for word in distinct if word in self.known}
-        self._learn(distinct.difference(self.known))
-        return (b"".join(map(self.known.__getitem__, words)) for words in found)
-
-    def _learn(self, new: set[str]) -> None:
-        composed = [word for word in new if not (word.isalpha() and word.islower())]
-        parts = new.difference(composed).union(*map(_parts, composed)).difference(self.known)
-        plain = [part for part in parts if part.isascii() and part.isalpha() and part.islower()]
-        letters = [part for part in parts.difference(plain) if part.isalpha()]
-        for tokenizer, found in ((self.plain, plain), (self.tokenizer, letters)):
-            together = [found[at:at + WORDS_AT_ONCE] for at in range(0, len(found), WORDS_AT_ONCE)]
-            joined = tokenizer.encode_batch_fast([" ".join(words) for words in together], add_special_tokens=False)
-            for words, coded in zip(together, joined):
-                parts.difference_update(self._learn_letters(words, coded.ids))
-        others = list(parts)
-        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
-        for word in composed:
-            stem, mark = _parts(word)
-            self.known[word] = self.known[stem] + self.known[mark]
-
-    def _learn_letters(self, parts: list[str], found: list[int]) -> list[str]:
+            self.known, self.aside = {}, self.known
+        found = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = found.flatten().dictionary_encode()
+        codes = self._word_codes(words.dictionary)
+        places, ends = words.indices.to_numpy(), np.cumsum(pc.list_value_length(found)).tolist()
+        return (b"".join(codes[places[start:end]].tolist()) for start, end in zip([0, *ends], ends))
+
+    def _word_codes(self, words: pa.Array) -> np.ndarray:
+        """Looks words up by their stems, with plain letters in lower case, and by the punctuation after them."""
+        stems = pc.utf8_rtrim(words, self.marks)
+        last = pc.utf8_slice_codeunits(stems, -1).dictionary_encode()
+        split = np.array(list(map(_stays_letter, _strings(last.dictionary))), dtype=bool)[last.indices.to_numpy()]
+        stems = pc.if_else(pa.array(split), stems, words)
+        codes = self._codes(pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems))
+        marked = np.flatnonzero(pc.not_equal(pc.binary_length(stems), pc.binary_length(words)))
+        pairs = zip(_strings(words.take(pa.array(marked))), _strings(stems.take(pa.array(marked))))
+        codes[marked] += self._codes(pa.array([word[len(stem):] for word, stem in pairs], pa.large_string()))
+        return codes
+
+    def _codes(self, words: pa.Array) -> np.ndarray:
+        coded = words.dictionary_encode()
+        distinct = _strings(coded.dictionary)
+        codes = list(map(self.known.get, distinct))
+        missing = [k for k, code in enumerate(codes) if code is None]
+        self._learn([distinct[k] for k in missing])
+        for k in missing:
+            codes[k] = self.known[distinct[k]]
+        return np.array(codes, dtype=object)[coded.indices.to_numpy()]
+
+    def _learn(self, words: list[str]) -> None:
+        plain, letters, others = [], [], []
+        for word in words:
+            if word in self.aside:
+                self.known[word] = self.aside[word]
+            else:
+                (plain if LATIN.fullmatch(word) else letters if word.isalpha() else others).append(word)
+        for tokenizer, new in ((self.plain, plain), (self.tokenizer, letters)):
+            together = [new[at:at + WORDS_AT_ONCE] for at in range(0, len(new), WORDS_AT_ONCE)]
+            joined = tokenizer.encode_batch_fast([" ".join(some) for some in together], add_special_tokens=False)
+            for some, coded in zip(together, joined):
+                if not self._learn_letters(some, coded.ids):
+                    others += some
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _learn_letters(self, words: list[str], found: list[int]) -> bool:
         """Cuts the ids of words encoded as one text after each word's last token.
 
-        Returns the words learnt: all, or none if the tokenizer sees other word ends.
+        Learns all words, or none if the tokenizer sees other word ends.
         """
         ids = np.array(found, dtype="<u4")
         ends = (4 * np.flatnonzero(self.word_end[ids]) + 4).tolist()
-        if len(ends) != len(parts):
-            return []
+        if len(ends) != len(words):
+            return False
         coded = ids.tobytes()
-        self.known.update((part, coded[start:end]) for part, start, end in zip(parts, [0, *ends], ends))
-        return parts
+        self.known.update((word, coded[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+        return True
+
+
+def _stays_letter(character: str) -> bool:
+    """Whether the tokenizer's normal form of a character has letters only, so that punctuation after it stands alone."""
+    return normalize("NFC", character).lower().isalpha()
 
 
-def _parts(word: str) -> tuple[str, str]:
-    """A word as stem and final mark, if the tokenizer splits it there, with plain letters in lower case."""
-    stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[-2:-1].isalpha() else (word, "")
-    return (stem.lower() if stem.isascii() and stem.isalpha() else stem), mark
+def _strings(values: pa.Array) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_json: str, capacity: int) -> Iterator[pa.RecordBatch]:

@@ -379,6 +379,26 @@ def test_word_encoding_keeps_the_words_at_hand(monkeypatch):
     assert set(encoder.known) == {"four", "six"}
 
 
+def test_words_share_an_encoding_whatever_punctuation_ends_them():
+    with open(packing.tokenizer_path(), encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    texts = ["Word!! word?! WORD, été... x's' 12!! A.B.;", "x<|endoftext|>! İ. İ! \u0958, \ufb2a! H\u0331! ¿qué?", " !! ", "日本。語! ß) µ% ªº"]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert [word for word in encoder.known if "word" in word.lower()] == ["word"]
+
+
+def test_words_met_again_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    with open(packing.tokenizer_path(), encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    list(encoder.encode(["one two three four"]))
+    first = encoder.known["one"]
+    list(encoder.encode(["five six"]))
+    list(encoder.encode(["one"]))
+    assert encoder.known["one"] is first
+
+
 def test_packing_reads_texts_in_small_batches(spark):
     def sizes(batches):
         for k, batch in enumerate(batches):
