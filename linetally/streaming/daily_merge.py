@@ -65,9 +65,10 @@ def merge_new_batches(landed: DataFrame, store: KeyValueStore, job: Incremental)
     """
     due = pending_batches(landed, store)
     if due:
-        rows = rows_of_batches(landed, list(due)).where(F.col("line").isNotNull() & visible_file())
-        lines = rows.groupBy(*LINE_KEY, clean_line().alias("line")).agg(F.min(batch_name()).alias("batch"))
-        lines = store.not_in_others(lines, due).persist()
+        rows = rows_of_batches(landed, list(due))
+        kept = rows.where(F.col("line").isNotNull() & visible_file())
+        lines = kept.groupBy(*LINE_KEY, clean_line().alias("line")).agg(F.min(batch_name()).alias("batch"))
+        lines = store.not_in_others(lines, rows, due).persist()
         try:
             store.replace("files", lines.select("file_path", "batch").distinct(), due)
             store.replace("lines", lines.select(*LINE_KEY, "batch"), due)

@@ -47,7 +47,7 @@ class KeyValueStore:
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], SCHEMAS[part])
+            return self.spark.createDataFrame([], SCHEMAS[part]).where(F.lit(False))  # joins with it are planned away
 
     def replace(self, part: str, rows: DataFrame, landed: dict[str, int | None]) -> None:
         """Writes the partitions of the batches named in ``landed`` anew from ``rows``; others stay."""
@@ -76,13 +76,14 @@ class KeyValueStore:
         """The lines that merges set aside, each with its reason."""
         return self.stored("rejects").where("file_path IS NOT NULL")
 
-    def not_in_others(self, lines: DataFrame, batches: Iterable[str]) -> DataFrame:
+    def not_in_others(self, lines: DataFrame, files: DataFrame, batches: Iterable[str]) -> DataFrame:
         """``lines`` without those that batches other than ``batches`` have counted.
 
-        Reads the line keys only of batches that share a file with ``lines``.
+        Reads the line keys only of batches that share one of ``files``, which name
+        every ``file_path`` of ``lines``, so that ``lines`` need not be worked out for it.
         """
         other = ~F.col("batch").isin(list(batches))
-        shared = self.stored("files").where(other).join(lines.select("file_path"), "file_path", "left_semi")
+        shared = self.stored("files").where(other).join(files.select("file_path").distinct(), "file_path", "left_semi")
         names = [row.batch for row in shared.select("batch").distinct().collect()]
         if not names:
             return lines

@@ -8,6 +8,7 @@ import shutil
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from linetally.plans import corpus
 from linetally.sources.landed import input_lines
@@ -81,6 +82,22 @@ def test_a_line_moves_to_an_earlier_batch_only_with_its_own(spark, scratch):
         assert sorted(r for r in rows_of(store.read()) if r[0] != "b") == [("a", 1), ("only", 1)]
 
 
+def test_a_merge_reads_each_text_once(spark, scratch):
+    store = KeyValueStore(spark, f"{scratch}/store", "sum")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        read.add(1)
+        return line
+
+    first, second = landed_rows(["a b", "b c"], "corpus/one.txt", DAY1), landed_rows(["c", None, "c"], "corpus/two.txt", DAY2)
+    for rows in (first, second + second[:1]):
+        before, landed = read.value, spark.createDataFrame(rows, LANDED_SCHEMA)
+        merge_new_batches(landed.withColumn("line", F.udf(counted, "string").asNondeterministic()("line")), store, word_counts())
+        assert read.value - before == len(rows)
+    assert sorted(rows_of(store.read())) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 @pytest.mark.parametrize("written", [["files"], ["files", "lines"]])
 def test_a_stopped_merge_is_redone(spark, scratch, written):
     df = spark.createDataFrame(text_rows(), LANDED_SCHEMA)
