@@ -42,6 +42,14 @@ def test_genre_pairs_ignore_order_and_repeats(spark, scratch):
         ("Drama", "Mystery", 1), ("Drama", "Romance", 2), ("Drama", "drama", 1), ("Mystery", "Romance", 1)]
 
 
+def test_collocations_of_repeated_lost_and_short_lines(spark, scratch):
+    rows = landed_rows(["a a a", None, "", "b", "a b"], "corpus/a.txt")
+    write_tables(spark, scratch, {"corpus_lines": rows + rows[:2]})
+    assert sorted(rows_of(phrases.word_collocations(spark, scratch))) == [("a", "a", 2, 1.0), ("a", "b", 1, 1.0)]
+    write_tables(spark, scratch, {"corpus_lines": rows[1:4]})
+    assert rows_of(phrases.word_collocations(spark, scratch)) == []
+
+
 def test_search_index_weights_and_search(spark, scratch):
     rows = landed_rows(["cat dog", "cat cat"], "corpus/a.txt") + landed_rows(["cat"], "corpus/b.txt") + landed_rows([" "], "corpus/c.txt")
     write_tables(spark, scratch, {"corpus_lines": rows})

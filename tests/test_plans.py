@@ -8,7 +8,7 @@ import re
 import pytest
 
 from linetally.operators.reports import numbered_report
-from linetally.plans import corpus, movies, readings, reviews, validation, voters
+from linetally.plans import corpus, movies, phrases, readings, reviews, validation, voters
 from linetally.sources.landed import input_lines, read_landed
 
 
@@ -112,3 +112,10 @@ def test_token_counts_combine_before_their_shuffle(spark, tables):
     plan = final_plan(corpus.token_counts(lines(spark, tables, corpus.TABLE)))
     below = plan[plan.index("Exchange hashpartitioning(token") :]
     assert "partial_count" in below.split("Exchange hashpartitioning(file_path")[0]
+
+
+def test_pairs_of_words_are_shuffled_for_counting_once(spark, tables):
+    df = phrases.word_collocations(spark, tables)
+    df.collect()
+    stages = re.findall(r"ShuffleQueryStage \d+\W+(\w+) .*hashpartitioning\(first_token#\d+, second_token", plan_text(df))
+    assert stages == ["Exchange"]
