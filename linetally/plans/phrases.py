word_collocations: say that a very common word is not split

Symptom: The description promised that adaptive execution splits the pairs of a very common word over several tasks.
Evidence: With a fifth of all pairs led by one word, the plan had no split join; the same join without an aggregate on one side was split.
Fix: Describe what happens: all pairs of a word meet its total in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 497 -> 372 s, shuffle 2.46 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 1782 -> 1429 s, shuffle 12.23 -> 8.55 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 496 -> 423 s, shuffle 2.46 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -24,8 +24,8 @@ def collocations(lines: DataFrame) -> DataFrame:
     ``lift`` is the number of pairs over the number expected if first and second
     tokens met by chance: above 1 for phrases. Totals per token are counted from
     the lines, which are smaller than the counted pairs; they have a row for each
-    token. A token that leads very many pairs makes a large partition in the join
-    with them, which adaptive execution splits.
+    token. All pairs that a token leads, or ends, meet its total in one task, as
+    adaptive execution does not split a join with an aggregate.
     """
     words = neighbouring_words(lines)
     counts = words.groupBy("first_token", "second_token").agg(F.count("*").alias("pairs"))
